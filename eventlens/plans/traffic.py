@@ -204,7 +204,8 @@ def hourly_unique_visitors_approx(spark: SparkSession, base_dir: str) -> DataFra
 
 def hourly_unique_visitors_hashed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct 31-bit user-id hash positions per hour, counted as bitmap bits."""
-    viewers = _viewers(spark, base_dir)
+    # Hash each distinct (hour, user) once instead of every page view.
+    viewers = _viewers(spark, base_dir).select("_h", "user_id").distinct()
     counted = bitmap_distinct(viewers, ["_h"], user_hash_position("user_id"))
     return _hourly(counted, "_h", "uv_bits")
 

@@ -14,8 +14,13 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library as well; they inherit this environment.
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPO, os.environ.get("PYTHONPATH")]))
     session = build_session(master="local[8]", app_name="eventlens-tests", shuffle_partitions=8,
                             extra_conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
