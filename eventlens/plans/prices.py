@@ -183,3 +183,31 @@ PRICE_ASOF_KEYED_VIEW_SQL = f"""
 SELECT * FROM ({PRICE_ASOF_JOIN_SQL})
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY l_offset DESC) = 1
 """
+
+
+def copy_lookups(spark: SparkSession, source: DataFrame, target: str, checkpoint: str,
+                 trigger: dict | None = None):
+    """Continuously append the lookup topic to ``target``, each source row exactly once."""
+    from eventlens.streaming.jobs import start_append
+    return start_append(source, target, checkpoint, trigger=trigger)
+
+
+def table_copy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy the lookup topic into a target table with a restartable stream; return the target.
+
+    The target and the stream's checkpoint live in a fresh folder under the
+    session's shared checkpoint directory.  The stream processes everything
+    that has arrived and stops; run :func:`copy_lookups` with a processing-time
+    trigger for a live copy.
+    """
+    import uuid
+
+    from eventlens.schemas import PRICE_LOOKUPS
+    from eventlens.session import checkpoint_dir
+    from eventlens.sources.tables import stream_table
+
+    root = f"{checkpoint_dir(spark).rstrip('/')}/table_copy/{uuid.uuid4().hex}"
+    query = copy_lookups(spark, stream_table(spark, base_dir, "price_lookups"), f"{root}/data",
+                         f"{root}/checkpoint", trigger={"availableNow": True})
+    query.awaitTermination()
+    return spark.read.schema(PRICE_LOOKUPS).parquet(f"{root}/data")
