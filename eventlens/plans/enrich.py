@@ -67,3 +67,20 @@ es AS (SELECT e.*, coalesce((SELECT max(snapshot_ts) FROM s WHERE s.snapshot_ts
 SELECT es.user_id, es.event_ts, es.event_type, es.product_id, u.user_name, u.user_age
 FROM es JOIN u ON u.snapshot_ts = es.snap AND u.user_id = es.user_id
 """
+
+
+def dimension_reload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The user dimension as an enrichment job loads it: the newest snapshot, one row per user.
+
+    A streaming enrichment job re-reads this every five seconds through
+    :class:`eventlens.streaming.enrichment.DimensionCache` (over JDBC in
+    production) and broadcasts the fresh copy to the join.
+    """
+    from eventlens.streaming.enrichment import newest_snapshot
+    return newest_snapshot(read_table(spark, base_dir, "app_users"))
+
+
+DIMENSION_RELOAD_SQL = """
+SELECT user_id, min(snapshot_ts) AS snapshot_ts, min(user_name) AS user_name, min(user_age) AS user_age
+FROM app_users WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM app_users) GROUP BY user_id
+"""

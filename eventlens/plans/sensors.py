@@ -240,3 +240,24 @@ def arrival_followups(spark: SparkSession, base_dir: str) -> DataFrame:
 ARRIVAL_FOLLOWUPS_SQL = f"""
 SELECT DISTINCT sensor_id, ingest_ms + 5000 AS due_ms FROM ({READINGS_SQL})
 """
+
+
+DELIVERY_BATCH = 500
+
+
+def delivery_report(r: DataFrame, send=None, batch_size: int = DELIVERY_BATCH) -> DataFrame:
+    """Deliver readings in batches with ``send`` and report one acknowledgement per batch."""
+    from eventlens.sources.sinks import deliver, discard
+    records = r.select("line_no", "sensor_id", "ts_ms", "vc")
+    return deliver(records, send or discard, batch_size, key="line_no")
+
+
+def batched_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Send every reading to the alert service in batches of 500; one row per delivered batch.
+
+    The registered form uses a sender that accepts and drops records, so it
+    measures batches and payload; pass a real sender to
+    :func:`delivery_report` or use
+    :func:`eventlens.streaming.jobs.start_delivery` on a stream.
+    """
+    return delivery_report(readings(spark, base_dir))

@@ -179,3 +179,18 @@ def price_interval_pairs(lookups: DataFrame, changes: DataFrame, lower_s: int =
     joined = l.join(r, cond, "leftOuter" if how == "left" else "inner")
     return joined.select(F.col("l_id").alias("id"), "l_offset", "l_op_ts", "r_offset", "r_op_ts",
                          "total_price")
+
+
+def start_delivery(df: DataFrame, send, ack_path: str, checkpoint: str, batch_size: int = 500,
+                   key: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Deliver every micro-batch in batches, at least once, and log the acknowledgements.
+
+    ``foreachBatch`` returns only after every task has sent all its batches,
+    so the checkpoint never commits records still in flight; a failed batch is
+    replayed whole.
+    """
+    from eventlens.sources.sinks import deliver
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_keyed_batch(deliver(batch, send, batch_size, key), batch_id, ack_path)
+    return _writer(df, checkpoint, trigger).foreachBatch(sink).start()
