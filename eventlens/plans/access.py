@@ -30,7 +30,8 @@ SELECT kafka_offset, kafka_ts,
                                       json_extract_string(value, '$.accessTime')) || '+0000',
                              '%Y-%m-%d %H:%M:%S%z')) AS access_time,
        json_extract_string(value, '$.dt') AS dt
-FROM access_log WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+FROM (SELECT kafka_offset, kafka_ts, CASE WHEN json_valid(value) THEN value END AS value FROM access_log)
+WHERE value IS NOT NULL AND json_type(value) = 'OBJECT'
 """
 
 ACCESS_LOG_INGEST_SQL = ACCESS_ROWS_SQL
@@ -61,3 +62,15 @@ SELECT k.do_date, k.do_min,
        (SELECT count(DISTINCT user_id) FROM b WHERE b.do_date = k.do_date AND b.do_min <= k.do_min) AS uv
 FROM k
 """
+
+
+def access_log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine of the access ingest: messages that are not complete JSON objects."""
+    from eventlens.sources.access import access_corrupt
+    return access_corrupt(read_table(spark, base_dir, "access_log"))
+
+
+ACCESS_LOG_QUARANTINE_SQL = """
+SELECT kafka_offset, kafka_ts, value AS raw_value FROM access_log
+WHERE NOT CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+"""

@@ -261,3 +261,30 @@ def batched_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     :func:`eventlens.streaming.jobs.start_delivery` on a stream.
     """
     return delivery_report(readings(spark, base_dir))
+
+
+def on_time_reading_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main output of late routing: on-time readings per sensor and five-second window."""
+    return on_time_window_counts(tagged_readings(readings(spark, base_dir)))
+
+
+ON_TIME_READING_COUNTS_SQL = f"""
+SELECT sensor_id, {_window_sql('ts_ms')}, count(*) AS n
+FROM ({LATE_READING_ROUTING_SQL}) WHERE NOT is_late GROUP BY ALL
+"""
+
+
+def high_level_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alert output of the window alerts: every reading above level 20, with its window."""
+    return high_level_alerts(readings(spark, base_dir))
+
+
+HIGH_LEVEL_READINGS_SQL = f"""
+SELECT sensor_id, ts_ms, vc, {_window_sql('ts_ms')} FROM ({READINGS_SQL}) WHERE vc > 20
+"""
+
+
+def sensor_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine of the sensor ingest: lines that are not valid readings, with a reason."""
+    from eventlens.sources.sensors import sensor_quarantine
+    return sensor_quarantine(read_table(spark, base_dir, "sensor_lines"))

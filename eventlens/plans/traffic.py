@@ -335,3 +335,30 @@ def log_record_count(spark: SparkSession, base_dir: str) -> DataFrame:
 LOG_RECORD_COUNT_SQL = """
 SELECT log_offset >> 40 AS shard, count(*) AS n FROM behavior_log GROUP BY 1
 """
+
+
+def on_time_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main output of late routing: page views per hour that arrived before their hour closed."""
+    return on_time_hourly_page_views(late_page_views(read_table(spark, base_dir, "behavior_log")))
+
+
+ON_TIME_PAGE_VIEWS_SQL = f"""
+SELECT to_timestamp(l.ts_s // 3600 * 3600) AS window_start,
+       to_timestamp(l.ts_s // 3600 * 3600 + 3600) AS window_end, count(*) AS pv
+FROM ({LATE_PAGE_VIEW_ROUTING_SQL}) l WHERE NOT l.is_late GROUP BY ALL
+"""
+
+
+def behavior_quarantine_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine of the behaviour ingest: rows missing a required field, with that field."""
+    from eventlens.sources.ingest import behavior_quarantine
+    return behavior_quarantine(read_table(spark, base_dir, "behavior_log"))
+
+
+BEHAVIOR_QUARANTINE_ROWS_SQL = """
+SELECT *, CASE WHEN user_id IS NULL THEN 'user_id' WHEN item_id IS NULL THEN 'item_id'
+               WHEN category_id IS NULL THEN 'category_id' WHEN behavior IS NULL THEN 'behavior'
+               ELSE 'ts_s' END AS missing_field
+FROM behavior_log
+WHERE user_id IS NULL OR item_id IS NULL OR category_id IS NULL OR behavior IS NULL OR ts_s IS NULL
+"""
