@@ -20,8 +20,8 @@ def col_(c: str | Column) -> Column:
 
 def floor_to(c: str | Column, size: int) -> Column:
     """Start of the epoch-aligned bucket of width ``size`` holding ``c``."""
-    c = col_(c)
-    return (F.floor(c / F.lit(size)) * F.lit(size)).cast("long")
+    c = col_(c).cast("long")
+    return c - F.pmod(c, F.lit(size).cast("long"))
 
 
 def seconds_ts(c: str | Column) -> Column:

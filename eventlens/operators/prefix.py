@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.functions.time import col_
+from eventlens.functions.time import floor_to
 
 _DEFAULTS = {
     T.StringType: "", T.LongType: 0, T.IntegerType: 0, T.ShortType: 0, T.ByteType: 0,
@@ -144,4 +144,4 @@ def first_occurrence_flag(df: DataFrame, keys: list[str], value: str, order: lis
 
 def time_block(c: str | Column, width: int) -> Column:
     """Epoch-aligned block number of an order column."""
-    return F.floor(col_(c) / F.lit(width)).cast("long")
+    return (floor_to(c, width) / F.lit(width)).cast("long")
