@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.prefix import time_block
+from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import ordered_scan
 
 
@@ -85,17 +87,38 @@ def rising_alerts(df: DataFrame, key: str, ts: str, value: str, seq: str, hold:
     return ordered_scan(df, [key], [ts, seq], [ts, value], init, step, finish, schema)
 
 
-def _top_step(n):
-    def step(state, row):
-        key, line_no, vc = row
-        top = sorted(state + [vc], reverse=True)[:n]
-        return top, [(line_no, key, top)]
-    return step
-
-
 def running_top_values(df: DataFrame, key: str, order: list[str], row_id: str, value: str,
-                       n: int = 3, out: str = "top") -> DataFrame:
-    """After every row, the ``n`` largest values of its key so far (descending, repeats kept)."""
+                       n: int = 3, out: str = "top", block: int | None = None) -> DataFrame:
+    """After every row, the ``n`` largest values of its key so far (descending, repeats kept).
+
+    The top-``n`` so far is a merge of the top-``n`` of earlier blocks and the
+    running top-``n`` inside the row's block.  Rows are cut into blocks of the
+    first ``order`` column (width ``block``); each block's own top ``n`` comes
+    from a window group limit, the carry of earlier blocks from a sorted scan
+    over that small per-block table, and each (key, block) is then scanned in
+    its own group, so a hot key is spread over as many tasks as it has blocks.
+    Without ``block`` every key is one group.
+    """
+    blk = time_block(order[0], block) if block else F.lit(0).cast("long")
+    rows = df.select(key, *order, row_id, value).withColumn("_blk", blk)
+    per_block = top_n(rows.select(key, "_blk", value), [key, "_blk"], [F.col(value).desc()], n, "_r")
+    block_tops = per_block.groupBy(key, "_blk").agg(F.collect_list(value).alias("_tops"))
+
+    def carry_step(state, r):
+        _, b, tops = r
+        merged = sorted(state + [int(t) for t in tops], reverse=True)[:n]
+        return merged, [(r[0], b, state)]
+
+    carries = ordered_scan(block_tops, [key], ["_blk"], ["_blk", "_tops"], list, carry_step,
+                           lambda k, s: [], f"{key} string, _blk long, _carry array<int>")
+
+    def step(state, r):
+        k, b, rid, v, carry = r
+        current = [int(c) for c in carry] if state is None else state
+        current = sorted(current + [v], reverse=True)[:n]
+        return current, [(rid, k, current)]
+
+    with_carry = rows.join(carries, on=[key, "_blk"], how="inner")
     schema = f"{row_id} long, {key} string, {out} array<int>"
-    return ordered_scan(df, [key], order, [row_id, value], list, _top_step(n),
-                        lambda k, s: [], schema)
+    return ordered_scan(with_carry, [key, "_blk"], order, [row_id, value, "_carry"],
+                        lambda: None, step, lambda k, s: [], schema)

@@ -56,8 +56,14 @@ def sliding_count(df: DataFrame, keys: list[str], t: str, size: int, slide: int,
     panes = (df.groupBy(*[F.col(k) for k in keys],
                         F.floor(col_(t) / F.lit(slide)).cast("long").alias("_pane"))
              .agg(F.count(F.lit(1)).alias("_c")))
+    # Place the pane counts by key before fanning them out: the per-window sums
+    # then run in the same tasks without another exchange, the shuffle carries
+    # one row per (key, pane) instead of one per (key, window), and an explicit
+    # partition count keeps the fan-out stage as wide as the cluster.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = panes.repartition(parts, *[F.col(k) for k in keys]) if keys else panes
     fan = F.explode(F.sequence(F.lit(1), F.lit(size // slide))).alias("_i")
-    spread = panes.select(*keys, "_pane", "_c", fan)
+    spread = placed.select(*keys, "_pane", "_c", fan)
     return (spread.groupBy(*keys, ((F.col("_pane") + F.col("_i")) * F.lit(slide)).alias("_we"))
             .agg(F.sum("_c").alias(out)))
 

@@ -25,6 +25,8 @@ HIGH_LEVEL = 20
 JUMP = 10
 LATE_DELAY_MS = 3000
 ARRIVAL_BLOCK_MS = 60_000
+# Blocks of the Python-side ordered scans: an hour of arrivals per (sensor, block).
+SCAN_BLOCK_MS = 3_600_000
 
 # Valid readings in SQL: exactly three comma-separated fields which, trimmed of
 # spaces and tabs, are a non-empty id, a 1-18 digit and a 1-9 digit integer.
@@ -116,7 +118,8 @@ FROM ({READINGS_SQL}) GROUP BY sensor_id
 def top3_levels_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """After every reading, the sensor's three highest levels so far."""
     r = readings(spark, base_dir)
-    return running_top_values(r, "sensor_id", ["ingest_ms", "line_no"], "line_no", "vc", 3, "top_vc")
+    return running_top_values(r, "sensor_id", ["ingest_ms", "line_no"], "line_no", "vc", 3, "top_vc",
+                              block=SCAN_BLOCK_MS)
 
 
 TOP3_LEVELS_HISTORY_SQL = f"""
