@@ -70,11 +70,14 @@ def day_to_date(df: DataFrame, day: str, slot: str, user: str) -> DataFrame:
     For each (day, slot) holding a row: ``pv`` counts rows of that day at or
     before the slot, ``uv`` counts distinct non-null users among them.  Rows
     are reduced to per-slot counts and to each user's first slot of the day
-    (both partial aggregations) before the per-day running sums, so the
-    running window sees at most one row per active slot.
+    (partial aggregations) before the per-day running sums, so the running
+    window sees at most one row per active slot.
     """
-    views = df.groupBy(day, slot).agg(F.count(F.lit(1)).alias("_pv"))
-    firsts = (df.filter(F.col(user).isNotNull()).groupBy(day, user)
+    # One pass over the input: both branches below read this pre-aggregate,
+    # so Spark computes (and shuffles) it once and reuses the exchange.
+    cells = df.groupBy(day, slot, user).agg(F.count(F.lit(1)).alias("_n"))
+    views = cells.groupBy(day, slot).agg(F.sum("_n").alias("_pv"))
+    firsts = (cells.filter(F.col(user).isNotNull()).groupBy(day, user)
               .agg(F.min(slot).alias(slot))
               .groupBy(day, slot).agg(F.count(F.lit(1)).alias("_nu")))
     per_slot = views.join(firsts, on=[day, slot], how="left")
