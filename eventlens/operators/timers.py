@@ -20,49 +20,55 @@ def first_deadline(df: DataFrame, keys: list[str], t: str, after: int, out: str)
     return df.groupBy(*keys).agg((F.min(t) + F.lit(after)).alias(out))
 
 
-# --- rising-level state machines -------------------------------------------
-# Rows reach the step functions as (key, ts, level) in event order.
-
-def _baseline_step(hold):
-    def step(state, row):
-        _, ts, vc = row
-        mode, baseline, deadline = state
-        out = []
-        if mode == "armed" and ts > deadline:
-            out.append((row[0], deadline))
-            mode = "fired"
-        if mode == "idle":
-            return ("armed", vc, ts + hold), out
-        if vc < baseline:
-            return ("idle", None, None), out
-        return (mode, baseline, deadline), out
-    return step
-
-
-def _baseline_finish(key, state):
-    mode, _, deadline = state
-    return [(key[0], deadline)] if mode == "armed" else []
-
-
-def _previous_step(hold):
-    def step(state, row):
-        _, ts, vc = row
+# --- rising-level rules -----------------------------------------------------
+# One rule object serves the batch scan and the streaming processor: ``step``
+# applies a reading (key, ts, level) in event order, ``flush`` fires a pending
+# deadline once event time has passed it, and ``pending`` names that deadline.
+
+
+class RisingRule:
+    """Rising-level alert rules; see :func:`rising_alerts` for the two modes."""
+
+    def __init__(self, hold: int, mode: str = "baseline"):
+        if mode not in ("baseline", "previous"):
+            raise ValueError("mode must be 'baseline' or 'previous'")
+        self.hold, self.mode = hold, mode
+
+    def init(self):
+        return ["idle", None, None] if self.mode == "baseline" else [0, None]
+
+    def pending(self, state):
+        if self.mode == "baseline":
+            return state[2] if state[0] == "armed" else None
+        return state[1]
+
+    def flush(self, key, state, now):
+        """Fire the pending deadline if it is at or before ``now``."""
+        due = self.pending(state)
+        if due is None or due > now:
+            return state, []
+        if self.mode == "baseline":
+            return ["fired", state[1], None], [(key, due)]
+        return [state[0], None], [(key, due)]
+
+    def step(self, state, row):
+        key, ts, vc = row
+        state, out = self.flush(key, state, ts - 1)
+        if self.mode == "baseline":
+            mode, baseline, _ = state
+            if mode == "idle":
+                return ["armed", vc, ts + self.hold], out
+            if vc < baseline:
+                return ["idle", None, None], out
+            return state, out
         prev, deadline = state
-        out = []
-        if deadline is not None and ts > deadline:
-            out.append((row[0], deadline))
-            deadline = None
         if vc >= prev:
-            if deadline is None:
-                deadline = ts + hold
-        else:
-            deadline = None
-        return (vc, deadline), out
-    return step
+            return [vc, deadline if deadline is not None else ts + self.hold], out
+        return [vc, None], out
 
-
-def _previous_finish(key, state):
-    return [(key[0], state[1])] if state[1] is not None else []
+    def finish(self, key, state):
+        due = self.pending(state)
+        return [(key[0], due)] if due is not None else []
 
 
 def rising_alerts(df: DataFrame, key: str, ts: str, value: str, seq: str, hold: int,
@@ -77,14 +83,9 @@ def rising_alerts(df: DataFrame, key: str, ts: str, value: str, seq: str, hold:
     before a deadline apply before it fires; pending deadlines fire at the end.
     Rows are processed per key in (``ts``, ``seq``) order.
     """
-    if mode == "baseline":
-        init, step, finish = (lambda: ("idle", None, None)), _baseline_step(hold), _baseline_finish
-    elif mode == "previous":
-        init, step, finish = (lambda: (0, None)), _previous_step(hold), _previous_finish
-    else:
-        raise ValueError("mode must be 'baseline' or 'previous'")
+    rule = RisingRule(hold, mode)
     schema = f"{key} string, {out} long"
-    return ordered_scan(df, [key], [ts, seq], [ts, value], init, step, finish, schema)
+    return ordered_scan(df, [key], [ts, seq], [ts, value], rule.init, rule.step, rule.finish, schema)
 
 
 def running_top_values(df: DataFrame, key: str, order: list[str], row_id: str, value: str,

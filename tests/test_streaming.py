@@ -94,3 +94,42 @@ def test_hot_items_stream_equals_batch(spark, sf001, scratch):
                          trigger=ONCE).awaitTermination()
     streamed = spark.read.parquet(path).filter(F.col("window_end_ms") < 4_000_000_000_000).drop("sink_batch")
     same_rows(traffic.hot_items_top3(spark, sf001), streamed)
+
+
+def _flush_reading(spark, folder, index):
+    """A far-future reading that lets every pending deadline fire (made up for the test)."""
+    row = spark.createDataFrame([(1 << 50, 9_000_000_000_000, "zz_flush,9000000000000,0")], SENSOR_LINES)
+    staging = os.path.join(folder + "_flush")
+    row.coalesce(1).write.parquet(staging)
+    publish([os.path.join(staging, f) for f in os.listdir(staging) if f.endswith(".parquet")],
+            folder, start_index=index)
+
+
+def _sensor_stream(spark, sf, scratch):
+    lines = read_table(spark, sf, "sensor_lines")
+    files = write_parts(lines, os.path.join(scratch, "src"), "ingest_ms", 4)
+    watched = os.path.join(scratch, "in")
+    publish(files, watched)
+    _flush_reading(spark, watched, len(files))
+    stream = spark.readStream.schema(SENSOR_LINES).option("maxFilesPerTrigger", 1).parquet(watched)
+    return sensor_readings(stream)
+
+
+def test_rising_alerts_stream_equals_batch(spark, sf001, scratch):
+    from eventlens.streaming.stateful import rising_alert_stream
+    alerts = rising_alert_stream(_sensor_stream(spark, sf001, scratch), delay="3650 days")
+    path = os.path.join(scratch, "alerts")
+    jobs.start_append(alerts, path, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+    streamed = spark.read.parquet(path).filter(F.col("sensor_id") != "zz_flush")
+    same_rows(sensors.rising_level_alerts(spark, sf001), streamed)
+
+
+def test_followups_stream_equals_batch(spark, sf001, scratch):
+    from eventlens.streaming.stateful import followup_stream
+    out = followup_stream(_sensor_stream(spark, sf001, scratch), delay="3650 days")
+    path = os.path.join(scratch, "followups")
+    jobs.start_append(out, path, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+    got = spark.read.parquet(path).filter(F.col("sensor_id") != "zz_flush")
+    due = got.filter(F.col("kind") == "followup").select("sensor_id", F.col("ts_ms").alias("due_ts_ms"))
+    same_rows(sensors.reading_followups(spark, sf001), due)
+    assert got.filter(F.col("kind") == "reading").count() == sensors.readings(spark, sf001).count()
