@@ -127,3 +127,26 @@ def followup_stream(readings: DataFrame, after: int = 5000, delay: str = "10 min
     feed = readings.withWatermark("ts", delay).select("sensor_id", "ts", "ts_ms")
     return feed.groupBy("sensor_id").transformWithStateInPandas(
         FollowUpProcessor(after), "sensor_id string, ts_ms long, kind string", "append", "EventTime")
+
+
+def pay_monitor_stream(orders: DataFrame, within_s: int = 900, delay: str = "1 hour") -> DataFrame:
+    """Streaming create-then-pay monitor: a row per create, 'paid' or 'timeout' at its deadline.
+
+    Paid rows leave as soon as the watermark passes the pay; timeouts once it
+    passes the deadline.  Split the result on ``status`` for the two outputs.
+    """
+    from pyspark.sql import functions as F
+
+    from eventlens.operators.patterns import PayRule
+
+    _use_rocksdb(orders)
+    events = (orders.filter(F.col("event_type").isin("create", "pay"))
+              .select("order_id", F.timestamp_seconds("ts_s").alias("event_ts"),
+                      (F.col("ts_s") * 1000).alias("ts_ms"),
+                      F.when(F.col("event_type") == "create", 0).otherwise(1).cast("long").alias("kind"))
+              .withWatermark("event_ts", delay))
+    processor = RuleProcessor(PayRule(within_s * 1000), ["order_id", "create_ts_s", "pay_ts_s",
+                                                         "deadline_ts_s", "status"],
+                              ts="ts_ms", seq="kind", value="kind")
+    schema = "order_id long, create_ts_s long, pay_ts_s long, deadline_ts_s long, status string"
+    return events.groupBy("order_id").transformWithStateInPandas(processor, schema, "append", "EventTime")

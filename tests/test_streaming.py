@@ -133,3 +133,24 @@ def test_followups_stream_equals_batch(spark, sf001, scratch):
     due = got.filter(F.col("kind") == "followup").select("sensor_id", F.col("ts_ms").alias("due_ts_ms"))
     same_rows(sensors.reading_followups(spark, sf001), due)
     assert got.filter(F.col("kind") == "reading").count() == sensors.readings(spark, sf001).count()
+
+
+def test_pay_monitor_stream_equals_batch(spark, sf001, scratch):
+    from eventlens.plans import orders
+    from eventlens.schemas import ORDER_EVENTS
+    from eventlens.streaming.stateful import pay_monitor_stream
+    log = read_table(spark, sf001, "order_events")
+    files = write_parts(log, os.path.join(scratch, "src"), "ts_s", 4)
+    watched = os.path.join(scratch, "in")
+    publish(files, watched)
+    # a far-future order event, made up for the test, lets every deadline pass
+    flush = spark.createDataFrame([(-1, "create", None, 9_000_000_000)], ORDER_EVENTS)
+    flush.coalesce(1).write.parquet(os.path.join(scratch, "flush"))
+    publish([os.path.join(scratch, "flush", f) for f in os.listdir(os.path.join(scratch, "flush"))
+             if f.endswith(".parquet")], watched, start_index=len(files))
+    stream = spark.readStream.schema(ORDER_EVENTS).option("maxFilesPerTrigger", 1).parquet(watched)
+    path = os.path.join(scratch, "monitor")
+    jobs.start_append(pay_monitor_stream(stream, delay="3650 days"), path, os.path.join(scratch, "ckpt"),
+                      trigger=ONCE).awaitTermination()
+    same_rows(orders.order_pay_monitor(spark, sf001),
+              spark.read.parquet(path).filter(F.col("order_id") != -1))
