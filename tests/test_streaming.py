@@ -154,3 +154,75 @@ def test_pay_monitor_stream_equals_batch(spark, sf001, scratch):
                       trigger=ONCE).awaitTermination()
     same_rows(orders.order_pay_monitor(spark, sf001),
               spark.read.parquet(path).filter(F.col("order_id") != -1))
+
+
+def _replay(spark, df, order_col, schema, scratch, name, flush=None, parts=4):
+    """Stream ``df`` back as files in ``order_col`` order, optionally ending with ``flush`` rows."""
+    files = write_parts(df, os.path.join(scratch, name + "_src"), order_col, parts)
+    watched = os.path.join(scratch, name)
+    publish(files, watched)
+    if flush is not None:
+        staging = os.path.join(scratch, name + "_flush")
+        flush.coalesce(1).write.parquet(staging)
+        publish([os.path.join(staging, f) for f in os.listdir(staging) if f.endswith(".parquet")],
+                watched, start_index=len(files))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(watched)
+
+
+def _far_page_view(spark):
+    """A far-future page view, made up for the test, that closes every window."""
+    return spark.createDataFrame([(1 << 50, 1, 1, 1, "pv", 4_000_000_000, 4_000_000_000_000)], BEHAVIOR_LOG)
+
+
+def test_hourly_streams_equal_batch(spark, sf001, scratch):
+    log = read_table(spark, sf001, "behavior_log")
+    for name, build, batch in [("pv", jobs.hourly_page_view_counts, traffic.hourly_page_views),
+                               ("uv", jobs.hourly_visitors, traffic.hourly_unique_visitors)]:
+        stream = _replay(spark, log, "ingest_ms", BEHAVIOR_LOG, scratch, name, _far_page_view(spark))
+        path = os.path.join(scratch, name + "_out")
+        jobs.start_append(build(stream, delay="3650 days"), path, os.path.join(scratch, name + "_ckpt"),
+                          trigger=ONCE).awaitTermination()
+        got = spark.read.parquet(path).filter(F.year("window_start") < 2090)
+        same_rows(batch(spark, sf001), got)
+
+
+def test_total_visitors_stream(spark, sf001, scratch):
+    log = read_table(spark, sf001, "behavior_log")
+    stream = _replay(spark, log, "ingest_ms", BEHAVIOR_LOG, scratch, "tv")
+    path = os.path.join(scratch, "tv_out")
+    jobs.start_keyed(jobs.total_visitors(stream), path, os.path.join(scratch, "tv_ckpt"),
+                     trigger=ONCE).awaitTermination()
+    same_rows(traffic.total_unique_visitors(spark, sf001), read_keyed(spark, path, []))
+
+
+def test_stream_joins_equal_batch(spark, sf001, scratch):
+    from eventlens.plans import orders
+    from eventlens.schemas import ORDER_EVENTS, PRICE_CHANGELOG, RECEIPTS
+    pays = _replay(spark, read_table(spark, sf001, "order_events"), "ts_s", ORDER_EVENTS, scratch, "o")
+    recs = _replay(spark, read_table(spark, sf001, "receipts"), "ts_s", RECEIPTS, scratch, "r")
+    path = os.path.join(scratch, "rec_out")
+    jobs.start_append(jobs.reconciliation(pays, recs), path, os.path.join(scratch, "rec_ckpt"),
+                      trigger=ONCE).awaitTermination()
+    same_rows(orders.order_receipt_reconciliation(spark, sf001), spark.read.parquet(path))
+
+    lookups = _replay(spark, read_table(spark, sf001, "price_lookups"), "kafka_offset", PRICE_LOOKUPS,
+                      scratch, "l")
+    changes = _replay(spark, read_table(spark, sf001, "price_changelog"), "kafka_offset",
+                      PRICE_CHANGELOG, scratch, "c")
+    path = os.path.join(scratch, "ij_out")
+    pairs = jobs.price_interval_pairs(lookups, changes, 0, 30, delay="3650 days")
+    jobs.start_append(pairs, path, os.path.join(scratch, "ij_ckpt"), trigger=ONCE).awaitTermination()
+    same_rows(prices.price_interval_join(spark, sf001), spark.read.parquet(path))
+
+
+def test_word_count_stream_equals_batch(spark, sf001, scratch):
+    from eventlens.plans import text
+    from eventlens.schemas import TEXT_LINES
+    far = spark.createDataFrame([(1 << 50, 9_000_000_000_000, "flush")], TEXT_LINES)
+    stream = _replay(spark, read_table(spark, sf001, "text_lines"), "ingest_ms", TEXT_LINES, scratch,
+                     "t", far)
+    path = os.path.join(scratch, "wc_out")
+    jobs.start_append(jobs.word_counts(stream, delay="3650 days"), path, os.path.join(scratch, "wc_ckpt"),
+                      trigger=ONCE).awaitTermination()
+    got = spark.read.parquet(path).filter(F.year("window_start") < 2200)
+    same_rows(text.windowed_word_count(spark, sf001), got)
