@@ -194,3 +194,29 @@ def start_delivery(df: DataFrame, send, ack_path: str, checkpoint: str, batch_si
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_keyed_batch(deliver(batch, send, batch_size, key), batch_id, ack_path)
     return _writer(df, checkpoint, trigger).foreachBatch(sink).start()
+
+
+def latest_price_updates(changes: DataFrame) -> DataFrame:
+    """Streaming last message per product (update mode); delete messages are passed on.
+
+    Written with :func:`start_keyed`, the sink keeps one row per product and a
+    null price removes it when read back with
+    ``read_keyed(..., deleted=F.col('total_price').isNull())``.
+    """
+    last = changes.groupBy("id").agg(F.max_by(F.struct("kafka_offset", "total_price", "op_ts"),
+                                              F.col("kafka_offset")).alias("m"))
+    return last.select("id", "m.total_price", "m.op_ts", "m.kafka_offset")
+
+
+def record_counts(log: DataFrame, offset: str = "log_offset", shard_bits: int = 40) -> DataFrame:
+    """Streaming rows read per log shard (offset bits above ``shard_bits``), in update mode."""
+    shards = log.select(F.shiftright(F.col(offset), shard_bits).alias("shard"))
+    return shards.groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
+
+
+def start_behavior_ingest(raw: DataFrame, path: str, quarantine_path: str, checkpoint: str,
+                          trigger: dict | None = None):
+    """Typed behaviour rows partitioned by event_date, plus the quarantine, exactly once."""
+    from eventlens.sources.ingest import behavior_quarantine, behavior_rows
+    return start_ingest(raw, behavior_rows, behavior_quarantine, path, quarantine_path, checkpoint,
+                        ["event_date"], trigger)

@@ -213,3 +213,20 @@ def test_window_collect_keeps_arrival_order(spark):
                                "k string, seq long, t long")
     out = window_collect(df, ["k"], "t", 5, "t", ["seq"], out="ts")
     assert rows(out, F.unix_seconds("window_start"), "ts") == [(100, [102, 101, 104]), (105, [106])]
+
+
+def test_headerless_log_with_declared_schema(spark, scratch):
+    import os
+    import pytest
+    from eventlens.schemas import AD_CLICKS
+    from eventlens.sources.logs import read_log
+    good = os.path.join(scratch, "good.csv")
+    with open(good, "w") as fh:
+        fh.write("500014,30017,Aldmere,Greywick,1772409692\n500024,30129,aldmere ,,1772409816\n")
+    df = read_log(spark, good, AD_CLICKS)
+    assert rows(df, "user_id", "province", "city") == [(500014, "Aldmere", "Greywick"), (500024, "aldmere ", None)]
+    bad = os.path.join(scratch, "bad.csv")
+    with open(bad, "w") as fh:
+        fh.write("500014,30017,Aldmere,Greywick,17724x9692\n")
+    with pytest.raises(Exception):
+        read_log(spark, bad, AD_CLICKS).collect()

@@ -226,3 +226,37 @@ def test_word_count_stream_equals_batch(spark, sf001, scratch):
                       trigger=ONCE).awaitTermination()
     got = spark.read.parquet(path).filter(F.year("window_start") < 2200)
     same_rows(text.windowed_word_count(spark, sf001), got)
+
+
+def test_latest_prices_stream_with_deletes(spark, sf001, scratch):
+    from eventlens.schemas import PRICE_CHANGELOG
+    stream = _replay(spark, read_table(spark, sf001, "price_changelog"), "kafka_offset", PRICE_CHANGELOG,
+                     scratch, "pc")
+    path = os.path.join(scratch, "lp_out")
+    jobs.start_keyed(jobs.latest_price_updates(stream), path, os.path.join(scratch, "lp_ckpt"),
+                     trigger=ONCE).awaitTermination()
+    current = read_keyed(spark, path, ["id"], deleted=F.col("total_price").isNull())
+    same_rows(prices.latest_price_by_key(spark, sf001), current)
+
+
+def test_record_count_resumes_from_checkpoint(spark, sf001, scratch):
+    log = read_table(spark, sf001, "behavior_log")
+    files = write_parts(log, os.path.join(scratch, "src"), "ingest_ms", 4)
+    watched, path, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    for start, chunk in [(0, files[:2]), (2, files[2:])]:
+        publish(chunk, watched, start_index=start)
+        stream = spark.readStream.schema(BEHAVIOR_LOG).option("maxFilesPerTrigger", 1).parquet(watched)
+        jobs.start_keyed(jobs.record_counts(stream), path, ckpt, trigger=ONCE).awaitTermination()
+    same_rows(traffic.log_record_count(spark, sf001), read_keyed(spark, path, ["shard"]))
+
+
+def test_behavior_ingest_partitions_by_date(spark, sf0001, scratch):
+    log = read_table(spark, sf0001, "behavior_log")
+    stream = _replay(spark, log, "ingest_ms", BEHAVIOR_LOG, scratch, "bl")
+    out, bad = os.path.join(scratch, "rows"), os.path.join(scratch, "bad")
+    for q in jobs.start_behavior_ingest(stream, out, bad, os.path.join(scratch, "ckpt"), trigger=ONCE):
+        q.awaitTermination()
+    assert any(d.startswith("event_date=") for d in os.listdir(out))
+    written = spark.read.parquet(out)
+    same_rows(traffic.behavior_log_ingest(spark, sf0001), written)
+    assert written.count() + spark.read.parquet(bad).count() == log.count()
