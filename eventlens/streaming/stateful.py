@@ -150,3 +150,98 @@ def pay_monitor_stream(orders: DataFrame, within_s: int = 900, delay: str = "1 h
                               ts="ts_ms", seq="kind", value="kind")
     schema = "order_id long, create_ts_s long, pay_ts_s long, deadline_ts_s long, status string"
     return events.groupBy("order_id").transformWithStateInPandas(processor, schema, "append", "EventTime")
+
+
+class AsOfProcessor(StatefulProcessor):
+    """As-of lookup of price versions per product, released in event-time order.
+
+    Lookups wait in list state until the watermark -- the slower of the two
+    inputs -- passes their time; each then takes the version with the largest
+    (op_ts, offset) at or before it.  Versions are kept from the newest one at
+    or before the watermark onwards; older ones can no longer be in force.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.lookups = handle.getListState("lookups", "ts long, offset long")
+        self.versions = handle.getListState("versions", "ts long, offset long, price double, deleted boolean")
+
+    def handleInputRows(self, key, rows, timerValues):
+        looks, vers = [], []
+        for pdf in rows:
+            for tag, ts, off, price in zip(pdf["tag"], pdf["ts_us"], pdf["offset"], pdf["total_price"]):
+                if tag == 1:
+                    looks.append((int(ts), int(off)))
+                else:
+                    missing = price is None or price != price
+                    vers.append((int(ts), int(off), None if missing else float(price), bool(missing)))
+        if looks:
+            self.lookups.appendList(looks)
+        if vers:
+            self.versions.appendList(vers)
+        yield from self._drain(key, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        yield from self._drain(key, timerValues.getCurrentWatermarkInMs())
+
+    def _drain(self, key, watermark_ms: int):
+        wm = watermark_ms * 1000
+        looks = sorted(self.lookups.get()) if self.lookups.exists() else []
+        vers = sorted(self.versions.get()) if self.versions.exists() else []
+        ready = [lk for lk in looks if lk[0] <= wm]
+        out = []
+        for ts, off in ready:
+            in_force = None
+            for v in vers:
+                if v[0] <= ts:
+                    in_force = v
+                else:
+                    break
+            if in_force is None:
+                out.append((off, key[0], ts, None, None, None))
+            else:
+                vts, voff, price, deleted = in_force
+                out.append((off, key[0], ts, price, None if deleted else vts, voff))
+        if ready:
+            self.lookups.clear()
+            waiting = [lk for lk in looks if lk[0] > wm]
+            if waiting:
+                self.lookups.put(waiting)
+                self.handle.registerTimer(waiting[0][0] // 1000 + 1)
+        elif looks:
+            self.handle.registerTimer(looks[0][0] // 1000 + 1)
+        settled = [i for i, v in enumerate(vers) if v[0] <= wm]
+        if len(settled) > 1:
+            self.versions.clear()
+            self.versions.put(vers[settled[-1]:])
+        if out:
+            frame = pd.DataFrame(out, columns=["l_offset", "id", "l_ts_us", "total_price", "v_ts_us",
+                                               "version_offset"])
+            yield frame.astype({"l_offset": "int64", "l_ts_us": "int64", "total_price": "float64",
+                                "v_ts_us": "Int64", "version_offset": "Int64"})
+
+    def close(self) -> None:
+        pass
+
+
+def asof_price_stream(lookups: DataFrame, changes: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Streaming as-of join of lookups with the price version in force at each lookup's time.
+
+    Each topic is watermarked on its own event time before the union, so the
+    slower topic holds output back.  Columns as the batch ``price_asof_join``.
+    """
+    from pyspark.sql import functions as F
+
+    _use_rocksdb(lookups)
+    l = (lookups.withWatermark("op_ts", delay)
+         .select("id", "op_ts", F.lit(1).alias("tag"), F.col("kafka_offset").alias("offset"),
+                 F.lit(None).cast("double").alias("total_price")))
+    v = (changes.withWatermark("op_ts", delay)
+         .select("id", "op_ts", F.lit(0).alias("tag"), F.col("kafka_offset").alias("offset"),
+                 "total_price"))
+    both = l.unionByName(v).withColumn("ts_us", F.unix_micros("op_ts"))
+    schema = ("l_offset long, id string, l_ts_us long, total_price double, v_ts_us long, "
+              "version_offset long")
+    joined = both.groupBy("id").transformWithStateInPandas(AsOfProcessor(), schema, "append", "EventTime")
+    return joined.select("l_offset", "id", F.timestamp_micros("l_ts_us").alias("l_op_ts"), "total_price",
+                         F.timestamp_micros("v_ts_us").alias("version_op_ts"), "version_offset")

@@ -260,3 +260,23 @@ def test_behavior_ingest_partitions_by_date(spark, sf0001, scratch):
     written = spark.read.parquet(out)
     same_rows(traffic.behavior_log_ingest(spark, sf0001), written)
     assert written.count() + spark.read.parquet(bad).count() == log.count()
+
+
+def test_asof_stream_equals_batch(spark, sf001, scratch):
+    from eventlens.schemas import PRICE_CHANGELOG
+    from eventlens.streaming.stateful import asof_price_stream
+    far = F.timestamp_seconds(F.lit(4_000_000_000))
+    # far-future messages, made up for the test, move both watermarks past every lookup
+    flush_l = spark.range(1).select(F.lit(1 << 50).alias("kafka_offset"), F.lit("zz").alias("id"),
+                                    far.alias("op_ts"), far.alias("ingest_ts"))
+    flush_c = spark.range(1).select(F.lit(1 << 50).alias("kafka_offset"), F.lit("zz").alias("id"),
+                                    F.lit(1.0).alias("total_price"), far.alias("op_ts"), far.alias("ingest_ts"))
+    lookups = _replay(spark, read_table(spark, sf001, "price_lookups"), "kafka_offset", PRICE_LOOKUPS,
+                      scratch, "l", flush_l)
+    changes = _replay(spark, read_table(spark, sf001, "price_changelog"), "kafka_offset", PRICE_CHANGELOG,
+                      scratch, "c", flush_c)
+    path = os.path.join(scratch, "asof_out")
+    jobs.start_append(asof_price_stream(lookups, changes, delay="3650 days"), path,
+                      os.path.join(scratch, "asof_ckpt"), trigger=ONCE).awaitTermination()
+    got = spark.read.parquet(path).filter(F.col("id") != "zz")
+    same_rows(prices.price_asof_join(spark, sf001), got)
