@@ -280,3 +280,16 @@ def test_asof_stream_equals_batch(spark, sf001, scratch):
                       os.path.join(scratch, "asof_ckpt"), trigger=ONCE).awaitTermination()
     got = spark.read.parquet(path).filter(F.col("id") != "zz")
     same_rows(prices.price_asof_join(spark, sf001), got)
+
+
+def test_daily_pv_uv_stream_revises_touched_minutes(spark, sf001, scratch):
+    from eventlens.plans import access
+    from eventlens.schemas import ACCESS_LOG
+    from eventlens.sources.access import access_rows
+    from eventlens.streaming.daily import start_daily_pv_uv
+    stream = _replay(spark, read_table(spark, sf001, "access_log"), "kafka_offset", ACCESS_LOG, scratch, "a")
+    root = os.path.join(scratch, "daily")
+    start_daily_pv_uv(access_rows(stream), root, os.path.join(scratch, "daily_ckpt"),
+                      trigger=ONCE).awaitTermination()
+    got = read_keyed(spark, os.path.join(root, "result"), ["do_date", "do_min"]).drop("write_time")
+    same_rows(access.daily_pv_uv_per_minute(spark, sf001), got)
