@@ -142,6 +142,22 @@ def first_occurrence_flag(df: DataFrame, keys: list[str], value: str, order: lis
             .withColumn(out, F.coalesce(F.col(out), F.lit(0))))
 
 
+def block_width(df: DataFrame, c: str, rows_per_block: int = 2_000_000,
+                minimum: int = 1) -> int:
+    """A block width for ``c`` that puts about ``rows_per_block`` rows in each block.
+
+    One aggregation over the single column ``c`` (count, min, max) sizes the
+    blocks of a global prefix scan to the data: at any volume a block stays a
+    task-sized unit, and the summary table has about rows / rows_per_block rows.
+    """
+    stats = df.agg(F.count(c).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi")).first()
+    if not stats or not stats["n"]:
+        return minimum
+    span = int(stats["hi"]) - int(stats["lo"]) + 1
+    width = span * rows_per_block // int(stats["n"])
+    return max(minimum, int(width))
+
+
 def time_block(c: str | Column, width: int) -> Column:
     """Epoch-aligned block number of an order column."""
     return (floor_to(c, width) / F.lit(width)).cast("long")

@@ -16,7 +16,8 @@ from eventlens.functions.time import floor_to, seconds_ts
 from eventlens.operators.aggregates import (approx_distinct, bitmap_distinct, count_by,
                                             distinct_count, salted_count, user_hash_position)
 from eventlens.operators.lateness import tag_late
-from eventlens.operators.prefix import blocked_prefix, first_occurrence_flag, time_block
+from eventlens.operators.prefix import (block_width, blocked_prefix, first_occurrence_flag,
+                                        time_block)
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import sliding_count, window_count
 from eventlens.sources.ingest import behavior_rows
@@ -27,6 +28,8 @@ SLIDE = 300
 # Arrival-time block width for per-record running outputs: one minute of
 # arrivals per block keeps any key's block small at full scale.
 ARRIVAL_BLOCK_MS = 60_000
+# Scans over the whole feed (one key) size their blocks to about this many rows.
+GLOBAL_BLOCK_ROWS = 2_000_000
 
 
 
@@ -151,7 +154,7 @@ def running_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     views = page_views(spark, base_dir).select("log_offset", "user_id", "ingest_ms")
     flagged = first_occurrence_flag(views, [], "user_id", ["ingest_ms"], "log_offset")
     scanned = blocked_prefix(flagged, [], ["ingest_ms", "log_offset"],
-                             time_block("ingest_ms", ARRIVAL_BLOCK_MS),
+                             time_block("ingest_ms", block_width(views, "ingest_ms", GLOBAL_BLOCK_ROWS)),
                              F.col("_first").cast("long"), "sum", "uv_so_far")
     return scanned.select("log_offset", "user_id", F.col("uv_so_far").cast("long"))
 
@@ -279,9 +282,9 @@ LATE_DELAY_S = 5
 
 def late_page_views(log: DataFrame, delay: int = LATE_DELAY_S) -> DataFrame:
     """Every behaviour row tagged late or on time against the watermark of earlier arrivals."""
-    return tag_late(log.select("log_offset", "ts_s", "ingest_ms", "behavior"),
-                    ["ingest_ms", "log_offset"], "ts_s", floor_to("ts_s", HOUR) + HOUR,
-                    delay, ARRIVAL_BLOCK_MS)
+    rows = log.select("log_offset", "ts_s", "ingest_ms", "behavior")
+    return tag_late(rows, ["ingest_ms", "log_offset"], "ts_s", floor_to("ts_s", HOUR) + HOUR,
+                    delay, block_width(rows, "ingest_ms", GLOBAL_BLOCK_ROWS))
 
 
 def late_page_view_routing(spark: SparkSession, base_dir: str) -> DataFrame:
