@@ -98,35 +98,59 @@ def rising_alert_stream(readings: DataFrame, hold: int = 5000, mode: str = "base
 
 
 class FollowUpProcessor(StatefulProcessor):
-    """Echoes every reading and emits one follow-up per key and due time from a timer."""
+    """Echoes every reading and emits follow-ups from event-time timers.
 
-    def __init__(self, after: int):
-        self.after = after
+    By default there is one follow-up per key and due time (timers of a key
+    form a set).  With ``first_only`` a key gets a single follow-up, due
+    ``after`` its earliest reading: the timer moves earlier while readings
+    with smaller times arrive and is never replaced once it has fired.
+    """
+
+    def __init__(self, after: int, first_only: bool = False):
+        self.after, self.first_only = after, first_only
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
+        self.first = handle.getValueState("first", "due long, fired boolean")
 
     def handleInputRows(self, key, rows, timerValues):
         for pdf in rows:
-            for ts in pdf["ts_ms"].astype("int64").tolist():
-                self.handle.registerTimer(ts + self.after)
+            times = pdf["ts_ms"].astype("int64").tolist()
+            if self.first_only:
+                self._arm_first(min(times) + self.after)
+            else:
+                for ts in times:
+                    self.handle.registerTimer(ts + self.after)
             yield pd.DataFrame({"sensor_id": key[0], "ts_ms": pdf["ts_ms"].astype("int64"),
                                 "kind": "reading"})
 
+    def _arm_first(self, due: int) -> None:
+        current = self.first.get() if self.first.exists() else None
+        if current is not None and (current[1] or current[0] <= due):
+            return
+        if current is not None:
+            self.handle.deleteTimer(current[0])
+        self.handle.registerTimer(due)
+        self.first.update((due, False))
+
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        yield pd.DataFrame({"sensor_id": [key[0]], "ts_ms": [expiredTimerInfo.getExpiryTimeInMs()],
-                            "kind": ["followup"]})
+        due = expiredTimerInfo.getExpiryTimeInMs()
+        if self.first_only:
+            self.first.update((due, True))
+        yield pd.DataFrame({"sensor_id": [key[0]], "ts_ms": [due], "kind": ["followup"]})
 
     def close(self) -> None:
         pass
 
 
-def followup_stream(readings: DataFrame, after: int = 5000, delay: str = "10 minutes") -> DataFrame:
+def followup_stream(readings: DataFrame, after: int = 5000, delay: str = "10 minutes",
+                    first_only: bool = False) -> DataFrame:
     """Streaming follow-ups: readings passed through (kind 'reading') and due times (kind 'followup')."""
     _use_rocksdb(readings)
     feed = readings.withWatermark("ts", delay).select("sensor_id", "ts", "ts_ms")
     return feed.groupBy("sensor_id").transformWithStateInPandas(
-        FollowUpProcessor(after), "sensor_id string, ts_ms long, kind string", "append", "EventTime")
+        FollowUpProcessor(after, first_only), "sensor_id string, ts_ms long, kind string", "append",
+        "EventTime")
 
 
 def pay_monitor_stream(orders: DataFrame, within_s: int = 900, delay: str = "1 hour") -> DataFrame:

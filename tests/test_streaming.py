@@ -293,3 +293,29 @@ def test_daily_pv_uv_stream_revises_touched_minutes(spark, sf001, scratch):
                       trigger=ONCE).awaitTermination()
     got = read_keyed(spark, os.path.join(root, "result"), ["do_date", "do_min"]).drop("write_time")
     same_rows(access.daily_pv_uv_per_minute(spark, sf001), got)
+
+
+def test_first_followup_stream_equals_batch(spark, sf001, scratch):
+    from eventlens.streaming.stateful import followup_stream
+    out = followup_stream(_sensor_stream(spark, sf001, scratch), delay="3650 days", first_only=True)
+    path = os.path.join(scratch, "first")
+    jobs.start_append(out, path, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+    got = spark.read.parquet(path).filter((F.col("sensor_id") != "zz_flush") & (F.col("kind") == "followup"))
+    same_rows(sensors.first_reading_followup(spark, sf001),
+              got.select("sensor_id", F.col("ts_ms").alias("due_ts_ms")))
+
+
+def test_enrichment_stream_uses_newest_dimension(spark, sf0001, scratch):
+    from eventlens.plans import enrich
+    from eventlens.schemas import APP_EVENTS
+    from eventlens.streaming.enrichment import DimensionCache, start_enrichment
+    events = read_table(spark, sf0001, "app_events")
+    stream = _replay(spark, events.withColumn("_o", F.monotonically_increasing_id()).drop("_o"),
+                     "product_id", APP_EVENTS, scratch, "ev")
+    cache = DimensionCache(spark, lambda s: enrich.dimension_reload(s, sf0001), refresh_s=5)
+    path = os.path.join(scratch, "enriched")
+    start_enrichment(stream, cache, ["user_id"], path, os.path.join(scratch, "ckpt"),
+                     trigger=ONCE).awaitTermination()
+    expected = events.join(enrich.dimension_reload(spark, sf0001), "user_id")
+    same_rows(expected, spark.read.parquet(path).drop("sink_batch"))
+    assert cache.loads >= 1
