@@ -21,3 +21,4 @@ def hash31(text: str | Column, bits: int = BITMAP_BITS) -> Column:
     return F.aggregate(
         chars, F.lit(0).cast("long"),
         lambda h, c: F.pmod((h + F.ascii(c).cast("long")) * F.lit(31).cast("long"), modulus))
+

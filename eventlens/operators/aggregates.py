@@ -48,9 +48,11 @@ def bitmap_distinct(df: DataFrame, keys: list[str], position: Column,
                     out: str = "uv_bits") -> DataFrame:
     """Number of distinct non-negative positions per key, counted as set bits.
 
-    Positions are grouped into fixed-size bitmap buckets; each (key, bucket)
-    is one compact bitmap built by partial aggregation, and the per-bucket bit
-    counts are summed per key.  This is the columnar form of one bitmap per key.
+    Positions are grouped into fixed-size bitmap buckets (32,768 positions,
+    4 KiB each); each (key, bucket) is one bitmap built by partial
+    aggregation, and the per-bucket bit counts are summed per key.  This pays
+    off when positions are dense; for a few positions per bucket an exact
+    distinct count of positions shuffles less.
     """
     pos = df.select(*keys, position.alias("_p")).filter(F.col("_p").isNotNull())
     per_bucket = (pos.groupBy(*keys, F.bitmap_bucket_number("_p").alias("_b"))
@@ -60,7 +62,7 @@ def bitmap_distinct(df: DataFrame, keys: list[str], position: Column,
 
 
 def user_hash_position(user: str | Column) -> Column:
-    """31-bit hash position of a user id written as decimal text."""
+    """31-bit hash position of a numeric user id written as decimal text."""
     return hash31(col_(user).cast("string"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import floor_to, seconds_ts
-from eventlens.operators.aggregates import (approx_distinct, bitmap_distinct, count_by,
+from eventlens.operators.aggregates import (approx_distinct, count_by,
                                             distinct_count, salted_count, user_hash_position)
 from eventlens.operators.lateness import tag_late
 from eventlens.operators.prefix import (block_width, blocked_prefix, first_occurrence_flag,
@@ -206,11 +206,14 @@ def hourly_unique_visitors_approx(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def hourly_unique_visitors_hashed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct 31-bit user-id hash positions per hour, counted as bitmap bits."""
-    # Hash each distinct (hour, user) once instead of every page view.
+    """Distinct 31-bit user-id hash positions per hour (the set bits of an hourly bitmap).
+
+    Users are far fewer than the 2^31 positions, so the positions are counted
+    exactly as distinct values; each distinct (hour, user) is hashed once.
+    """
     viewers = _viewers(spark, base_dir).select("_h", "user_id").distinct()
-    counted = bitmap_distinct(viewers, ["_h"], user_hash_position("user_id"))
-    return _hourly(counted, "_h", "uv_bits")
+    positions = viewers.select("_h", user_hash_position("user_id").alias("_pos"))
+    return _hourly(distinct_count(positions, ["_h"], "_pos", "uv_bits"), "_h", "uv_bits")
 
 
 # Hash of the decimal user id: from 0, h = ((h + code(c)) * 31) mod 2^31 per character.

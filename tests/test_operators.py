@@ -16,7 +16,7 @@ from eventlens.operators.prefix import blocked_lag, blocked_prefix, first_occurr
 from eventlens.operators.ranking import top_values
 from eventlens.operators.timers import deadlines, first_deadline, rising_alerts, running_top_values
 from eventlens.operators.windows import sliding_count, window_collect, window_count
-from eventlens.operators.aggregates import day_to_date
+from eventlens.operators.aggregates import bitmap_distinct, day_to_date
 from eventlens.functions.time import floor_to
 from eventlens.sources.changelog import latest_by_key, upsert_records
 from eventlens.sources.sensors import sensor_quarantine, sensor_readings
@@ -203,11 +203,18 @@ def test_hash31_matches_definition(spark):
         for ch in s:
             h = ((h + ord(ch)) * 31) % (1 << 31)
         return h
-    ids = ["0", "1000073", "9223372036854775807", "-42"]
+    ids = ["0", "1000073", "9223372036854775807", "-42", "-9223372036854775808"]
     df = spark.createDataFrame([(i,) for i in ids], "u string")
     assert [r.h for r in df.select(hash31("u").alias("h")).collect()] == [ref(i) for i in ids]
 
 
+def test_bitmap_distinct_counts_set_bits(spark):
+    positions = [0, 1, 1, 32767, 32768, 32769, 2147483647, 5, 5]
+    df = spark.createDataFrame([("a", p) for p in positions] + [("b", 7)], "k string, p long")
+    out = bitmap_distinct(df, ["k"], F.col("p"))
+    assert rows(out, "k", "uv_bits") == [("a", len(set(positions))), ("b", 1)]
+
+
 def test_window_collect_keeps_arrival_order(spark):
     df = spark.createDataFrame([("s", 3, 104), ("s", 1, 102), ("s", 2, 101), ("s", 4, 106)],
                                "k string, seq long, t long")
