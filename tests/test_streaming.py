@@ -319,3 +319,17 @@ def test_enrichment_stream_uses_newest_dimension(spark, sf0001, scratch):
     expected = events.join(enrich.dimension_reload(spark, sf0001), "user_id")
     same_rows(expected, spark.read.parquet(path).drop("sink_batch"))
     assert cache.loads >= 1
+
+
+def test_late_routing_stream_equals_batch(spark, sf001, scratch):
+    from eventlens.streaming.late import start_late_page_view_routing
+    log = read_table(spark, sf001, "behavior_log")
+    stream = _replay(spark, log, "ingest_ms", BEHAVIOR_LOG, scratch, "lr")
+    root = os.path.join(scratch, "late")
+    start_late_page_view_routing(stream, root, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+    batch = traffic.late_page_view_routing(spark, sf001)
+    assert batch.filter("is_late").count() > 0
+    same_rows(batch.filter("is_late").select("log_offset", "ts_s"),
+              spark.read.parquet(os.path.join(root, "late")).drop("sink_batch"))
+    hourly = read_keyed(spark, os.path.join(root, "hourly"), ["_h"]).drop("_h")
+    same_rows(traffic.on_time_page_views(spark, sf001), hourly)
