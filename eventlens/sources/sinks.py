@@ -88,3 +88,14 @@ def deliver(df: DataFrame, send: Sender, batch_size: int = 500,
 def discard(records: list[dict]) -> None:
     """A sender that accepts and drops records (dry runs and sizing)."""
     return None
+
+
+def read_replaced_groups(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current rows of a sink where each batch replaces all rows of the keys it wrote.
+
+    For every key the rows of the latest batch that wrote it are kept.
+    """
+    from pyspark.sql import functions as F
+    rows = spark.read.parquet(path)
+    latest = rows.groupBy(*keys).agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return rows.join(latest, on=[*keys, BATCH_COL], how="inner").drop(BATCH_COL)

@@ -220,3 +220,41 @@ def start_behavior_ingest(raw: DataFrame, path: str, quarantine_path: str, check
     from eventlens.sources.ingest import behavior_quarantine, behavior_rows
     return start_ingest(raw, behavior_rows, behavior_quarantine, path, quarantine_path, checkpoint,
                         ["event_date"], trigger)
+
+
+def start_price_left_join(lookups: DataFrame, changes: DataFrame, root: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Left join of every lookup with every price message of its product, kept current.
+
+    A new message can add pairs to old lookups, so results are replaced per
+    product: each micro-batch appends its rows to the stored history of both
+    topics and recomputes the join for the products it touched, writing them
+    under its batch id.  Read with ``read_replaced_groups(spark, root + '/result', ['id'])``.
+    The stored history grows with the topics, as an unbounded join must.
+    """
+    from pyspark.errors import AnalysisException
+
+    tagged = (lookups.select("id", F.col("kafka_offset").alias("offset"), "op_ts",
+                             F.lit(None).cast("double").alias("total_price"), F.lit(1).alias("tag"))
+              .unionByName(changes.select("id", F.col("kafka_offset").alias("offset"), "op_ts",
+                                          "total_price", F.lit(0).alias("tag"))))
+    history, result = f"{root.rstrip('/')}/history", f"{root.rstrip('/')}/result"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_keyed_batch(batch, batch_id, history)
+        touched = batch.select("id").distinct()
+        try:
+            seen = spark.read.parquet(history).filter(F.col("sink_batch") <= batch_id)
+        except AnalysisException:
+            return
+        seen = seen.join(touched, "id", "left_semi")
+        left = seen.filter(F.col("tag") == 1).select("id", F.col("offset").alias("l_offset"),
+                                                     F.col("op_ts").alias("l_op_ts"))
+        right = seen.filter(F.col("tag") == 0).select("id", F.col("offset").alias("r_offset"),
+                                                      F.col("op_ts").alias("r_op_ts"), "total_price")
+        pairs = left.join(right, "id", "left").select("id", "l_offset", "l_op_ts", "r_offset",
+                                                      "r_op_ts", "total_price")
+        write_keyed_batch(pairs, batch_id, result)
+
+    return _writer(tagged, checkpoint, trigger).foreachBatch(sink).start()

@@ -333,3 +333,17 @@ def test_late_routing_stream_equals_batch(spark, sf001, scratch):
               spark.read.parquet(os.path.join(root, "late")).drop("sink_batch"))
     hourly = read_keyed(spark, os.path.join(root, "hourly"), ["_h"]).drop("_h")
     same_rows(traffic.on_time_page_views(spark, sf001), hourly)
+
+
+def test_left_join_stream_replaces_touched_keys(spark, sf001, scratch):
+    from eventlens.schemas import PRICE_CHANGELOG
+    from eventlens.sources.sinks import read_replaced_groups
+    lookups = _replay(spark, read_table(spark, sf001, "price_lookups"), "kafka_offset", PRICE_LOOKUPS,
+                      scratch, "l")
+    changes = _replay(spark, read_table(spark, sf001, "price_changelog"), "kafka_offset",
+                      PRICE_CHANGELOG, scratch, "c")
+    root = os.path.join(scratch, "lj")
+    jobs.start_price_left_join(lookups, changes, root, os.path.join(scratch, "ckpt"),
+                               trigger=ONCE).awaitTermination()
+    got = read_replaced_groups(spark, os.path.join(root, "result"), ["id"])
+    same_rows(prices.price_left_join(spark, sf001), got)
