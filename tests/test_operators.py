@@ -237,3 +237,16 @@ def test_headerless_log_with_declared_schema(spark, scratch):
         fh.write("500014,30017,Aldmere,Greywick,17724x9692\n")
     with pytest.raises(Exception):
         read_log(spark, bad, AD_CLICKS).collect()
+
+
+def test_avro_decoding_needs_its_package(spark):
+    import pytest
+    from eventlens.sources.topics import avro_prices
+    df = spark.createDataFrame([(1, bytearray(b"\x02a\x00"))], "kafka_offset long, value binary")
+    try:
+        out = avro_prices(df).collect()
+    except Exception as exc:
+        assert "avro" in str(exc).lower()
+    else:
+        assert out == []
+        pytest.skip("spark-avro is installed")
