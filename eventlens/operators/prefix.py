@@ -93,15 +93,20 @@ def blocked_prefix(df: DataFrame, keys: list[str], order: list[str], block: Colu
     else:
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
-    summary = df.groupBy(*gk, "_blk").agg(agg("_val").alias("_bagg"))
+    # In-block values and block totals both come from windows over the same
+    # (key, block) partitioning, so the summary branch reuses the main
+    # branch's exchange: the input is computed and shuffled once.
+    staged = df.select("*", agg("_val").over(frame).alias("_within"),
+                       agg("_val").over(Window.partitionBy(*gk, "_blk")).alias("_btotal"))
+    summary = staged.groupBy(*gk, "_blk").agg(F.max("_btotal").alias("_bagg"))
     blk_order = F.col("_blk").desc() if descending else F.col("_blk").asc()
     carry = summary.select(
         *gk, "_blk",
         agg("_bagg").over(Window.partitionBy(*gk).orderBy(blk_order)
                           .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    joined = df.join(carry, on=[*gk, "_blk"], how="inner")
-    result = joined.withColumn(out, _combine(how, F.col("_carry"), agg("_val").over(frame)))
-    return result.drop(*gk, "_blk", "_val", "_carry")
+    joined = staged.join(carry, on=[*gk, "_blk"], how="inner")
+    result = joined.withColumn(out, _combine(how, F.col("_carry"), F.col("_within")))
+    return result.drop(*gk, "_blk", "_val", "_carry", "_within", "_btotal")
 
 
 def blocked_lag(df: DataFrame, keys: list[str], order: list[str], block: Column,
