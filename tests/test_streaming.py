@@ -347,3 +347,46 @@ def test_left_join_stream_replaces_touched_keys(spark, sf001, scratch):
                                trigger=ONCE).awaitTermination()
     got = read_replaced_groups(spark, os.path.join(root, "result"), ["id"])
     same_rows(prices.price_left_join(spark, sf001), got)
+
+
+def _far_reading_stream(spark, sf, scratch):
+    """Sensor readings replayed in arrival order, ending with a far-future arrival (made up for the test)."""
+    lines = read_table(spark, sf, "sensor_lines")
+    far = spark.createDataFrame([(1 << 50, 9_000_000_000_000, "zz_flush,1,0")], SENSOR_LINES)
+    return sensor_readings(_replay(spark, lines, "ingest_ms", SENSOR_LINES, scratch, "sl", far))
+
+
+def test_running_sensor_streams_equal_batch(spark, sf001, scratch):
+    from eventlens.streaming import running
+    cases = [(running.running_max_stream, sensors.running_max_level),
+             (running.level_jump_stream, sensors.level_jump_alerts),
+             (running.top_levels_stream, sensors.top3_levels_history)]
+    for i, (stream_fn, batch_fn) in enumerate(cases):
+        path = os.path.join(scratch, f"out{i}")
+        q = jobs.start_append(stream_fn(_far_reading_stream(spark, sf001, os.path.join(scratch, str(i))),
+                                        delay="3650 days"),
+                              path, os.path.join(scratch, f"ckpt{i}"), trigger=ONCE)
+        q.awaitTermination()
+        got = spark.read.parquet(path).filter(F.col("sensor_id") != "zz_flush")
+        same_rows(batch_fn(spark, sf001), got)
+
+
+def test_running_click_and_view_streams_equal_batch(spark, sf001, scratch):
+    from eventlens.plans import marketing
+    from eventlens.schemas import AD_CLICKS
+    from eventlens.streaming import running
+    far_click = spark.createDataFrame([(1, 1, "zz", "zz", 4_000_000_000)], AD_CLICKS)
+    clicks = _replay(spark, read_table(spark, sf001, "ad_clicks"), "ts_s", AD_CLICKS, scratch, "ac", far_click)
+    path = os.path.join(scratch, "clicks")
+    jobs.start_append(running.running_clicks_stream(clicks, delay="3650 days"), path,
+                      os.path.join(scratch, "ckpt_c"), trigger=ONCE).awaitTermination()
+    same_rows(marketing.running_ad_clicks(spark, sf001),
+              spark.read.parquet(path).filter(F.coalesce(F.col("province"), F.lit("")) != "zz"))
+
+    log = _replay(spark, read_table(spark, sf001, "behavior_log"), "ingest_ms", BEHAVIOR_LOG, scratch, "bl",
+                  _far_page_view(spark))
+    path = os.path.join(scratch, "views")
+    jobs.start_append(running.hourly_views_running_stream(log, delay="3650 days"), path,
+                      os.path.join(scratch, "ckpt_v"), trigger=ONCE).awaitTermination()
+    same_rows(traffic.hourly_page_views_running(spark, sf001),
+              spark.read.parquet(path).filter(F.col("log_offset") != (1 << 50)))
