@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.session import ship_library
+
 # A step function receives (state, row) and returns (state, output rows).
 # ``row`` is a tuple of the scanned columns; output rows are tuples in the
 # order of the output schema.  ``finish(key, state)`` emits rows at the end
@@ -32,6 +34,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], columns: list
     ``columns`` are passed to ``step`` in that order after the key values, so
     a row is ``(*key_values, *column_values)``.
     """
+    ship_library(df.sparkSession)
     names = list(keys) + [c for c in columns if c not in keys]
     nk = len(keys)
     parts = [F.col(k) for k in keys]

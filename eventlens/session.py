@@ -60,3 +60,28 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+_SHIPPED_KEY = "eventlens.shippedTo"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of ``spark``, once per application.
+
+    Operators that run Python inside tasks (ordered scans, delivery, stateful
+    processors) need the package on every executor.  Where it is not
+    installed there, a zip of the package is added with ``addPyFile``, which
+    Spark distributes to the executors itself.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if spark.conf.get(_SHIPPED_KEY, None) == sc.applicationId:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="eventlens-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "eventlens"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, sc.applicationId)

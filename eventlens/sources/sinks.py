@@ -15,6 +15,7 @@ from typing import Callable, Iterable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.session import ship_library
 from eventlens.sources.changelog import latest_by_key
 
 BATCH_COL = "sink_batch"
@@ -82,6 +83,7 @@ def deliver(df: DataFrame, send: Sender, batch_size: int = 500,
         yield pd.DataFrame(acks, columns=["records", "payload_bytes", "first_key", "last_key"])
 
     schema = "records long, payload_bytes long, first_key string, last_key string"
+    ship_library(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 

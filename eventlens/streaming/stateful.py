@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventlens.operators.timers import RisingRule
+from eventlens.session import ship_library
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _use_rocksdb(df: DataFrame) -> None:
+    """Select the RocksDB state store and make the package importable on executors."""
+    ship_library(df.sparkSession)
     conf = df.sparkSession.conf
     key = "spark.sql.streaming.stateStore.providerClass"
     if conf.get(key, None) != ROCKSDB:
