@@ -45,7 +45,7 @@ def enrich(events: DataFrame, users: DataFrame) -> DataFrame:
                            "event_type", "product_id")
              .filter(F.col("event_ts").isNotNull()))
     dim = dimension_snapshots(users)
-    placed = assign_snapshot(timed, dim.select("snapshot_ts").distinct(), "event_ts")
+    placed = assign_snapshot(timed, users.select("snapshot_ts").distinct(), "event_ts")
     return (placed.join(dim, on=["snapshot_ts", "user_id"], how="inner")
             .select("user_id", "event_ts", "event_type", "product_id", "user_name", "user_age"))
 
