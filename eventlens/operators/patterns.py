@@ -13,10 +13,9 @@ def followed_by(df: DataFrame, keys: list[str], ts: str, is_first, is_then, with
     """For every ``is_first`` row, the earliest ``is_then`` row of its key at or after it.
 
     Returns the first rows' columns plus ``then_ts`` (null on timeout),
-    ``deadline_ts`` = ts + ``within`` and ``status`` ('paid' style 'matched'
-    is spelled by the caller).  A match needs then_ts - ts < within.  One
-    completing row may close several starts; a completing row with no earlier
-    start gives nothing.  The search is a suffix minimum per key computed by
+    ``deadline_ts`` = ts + ``within`` and ``matched`` (true when completed in
+    time).  A match needs then_ts - ts < within.  One completing row may close
+    several starts; a completing row with no earlier start gives nothing.  The search is a suffix minimum per key computed by
     :func:`blocked_prefix`, so no key's events are gathered in one task.
     """
     rows = df.filter(is_first | is_then).withColumn("_is_first", is_first)

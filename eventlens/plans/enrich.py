@@ -84,3 +84,21 @@ DIMENSION_RELOAD_SQL = """
 SELECT user_id, min(snapshot_ts) AS snapshot_ts, min(user_name) AS user_name, min(user_age) AS user_age
 FROM app_users WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM app_users) GROUP BY user_id
 """
+
+
+def event_time_quarantine(events: DataFrame) -> DataFrame:
+    """App events whose event_time is missing or not 'yyyy-MM-dd HH:mm:ss', kept as stored."""
+    parsed = parse_utc("event_time", "yyyy-MM-dd HH:mm:ss")
+    return events.filter(parsed.isNull()).withColumn(
+        "reason", F.when(F.col("event_time").isNull(), "no_event_time").otherwise("bad_event_time"))
+
+
+def app_event_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine of the enrichment: events whose time is missing or does not parse."""
+    return event_time_quarantine(read_table(spark, base_dir, "app_events"))
+
+
+APP_EVENT_QUARANTINE_SQL = """
+SELECT *, CASE WHEN event_time IS NULL THEN 'no_event_time' ELSE 'bad_event_time' END AS reason
+FROM app_events WHERE try_strptime(event_time || '+0000', '%Y-%m-%d %H:%M:%S%z') IS NULL
+"""
