@@ -272,3 +272,36 @@ def asof_price_stream(lookups: DataFrame, changes: DataFrame, delay: str = "10 m
     joined = both.groupBy("id").transformWithStateInPandas(AsOfProcessor(), schema, "append", "EventTime")
     return joined.select("l_offset", "id", F.timestamp_micros("l_ts_us").alias("l_op_ts"), "total_price",
                          F.timestamp_micros("v_ts_us").alias("version_op_ts"), "version_offset")
+
+
+def start_rising_alerts(readings: DataFrame, alerts_path: str, readings_path: str, checkpoint: str,
+                        hold: int = 5000, mode: str = "baseline", delay: str = "10 minutes",
+                        trigger: dict | None = None):
+    """Rising-level alerts to ``alerts_path``, with every input reading passed through to ``readings_path``."""
+    from eventlens.streaming.jobs import start_append
+    alerts = start_append(rising_alert_stream(readings, hold, mode, delay), alerts_path,
+                          checkpoint.rstrip("/") + "/alerts", trigger=trigger)
+    echo = start_append(readings, readings_path, checkpoint.rstrip("/") + "/readings", trigger=trigger)
+    return alerts, echo
+
+
+def start_pay_monitor(orders: DataFrame, paid_path: str, timeout_path: str, checkpoint: str,
+                      within_s: int = 900, delay: str = "1 hour", trigger: dict | None = None):
+    """Create-then-pay monitor with paid orders and timeouts written as two outputs.
+
+    Each micro-batch is written under its batch id in both outputs, so a
+    retried batch replaces its own rows.
+    """
+    from pyspark.sql import functions as F
+
+    from eventlens.sources.sinks import write_keyed_batch
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.cache()
+        write_keyed_batch(batch.filter(F.col("status") == "paid"), batch_id, paid_path)
+        write_keyed_batch(batch.filter(F.col("status") == "timeout"), batch_id, timeout_path)
+        batch.unpersist()
+
+    monitor = pay_monitor_stream(orders, within_s, delay)
+    return (monitor.writeStream.option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "5 seconds"})).foreachBatch(sink).start())

@@ -152,8 +152,17 @@ def test_pay_monitor_stream_equals_batch(spark, sf001, scratch):
     path = os.path.join(scratch, "monitor")
     jobs.start_append(pay_monitor_stream(stream, delay="3650 days"), path, os.path.join(scratch, "ckpt"),
                       trigger=ONCE).awaitTermination()
-    same_rows(orders.order_pay_monitor(spark, sf001),
-              spark.read.parquet(path).filter(F.col("order_id") != -1))
+    batch = orders.order_pay_monitor(spark, sf001)
+    same_rows(batch, spark.read.parquet(path).filter(F.col("order_id") != -1))
+
+    from eventlens.streaming.stateful import start_pay_monitor
+    stream = spark.readStream.schema(ORDER_EVENTS).option("maxFilesPerTrigger", 1).parquet(watched)
+    paid, late = os.path.join(scratch, "paid"), os.path.join(scratch, "timeouts")
+    start_pay_monitor(stream, paid, late, os.path.join(scratch, "ckpt2"), delay="3650 days",
+                      trigger=ONCE).awaitTermination()
+    same_rows(batch.filter("status = 'paid'"), spark.read.parquet(paid).drop("sink_batch"))
+    same_rows(batch.filter("status = 'timeout'"),
+              spark.read.parquet(late).drop("sink_batch").filter(F.col("order_id") != -1))
 
 
 def _replay(spark, df, order_col, schema, scratch, name, flush=None, parts=4):
