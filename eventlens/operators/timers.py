@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.prefix import time_block
+from eventlens.operators.prefix import blocked_lag, blocked_prefix, time_block
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import ordered_scan
 
@@ -72,7 +72,7 @@ class RisingRule:
 
 
 def rising_alerts(df: DataFrame, key: str, ts: str, value: str, seq: str, hold: int,
-                  mode: str = "baseline", out: str = "alert_ts") -> DataFrame:
+                  mode: str = "baseline", out: str = "alert_ts", block: int = 3_600_000) -> DataFrame:
     """Alerts when a key's level does not fall for ``hold`` after a watch starts.
 
     ``mode='baseline'``: an idle key's reading starts a watch with that level as
@@ -81,13 +81,52 @@ def rising_alerts(df: DataFrame, key: str, ts: str, value: str, seq: str, hold:
     ``mode='previous'``: a reading at or above the previous one (initially 0)
     starts a watch if none is pending; a drop cancels it.  Readings at or
     before a deadline apply before it fires; pending deadlines fire at the end.
-    Rows are processed per key in (``ts``, ``seq``) order.
+    Rows are processed per key in (``ts``, ``seq``) order.  The baseline mode
+    is one sequential pass per key; the previous mode is split into runs that
+    are scanned independently (``block`` is the time block of its prefix scans).
     """
     rule = RisingRule(hold, mode)
     schema = f"{key} string, {out} long"
+    if mode == "previous":
+        return _rising_by_runs(df, key, ts, value, seq, hold, schema, block)
     return ordered_scan(df, [key], [ts, seq], [ts, value], rule.init, rule.step, rule.finish, schema)
 
 
+def _run_step(hold):
+    def step(deadline, row):
+        key, run, ts, rise = row
+        out = []
+        if deadline is not None and ts > deadline:
+            out.append((key, deadline))
+            deadline = None
+        if rise:
+            return (deadline if deadline is not None else ts + hold), out
+        return None, out
+    return step
+
+
+def _rising_by_runs(df: DataFrame, key: str, ts: str, value: str, seq: str, hold: int,
+                    schema: str, block: int) -> DataFrame:
+    """``previous`` mode, split into independent runs.
+
+    Whether a reading rises (level at or above the previous one, initially 0)
+    depends only on its predecessor, and a drop clears any deadline, so every
+    drop ends a run and the next reading starts the following one with no
+    deadline.  Run numbers are a blocked prefix count of earlier drops, and
+    each (key, run) is scanned on its own, so a busy key is spread over many
+    groups instead of one sequential pass.
+    """
+    order = [ts, seq]
+    lagged = blocked_lag(df.select(key, ts, seq, value), [key], order, time_block(ts, block), value,
+                         "_prev", default=0)
+    flagged = lagged.withColumn("_drop", (F.col(value) < F.col("_prev")).cast("long"))
+    runs = blocked_prefix(flagged, [key], order, time_block(ts, block), F.col("_drop"), "sum",
+                          "_run", inclusive=False)
+    runs = runs.withColumn("_rise", F.col("_drop") == 0)
+    return ordered_scan(runs, [key, "_run"], order, [ts, "_rise"], lambda: None, _run_step(hold),
+                        lambda k, d: [(k[0], d)] if d is not None else [], schema)
+
+
 def running_top_values(df: DataFrame, key: str, order: list[str], row_id: str, value: str,
                        n: int = 3, out: str = "top", block: int | None = None) -> DataFrame:
     """After every row, the ``n`` largest values of its key so far (descending, repeats kept).
