@@ -399,3 +399,16 @@ def test_running_click_and_view_streams_equal_batch(spark, sf001, scratch):
                       os.path.join(scratch, "ckpt_v"), trigger=ONCE).awaitTermination()
     same_rows(traffic.hourly_page_views_running(spark, sf001),
               spark.read.parquet(path).filter(F.col("log_offset") != (1 << 50)))
+
+
+def test_rising_alerts_pass_readings_through(spark, sf0001, scratch):
+    from eventlens.streaming.stateful import start_rising_alerts
+    readings = _sensor_stream(spark, sf0001, scratch)
+    alerts, echo = (os.path.join(scratch, d) for d in ("alerts", "echo"))
+    for q in start_rising_alerts(readings, alerts, echo, os.path.join(scratch, "ckpt"), mode="previous",
+                                 delay="3650 days", trigger=ONCE):
+        q.awaitTermination()
+    got = spark.read.parquet(alerts).filter(F.col("sensor_id") != "zz_flush")
+    same_rows(sensors.rising_level_alerts_previous(spark, sf0001), got)
+    passed = spark.read.parquet(echo).filter(F.col("sensor_id") != "zz_flush")
+    same_rows(sensors.readings(spark, sf0001), passed)
