@@ -62,3 +62,48 @@ def start_late_page_view_routing(log: DataFrame, root: str, checkpoint: str, del
 
     return (log.writeStream.option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"})).foreachBatch(sink).start())
+
+
+def start_running_visitors(log: DataFrame, root: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """After every page view in arrival order, the distinct users seen so far (``root/result``).
+
+    Users already seen live in a keyed table; each micro-batch flags the
+    first visit of every user not seen before, prefix-sums the flags over
+    the batch in arrival order (a blocked scan, so no single task holds the
+    batch) and adds the total carried from earlier batches.  Outputs and
+    state are written per batch id and read excluding the batch being
+    written, so a retried batch reproduces its rows.
+    """
+    from eventlens.operators.prefix import blocked_prefix, first_occurrence_flag, time_block
+
+    users, totals, result = (f"{root.rstrip('/')}/{p}" for p in ("users", "totals", "result"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        views = batch.filter(F.col("behavior") == "pv").select("log_offset", "user_id", "ingest_ms")
+        seen = _earlier(spark, users, batch_id)
+        prior = _earlier(spark, totals, batch_id)
+        carried = (prior.agg(F.max("uv")).first()[0] if prior is not None else None) or 0
+        flagged = first_occurrence_flag(views, [], "user_id", ["ingest_ms"], "log_offset")
+        if seen is not None:
+            old = seen.select("user_id").withColumn("_old", F.lit(True))
+            flagged = (flagged.join(old, "user_id", "left")
+                       .withColumn("_first", F.when(F.col("_old"), 0).otherwise(F.col("_first")))
+                       .drop("_old"))
+        flagged = flagged.cache()
+        scanned = blocked_prefix(flagged, [], ["ingest_ms", "log_offset"],
+                                 time_block("ingest_ms", block_width(flagged, "ingest_ms")),
+                                 F.col("_first").cast("long"), "sum", "_n")
+        write_keyed_batch(scanned.select("log_offset", "user_id",
+                                         (F.col("_n") + F.lit(carried)).cast("long").alias("uv_so_far")),
+                          batch_id, result)
+        new_users = flagged.filter(F.col("_first") == 1).select("user_id")
+        write_keyed_batch(new_users, batch_id, users)
+        added = spark.read.parquet(f"{users}/{BATCH_COL}={batch_id}").count()
+        write_keyed_batch(spark.range(1).select(F.lit(carried + added).cast("long").alias("uv")),
+                          batch_id, totals)
+        flagged.unpersist()
+
+    return (log.writeStream.option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "5 seconds"})).foreachBatch(sink).start())

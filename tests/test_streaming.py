@@ -412,3 +412,13 @@ def test_rising_alerts_pass_readings_through(spark, sf0001, scratch):
     same_rows(sensors.rising_level_alerts_previous(spark, sf0001), got)
     passed = spark.read.parquet(echo).filter(F.col("sensor_id") != "zz_flush")
     same_rows(sensors.readings(spark, sf0001), passed)
+
+
+def test_running_visitors_stream_equals_batch(spark, sf001, scratch):
+    from eventlens.streaming.late import start_running_visitors
+    log = read_table(spark, sf001, "behavior_log")
+    stream = _replay(spark, log, "ingest_ms", BEHAVIOR_LOG, scratch, "rv")
+    root = os.path.join(scratch, "rv_out")
+    start_running_visitors(stream, root, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+    got = spark.read.parquet(os.path.join(root, "result")).drop("sink_batch")
+    same_rows(traffic.running_unique_visitors(spark, sf001), got)
