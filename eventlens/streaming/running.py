@@ -211,3 +211,67 @@ def running_channel_stream(events: DataFrame, delay: str = "1 hour") -> DataFram
               .withColumn("tie", F.lit(0).cast("long")))
     return running_stream(staged, ["channel_behavior"], "ts_ms", "tie", ["ts_ms"], rule,
                           "channel_behavior string, ts_ms long, n_so_far long", delay)
+
+
+class DistinctSoFarProcessor(StatefulProcessor):
+    """Per key, the number of distinct values seen so far after each row, in (ts, seq) order.
+
+    Seen values live in map state, so the check per row is a keyed lookup and
+    the state grows with the key's distinct values, not with its rows.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", "ts long, seq long, value long")
+        self.seen = handle.getMapState("seen", "value long", "one int")
+        self.count = handle.getValueState("count", "n long")
+
+    def handleInputRows(self, key, rows, timerValues):
+        fresh = []
+        for pdf in rows:
+            fresh += list(zip(pdf["ingest_ms"].astype("int64").tolist(),
+                              pdf["log_offset"].astype("int64").tolist(),
+                              pdf["pos"].astype("int64").tolist()))
+        if fresh:
+            self.buffer.appendList(fresh)
+        yield from self._drain(key, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        yield from self._drain(key, timerValues.getCurrentWatermarkInMs())
+
+    def _drain(self, key, watermark: int):
+        rows = sorted(self.buffer.get()) if self.buffer.exists() else []
+        ready = [r for r in rows if r[0] <= watermark]
+        waiting = [r for r in rows if r[0] > watermark]
+        if waiting:
+            self.handle.registerTimer(waiting[0][0])
+        if not ready:
+            return
+        n = self.count.get()[0] if self.count.exists() else 0
+        out = []
+        for _, seq, value in ready:
+            if not self.seen.containsKey((value,)):
+                self.seen.updateValue((value,), (1,))
+                n += 1
+            out.append((seq, key[0], n))
+        self.count.update((n,))
+        self.buffer.clear()
+        if waiting:
+            self.buffer.put(waiting)
+        yield pd.DataFrame(out, columns=["log_offset", "hour", "uv_bits_so_far"])
+
+    def close(self) -> None:
+        pass
+
+
+def hourly_hashed_visitors_running_stream(log: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """After every page view with a user (arrival order), its hour's distinct hash positions so far."""
+    from eventlens.operators.aggregates import user_hash_position
+    _use_rocksdb(log)
+    views = (log.filter((F.col("behavior") == "pv") & F.col("user_id").isNotNull())
+             .select((F.col("ts_s") - F.pmod("ts_s", F.lit(3600))).alias("hour"), "ingest_ms", "log_offset",
+                     user_hash_position("user_id").alias("pos")))
+    feed = views.withColumn("arrival", F.timestamp_millis("ingest_ms")).withWatermark("arrival", delay)
+    out = feed.groupBy("hour").transformWithStateInPandas(
+        DistinctSoFarProcessor(), "log_offset long, hour long, uv_bits_so_far long", "append", "EventTime")
+    return out.select("log_offset", F.timestamp_seconds("hour").alias("window_start"), "uv_bits_so_far")

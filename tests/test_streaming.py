@@ -422,3 +422,14 @@ def test_running_visitors_stream_equals_batch(spark, sf001, scratch):
     start_running_visitors(stream, root, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
     got = spark.read.parquet(os.path.join(root, "result")).drop("sink_batch")
     same_rows(traffic.running_unique_visitors(spark, sf001), got)
+
+
+def test_hashed_visitors_running_stream_equals_batch(spark, sf001, scratch):
+    from eventlens.streaming.running import hourly_hashed_visitors_running_stream
+    log = _replay(spark, read_table(spark, sf001, "behavior_log"), "ingest_ms", BEHAVIOR_LOG, scratch, "hv",
+                  _far_page_view(spark))
+    path = os.path.join(scratch, "hv_out")
+    jobs.start_append(hourly_hashed_visitors_running_stream(log, delay="3650 days"), path,
+                      os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+    same_rows(traffic.hourly_unique_visitors_hashed_running(spark, sf001),
+              spark.read.parquet(path).filter(F.col("log_offset") != (1 << 50)))
