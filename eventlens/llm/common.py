@@ -6,7 +6,7 @@ import uuid
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.session import checkpoint_dir, ship_library
@@ -90,3 +90,29 @@ def connected(edges: DataFrame) -> DataFrame:
     roots = edges.select(F.col("b").alias("id")).distinct()
     return (edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
             .unionAll(roots.select("id", F.col("id").alias("component"))))
+
+
+SALTS = 64
+
+
+def member_salt(size, member) -> Column:
+    """Task share of one member of a group of ``size``: joins of large groups spread over many tasks."""
+    return F.pmod(F.xxhash64(member), F.least(F.col(size), F.lit(SALTS))).cast("int")
+
+
+def group_salts(size) -> Column:
+    """All values of :func:`member_salt` in a group, one row each; a group of one has one."""
+    return F.explode(F.sequence(F.lit(0), F.least(F.col(size), F.lit(SALTS)).cast("int") - 1))
+
+
+def copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add ``first``, the smallest ``id`` with the same ``keys``, and ``copies``, their number.
+
+    Keys must not be null.
+    """
+    groups = (rows.groupBy(*keys).agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+              .filter("copies > 1")
+              .select(*keys, "first", "copies", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    return (rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
+            .join(groups, [*keys, "salt"], "left").drop("salt")
+            .withColumn("first", F.coalesce("first", "id")).withColumn("copies", F.coalesce("copies", F.lit(1))))
