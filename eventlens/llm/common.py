@@ -95,16 +95,6 @@ def connected(edges: DataFrame) -> DataFrame:
 SALTS = 64
 
 
-def member_salt(size, member) -> Column:
-    """Task share of one member of a group of ``size``: joins of large groups spread over many tasks."""
-    return F.pmod(F.xxhash64(member), F.least(F.col(size), F.lit(SALTS))).cast("int")
-
-
-def group_salts(size) -> Column:
-    """All values of :func:`member_salt` in a group, one row each; a group of one has one."""
-    return F.explode(F.sequence(F.lit(0), F.least(F.col(size), F.lit(SALTS)).cast("int") - 1))
-
-
 def copies(rows: DataFrame, *keys: str) -> DataFrame:
     """Add ``first``, the smallest ``id`` with the same ``keys``, and ``copies``, their number.
 
@@ -116,3 +106,17 @@ def copies(rows: DataFrame, *keys: str) -> DataFrame:
     return (rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
             .join(groups, [*keys, "salt"], "left").drop("salt")
             .withColumn("first", F.coalesce("first", "id")).withColumn("copies", F.coalesce("copies", F.lit(1))))
+
+
+def spread_join(members: DataFrame, component: DataFrame) -> DataFrame:
+    """Give the rows of :func:`copies` the ``component`` of their ``first`` row, itself by default.
+
+    ``component`` has columns first, component and any others.  The copies of one row are dealt
+    over up to ``SALTS`` tasks.
+    """
+    sizes = members.filter("id = first").select("first", F.least("copies", F.lit(SALTS)).cast("int").alias("salts"))
+    component = (component.join(sizes, "first")
+                 .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts"))
+    return (members.withColumn("salt", F.pmod(F.xxhash64("id"), F.least("copies", F.lit(SALTS))).cast("int"))
+            .join(component, ["first", "salt"], "left").drop("salt")
+            .withColumn("component", F.coalesce("component", "first")))

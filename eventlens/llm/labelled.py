@@ -22,8 +22,8 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int,
     """
     known = (labels.filter(F.col(label).isin(0, 1) & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
              .groupBy(F.col(id_col).alias("__id"))
-             .agg(F.min(label).alias("y"), F.max(label).alias("__y2")).filter("y = __y2")
-             .orderBy(F.xxhash64("__id"), "__id").limit(limit).select("__id", F.col("y").cast("int").alias("y")))
+             .agg(F.min(label).alias("__y"), F.max(label).alias("__y2")).filter("__y = __y2")
+             .orderBy(F.xxhash64("__id"), "__id").limit(limit).select("__id", F.col("__y").cast("int").alias("__y")))
     # At most `limit` narrow rows, so the sample is sent to every task that reads texts.
     return docs.join(F.broadcast(known), F.col(id_col) == F.col("__id")).select(
-        F.col("__id").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"), "y")
+        F.col("__id").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"), F.col("__y").alias("y"))

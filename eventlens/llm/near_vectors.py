@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import (connected, copies, group_salts, member_salt, prepare, read_table,
-                                  stored)
+from eventlens.llm.common import connected, copies, prepare, read_table, spread_join, stored
 from eventlens.llm.topk import usable
 
 COSINE = 0.93
@@ -95,8 +94,8 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_
     """Link vectors of equal labels with a cosine of at least ``cosine`` in double precision.
 
     Returns, per row: the id, n_links (other vectors linked directly), component_id (the smallest
-    id reachable by links) and kept (true for that id).  Ids must be unique and not null.  Vectors
-    that are null, zero or hold null, NaN or infinite components, those without a label, and those of
+    id reachable by links) and kept (true for that id).  Ids are unique.  Vectors without an id,
+    those that are null, zero or hold null, NaN or infinite components, those without a label, and those of
     different lengths are not linked.
 
     Equal vectors are compared once, for all their copies.  A label is cut into tiles of about
@@ -106,7 +105,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_
     largest = F.array_max(F.transform(vector_col, lambda x: F.abs(x)))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.when(
         usable(F.col(vector_col)) & (largest > 0), F.col(vector_col)).alias("vector"))
-    live = copies(rows.filter("vector is not null and label is not null"), "label", "vector")
+    live = copies(rows.filter("id is not null and vector is not null and label is not null"), "label", "vector")
     live = stored(live)
     reps = live.filter("id = first").withColumn("width", F.size("vector"))
     # At most one row per TILE vectors.
@@ -132,18 +131,14 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_
     linked = stored(tiled.groupBy("label", "width", "low", "high")
                     .applyInArrow(link, "id long, links long, low long"))
     component = connected(linked.select(F.col("id").alias("a"), F.col("low").alias("b")))
-    per_rep = (linked.groupBy("id").agg(F.sum("links").alias("links"))
-               .join(component, "id").withColumnRenamed("id", "first")
-               .join(live.filter("id = first").select("first", "copies"), "first")
-               .withColumn("salt", group_salts("copies")).drop("copies"))
-    members = live.select("id", "first", "copies", member_salt("copies", "id").alias("salt"))
-    result = members.join(per_rep, ["first", "salt"], "left").select(
+    per_rep = linked.groupBy("id").agg(F.sum("links").alias("links")).join(component, "id")
+    result = spread_join(live, per_rep.withColumnRenamed("id", "first")).select(
         "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "first").alias("component_id"))
-    rest = rows.filter("vector is null or label is null").select(
+        F.col("component").alias("component_id"))
+    rest = rows.filter("id is null or vector is null or label is null").select(
         "id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return result.unionByName(rest).select(
-        F.col("id").alias(id_col), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+        F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

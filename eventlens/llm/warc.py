@@ -60,7 +60,7 @@ def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_t
     revisit = refers_to is not None
     size = len(_HTTP) + (0 if revisit else len(payload))
     lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
-             f"WARC-Record-ID: <{_ID}{page_id}>", f"WARC-Target-URI: {target}",
+             f"WARC-Record-ID: <{_ID}{'' if page_id is None else page_id}>", f"WARC-Target-URI: {target}",
              f"WARC-Payload-Digest: sha256:{digest}", f"X-Payload-Length: {len(payload)}",
              "Content-Type: application/http; msgtype=response", f"Content-Length: {size}"]
     if revisit:
@@ -137,7 +137,8 @@ def archive_chunks(stream, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
     reader = _Reader(stream)
     while header := reader.until(b"\r\n\r\n"):
         fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:] if line)
-        record = int(fields["WARC-Record-ID"].strip("<>").removeprefix(_ID))
+        record = fields["WARC-Record-ID"].strip("<>").removeprefix(_ID)
+        record = int(record) if record else None
         left = int(fields["Content-Length"]) - len(reader.until(b"\r\n\r\n"))
         if fields["WARC-Type"] == "revisit":
             yield (record, "revisit", int(fields["WARC-Refers-To"].strip("<>").removeprefix(_ID)), 0, b"",
@@ -192,7 +193,8 @@ def archive_pages(pages: DataFrame, id_col: str = "page_id", payload_col: str =
     """Archive pages, read the archives back and report every record.
 
     Of pages with equal payloads of 100 bytes or more the one with the smallest id is a response
-    and the others revisit it; ids must be unique and not null.  Null payloads are empty.
+    and the others revisit it.  Ids are unique; pages without one are always responses.  Null
+    payloads are empty.
     The archives stay in ``folder``, by default a new one in the shared work folder.
     """
     spark = pages.sparkSession
