@@ -67,6 +67,53 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
+def _bits(shingles: np.ndarray) -> np.ndarray:
+    """Sketch of single bits, at least twice as many as shingles: each shingle flips one."""
+    size = max(64, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    return np.packbits((np.bincount((mix(shingles) & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+                        ).astype(np.uint8))
+
+
+def _possible(sizes: np.ndarray, sketches: list[np.ndarray], same: int, of: int) -> np.ndarray:
+    """True for texts whose bits allow a link with another text of the group.
+
+    Two sketches differ in no more bits than the texts differ in shingles.  A sketch twice as long
+    folds onto a shorter one; texts that could link never differ by more than that.
+    """
+    lengths = np.array([len(b) for b in sketches])
+    alive = np.zeros(len(sizes), bool)
+    for length in np.unique(lengths):
+        own, twice = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        rows = [sketches[i] for i in own] + [sketches[i][:length] ^ sketches[i][length:] for i in twice]
+        if len(rows) < 2:
+            continue
+        at = np.r_[own, twice]
+        bits = np.unpackbits(np.stack(rows), axis=1).astype(np.float32)
+        ones, n = bits.sum(1), sizes[at]
+        apart = ones[:len(own), None] + ones - 2 * bits[:len(own)] @ bits.T
+        total = n[:len(own), None] + n
+        ok = (apart * (of + same) <= total * (of - same)) & (
+            of * np.minimum(n[:len(own), None], n) >= same * np.maximum(n[:len(own), None], n))
+        ok[np.arange(len(own)), np.arange(len(own))] = False
+        alive[own] |= ok.any(1)
+        alive[at] |= ok.any(0)
+    return alive
+
+
+def _groups(batches, columns: int) -> Iterator[list[tuple]]:
+    """Rows of sorted batches gathered by their first three columns, without these."""
+    held, group = None, []
+    for batch in batches:
+        for row in zip(*(batch.column(i).to_pylist() for i in range(columns))):
+            if row[:3] != held:
+                if len(group) > 1:
+                    yield group
+                held, group = row[:3], []
+            group.append(row)
+    if len(group) > 1:
+        yield group
+
+
 def _link_group(ids: np.ndarray, tiles: np.ndarray, sets: list[np.ndarray], same: int, of: int) -> np.ndarray:
     """For each text the smallest id it is linked with, directly or not, within the group."""
     sizes = np.array([len(s) for s in sets])
@@ -118,17 +165,18 @@ def near_texts(docs: DataFrame, width: int = 5, same: int = 80, of: int = 100, i
             sets = [shingle_set(t, width) for t in batch.column(1).to_pylist()]
             prints = np.array([_fingerprint(s) for s in sets], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints), pa.array([len(s) for s in sets], pa.int64())],
-                names=["id", "print", "n"])
+                [batch.column(0), pa.array(prints), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_bits(s).tobytes() for s in sets], pa.binary())],
+                names=["id", "print", "n", "bits"])
             once = [sets[i] for i in np.unique(prints, return_index=True)[1] if len(sets[i])]
             if once:
                 keys, n = np.unique(np.concatenate([_cells(s, _band(len(s))) for s in once]), return_counts=True)
                 keys, n = keys[n > 2], n[n > 2]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(len(keys), pa.int64()), pa.array(keys.view(np.int64)), pa.array(-n.astype(np.int64))],
-                    names=["id", "print", "n"])
+                    [pa.nulls(len(keys), pa.int64()), pa.array(keys.view(np.int64)), pa.array(-n.astype(np.int64)),
+                     pa.nulls(len(keys), pa.binary())], names=["id", "print", "n", "bits"])
 
-    surveyed = stored(texts.mapInArrow(survey, "id long, print long, n long"))
+    surveyed = stored(texts.mapInArrow(survey, "id long, print long, n long, bits binary"))
     hints = (surveyed.filter("n < 0").groupBy("print").agg(F.sum(-F.col("n")).alias("n"))
              .orderBy(F.desc("n"), "print").limit(HINTS).toPandas())
     hot = hints["print"].to_numpy(np.int64).view(np.uint64)
@@ -160,15 +208,31 @@ def near_texts(docs: DataFrame, width: int = 5, same: int = 80, of: int = 100, i
              .withColumn("hub", F.first("print").over(meet)).filter("hub <> print")
              .select("hub", "print").distinct())
     rows = surveyed.filter("n >= 0")
-    classes = stored(copies(rows.filter("n > 0"), "print"))
+    classes = stored(copies(rows.filter("n > 0").drop("bits"), "print"))
     firsts = classes.filter("id = first").select("print", "id", "n")
     pairs = stored(pairs)
     members = pairs.unionAll(pairs.select("hub", F.col("hub").alias("print")).distinct())
+    bits = rows.select("id", "print", "bits")
     members = members.join(firsts, "print")
     tiles = members.groupBy("hub").agg(F.ceil(F.sum("n") / TILE_SHINGLES).cast("int").alias("tiles"))
     members = (members.join(tiles, "hub").withColumn("tile", F.pmod(F.xxhash64("print"), F.col("tiles")).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-               .select("id", "print", "hub", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile"))
+               .select("hub", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
+                       "tile", "id", "print", "n"))
+
+    def possible(batches):
+        """Members of the groups that their bits do not rule out."""
+        for group in _groups(batches, 8):
+            alive = _possible(np.array([g[6] for g in group]), [np.frombuffer(g[7], np.uint8) for g in group], same, of)
+            if alive.any():
+                columns = list(zip(*(g[:6] for g, a in zip(group, alive) if a)))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                                 names=["hub", "low", "high", "tile", "id", "print"])
+
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+    members = stored(members.join(bits, ["id", "print"]).select(*members.columns, "bits")
+                     .repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high")
+                     .mapInArrow(possible, "hub long, low int, high int, tile int, id long, print long"))
 
     def shingles_of(batches):
         for batch in batches:
@@ -181,28 +245,11 @@ def near_texts(docs: DataFrame, width: int = 5, same: int = 80, of: int = 100, i
             .mapInArrow(shingles_of, "print long, shingles binary"))
 
     def link(batches):
-        held, group = None, []
-
-        def close():
-            ids = np.array([g[0] for g in group], np.int64)
-            low = _link_group(ids, np.array([g[1] for g in group]), [np.frombuffer(g[2], np.uint64) for g in group],
+        for group in _groups(batches, 6):
+            ids = np.array([g[4] for g in group], np.int64)
+            low = _link_group(ids, np.array([g[3] for g in group]), [np.frombuffer(g[5], np.uint64) for g in group],
                               same, of)
-            return ids[low != ids], low[low != ids]
-
-        out: list = []
-        for batch in batches:
-            columns = [batch.column(i).to_pylist() for i in range(6)]
-            for hub, low, high, tile, doc, shingles in zip(*columns):
-                if (hub, low, high) != held:
-                    if len(group) > 1:
-                        out.append(close())
-                    held, group = (hub, low, high), []
-                group.append((doc, tile, shingles))
-            if out:
-                yield pa.RecordBatch.from_pydict(dict(zip(("a", "b"), map(np.concatenate, zip(*out)))))
-                out = []
-        if len(group) > 1:
-            yield pa.RecordBatch.from_pydict(dict(zip(("a", "b"), close())))
+            yield pa.RecordBatch.from_pydict({"a": ids[low != ids], "b": low[low != ids]})
 
     links = (members.join(sets, "print").select("hub", "low", "high", "tile", "id", "shingles")
              .repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high")
