@@ -196,15 +196,20 @@ def near_texts(docs: DataFrame, width: int = 5, same: int = 80, of: int = 100, i
                 for cells, plain in _prefixes(shingles, same, of, *hints.value):
                     keys.append(cells)
                     prints.append(np.full(len(cells), name, np.int64))
-                    rare.append(np.full(len(cells), plain, np.int32))
+                    rare.append(np.full(len(cells), (plain << 32) + len(shingles), np.int64))
             if keys:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(prints)),
                      pa.array(np.concatenate(rare))], names=["key", "print", "rare"])
 
-    # The hub of a cell is the text in it with the fewest cells of its own.
+    # Texts whose sizes alone rule out a link with every other text in a cell leave it.  Its hub is
+    # the text with the fewest cells of its own.
+    by_size = W.partitionBy("key").orderBy("n")
     meet = W.partitionBy("key").orderBy("rare", "print")
-    pairs = (texts.mapInArrow(sketch, "key long, print long, rare int")
+    pairs = (texts.mapInArrow(sketch, "key long, print long, rare long")
+             .withColumn("n", F.col("rare").bitwiseAND((1 << 32) - 1))
+             .withColumn("smaller", F.lag("n").over(by_size)).withColumn("larger", F.lead("n").over(by_size))
+             .filter((F.col("smaller") * of >= F.col("n") * same) | (F.col("n") * of >= F.col("larger") * same))
              .withColumn("hub", F.first("print").over(meet)).filter("hub <> print")
              .select("hub", "print").distinct())
     rows = surveyed.filter("n >= 0")
