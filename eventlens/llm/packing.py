@@ -7,6 +7,7 @@ plan by its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import base64
 import functools
 import os
 import zlib
@@ -14,6 +15,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -100,11 +102,32 @@ def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[list[int], in
     return bins + [b for group in open_bins.values() for b in group]
 
 
+# How the vocabulary's texts are split before merging.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 @functools.lru_cache(maxsize=2)
-def _tokenizer(path: str) -> Tokenizer:
+def _encoders(path: str) -> tuple[Tokenizer, tiktoken.Encoding | None]:
+    """The tokenizer and, if its ranks lie beside it, an encoder with the same ids in a quarter of the time."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
-    return tokenizer
+    ranks = os.path.splitext(path)[0] + ".tiktoken"
+    if not os.path.exists(ranks):
+        return tokenizer, None
+    with open(ranks, "rb") as lines:
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tokenizer, tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=table, special_tokens={})
+
+
+# Longer texts go to the tokenizer: the fast encoder's pattern search may give up on very long runs.
+_FAST_CHARS = 200_000
+
+
+def token_ids(texts: list[str], path: str) -> list[list[int]]:
+    """Token ids of each text, without special tokens."""
+    tokenizer, fast = _encoders(path)
+    return [fast.encode_ordinary(t) if fast and len(t) <= _FAST_CHARS
+            else tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -117,15 +140,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     id_type = docs.schema[id_col].dataType
 
     def cut(batches):
-        tokenizer = _tokenizer(tokenizer_path)
         for batch in batches:
             rows = [[], [], [], [], []]
             for i in range(0, batch.num_rows, 64):
                 part = batch.slice(i, 64)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 for doc, tokens in zip(part.column(0).to_pylist(),
-                                       tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                    ids = np.array(tokens.ids + [end_id], "<u4")
+                                       token_ids(texts, tokenizer_path)):
+                    ids = np.array(tokens + [end_id], "<u4")
                     first = len(ids) % capacity or capacity
                     starts = [0, *range(first, len(ids), capacity)]
                     for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
