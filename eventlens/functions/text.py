@@ -17,6 +17,6 @@ def tokens(line: str | Column, separators: str = " ,") -> Column:
     characters stay inside tokens and no case folding is applied.
     """
     cls = "[" + "".join("\\" + ch if ch in "\\^]-[" else ch for ch in separators) + "]"
-    stripped = F.regexp_replace(col_(line), cls + "+$", "")
+    stripped = F.regexp_replace(col_(line), cls + "+\\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, cls, -1))

@@ -93,20 +93,24 @@ def blocked_prefix(df: DataFrame, keys: list[str], order: list[str], block: Colu
     else:
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
-    # In-block values and block totals both come from windows over the same
-    # (key, block) partitioning, so the summary branch reuses the main
-    # branch's exchange: the input is computed and shuffled once.
-    staged = df.select("*", agg("_val").over(frame).alias("_within"),
-                       agg("_val").over(Window.partitionBy(*gk, "_blk")).alias("_btotal"))
-    summary = staged.groupBy(*gk, "_blk").agg(F.max("_btotal").alias("_bagg"))
+    # The summary aggregates before its shuffle, so only one row per task and block moves.
+    staged = df.select("*", agg("_val").over(frame).alias("_within"))
+    summary = df.groupBy(*gk, "_blk").agg(agg("_val").alias("_bagg"))
     blk_order = F.col("_blk").desc() if descending else F.col("_blk").asc()
     carry = summary.select(
         *gk, "_blk",
         agg("_bagg").over(Window.partitionBy(*gk).orderBy(blk_order)
                           .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    joined = staged.join(carry, on=[*gk, "_blk"], how="inner")
+    joined = _join_blocks(staged, carry, [*gk, "_blk"])
     result = joined.withColumn(out, _combine(how, F.col("_carry"), F.col("_within")))
-    return result.drop(*gk, "_blk", "_val", "_carry", "_within", "_btotal")
+    return result.drop(*gk, "_blk", "_val", "_carry", "_within")
+
+
+def _join_blocks(rows: DataFrame, carry: DataFrame, on: list[str]) -> DataFrame:
+    """Join each row with its block's carry; null keys and blocks match each other."""
+    carry = carry.withColumnsRenamed({c: f"_c{i}" for i, c in enumerate(on)})
+    match = [F.col(c).eqNullSafe(F.col(f"_c{i}")) for i, c in enumerate(on)]
+    return rows.join(carry, match, "inner").drop(*(f"_c{i}" for i in range(len(on))))
 
 
 def blocked_lag(df: DataFrame, keys: list[str], order: list[str], block: Column,
@@ -122,7 +126,7 @@ def blocked_lag(df: DataFrame, keys: list[str], order: list[str], block: Column,
     summary = df.groupBy(*gk, "_blk").agg(F.max_by(F.col(value), ordering).alias("_last"))
     carry = summary.select(*gk, "_blk", F.lag("_last").over(
         Window.partitionBy(*gk).orderBy("_blk")).alias("_carry"))
-    joined = df.join(carry, on=[*gk, "_blk"], how="inner")
+    joined = _join_blocks(df, carry, [*gk, "_blk"])
     prev = F.lag(value).over(Window.partitionBy(*gk, "_blk").orderBy(*order))
     filled = F.coalesce(prev, F.col("_carry"))
     if default is not None:

@@ -48,13 +48,16 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 
     On a cluster this setting names storage every executor can reach, and jobs
     cut lineage and keep streaming state there.  Only when it is unset (local
-    runs and tests) is ``fallback`` used, or else a fresh local folder; the
+    runs and tests) is ``fallback`` used, or else a fresh local folder, which a
+    cluster's executors could not share and which is refused there; the
     chosen folder is then registered with the Spark context.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not fallback and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = fallback or tempfile.mkdtemp(prefix="eventlens-ckpt-")
     os.makedirs(path, exist_ok=True)
     spark.conf.set("spark.checkpoint.dir", path)

@@ -31,7 +31,7 @@ def stream_log(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "parquet":
         return reader.parquet(path)
-    return reader.option("header", "false").option("quote", "").csv(path)
+    return reader.option("header", "false").option("quote", "").option("mode", "FAILFAST").csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

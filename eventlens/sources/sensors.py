@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import millis_ts
 
-TS_PATTERN = r"^-?[0-9]{1,18}$"
-LEVEL_PATTERN = r"^-?[0-9]{1,9}$"
+TS_PATTERN = r"^-?[0-9]{1,18}\z"
+LEVEL_PATTERN = r"^-?[0-9]{1,9}\z"
 
 
 def _strip(c):
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
 
 
 def _parsed(lines: DataFrame) -> DataFrame:

@@ -68,11 +68,13 @@ def deliver(df: DataFrame, send: Sender, batch_size: int = 500,
         def flush():
             if not pending:
                 return
-            send(pending)
-            keys = [r.get(key) for r in pending] if key else [None]
-            payload = sum(len(json.dumps(r, default=str)) for r in pending)
-            acks.append((len(pending), payload, str(keys[0]), str(keys[-1])))
+            # The sender may keep its list, so each batch gets one of its own.
+            records = list(pending)
             pending.clear()
+            keys = [r.get(key) for r in records] if key else [None]
+            payload = sum(len(json.dumps(r, default=str)) for r in records)
+            send(records)
+            acks.append((len(keys) if key else len(records), payload, str(keys[0]), str(keys[-1])))
 
         for pdf in batches:
             for record in pdf.to_dict("records"):

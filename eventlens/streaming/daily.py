@@ -27,7 +27,9 @@ from eventlens.sources.sinks import BATCH_COL, write_keyed_batch
 def _state(spark, path: str, keys: list[str], before: int) -> DataFrame | None:
     try:
         rows = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # unreadable state must stop the job, not restart it from nothing
         return None
     rows = rows.filter(F.col(BATCH_COL) < before)
     return latest_by_key(rows, keys, BATCH_COL).drop(BATCH_COL)

@@ -246,7 +246,9 @@ def start_price_left_join(lookups: DataFrame, changes: DataFrame, root: str, che
         touched = batch.select("id").distinct()
         try:
             seen = spark.read.parquet(history).filter(F.col("sink_batch") <= batch_id)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # unreadable state must stop the job, not restart it from nothing
             return
         seen = seen.join(touched, "id", "left_semi")
         left = seen.filter(F.col("tag") == 1).select("id", F.col("offset").alias("l_offset"),

@@ -29,7 +29,9 @@ HOUR = 3600
 def _earlier(spark, path: str, batch_id: int) -> DataFrame | None:
     try:
         return spark.read.parquet(path).filter(F.col(BATCH_COL) < batch_id)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # unreadable state must stop the job, not restart it from nothing
         return None
 
 
