@@ -74,3 +74,36 @@ ACCESS_LOG_QUARANTINE_SQL = """
 SELECT kafka_offset, kafka_ts, value AS raw_value FROM access_log
 WHERE NOT CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
 """
+
+
+# Rows exactly 30 minutes apart belong to one visit.
+VISIT_GAP = "30 minutes"
+
+
+def visits(rows: DataFrame, gap: str = VISIT_GAP) -> DataFrame:
+    """Visits per user: rows that follow each other within ``gap``, with entry and exit page."""
+    known = rows.filter(F.col("user_id").isNotNull() & F.col("access_time").isNotNull())
+    order = F.struct("access_time", "kafka_offset")
+    return (known.groupBy("user_id", F.session_window("access_time", gap))
+            .agg(F.min("access_time").alias("visit_start"), F.max("access_time").alias("visit_end"),
+                 F.count(F.lit(1)).alias("pages"), F.min_by("pagecode", order).alias("entry_page"),
+                 F.max_by("pagecode", order).alias("exit_page")).drop("session_window"))
+
+
+def visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every visit of every user, from the page-access topic."""
+    return visits(access_log_ingest(spark, base_dir))
+
+
+VISIT_SESSIONS_SQL = f"""
+WITH a AS (SELECT user_id, access_time, kafka_offset, pagecode FROM ({ACCESS_ROWS_SQL})
+           WHERE user_id IS NOT NULL AND access_time IS NOT NULL),
+f AS (SELECT *, CASE WHEN access_time - lag(access_time) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new
+      FROM a WINDOW w AS (PARTITION BY user_id ORDER BY access_time, kafka_offset)),
+v AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY access_time, kafka_offset
+                               ROWS UNBOUNDED PRECEDING) AS visit FROM f)
+SELECT user_id, min(access_time) AS visit_start, max(access_time) AS visit_end, count(*) AS pages,
+       first(pagecode ORDER BY access_time, kafka_offset) AS entry_page,
+       last(pagecode ORDER BY access_time, kafka_offset) AS exit_page
+FROM v GROUP BY user_id, visit
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.patterns import followed_by
-from eventlens.sources.ingest import order_rows, receipt_rows
+from eventlens.sources.ingest import clean_tx_id, order_rows, receipt_rows
 from eventlens.sources.tables import read_table
 
 PAY_WITHIN_S = 900
@@ -112,3 +112,33 @@ tx AS (SELECT p.order_id, p.pay_ts_s, min(o.tx_id) AS tx_id FROM paid p
 ch AS (SELECT tx_id, min(pay_channel) AS pay_channel FROM receipts GROUP BY 1)
 SELECT tx.order_id, tx.pay_ts_s, tx.tx_id, ch.pay_channel FROM tx LEFT JOIN ch ON ch.tx_id = tx.tx_id
 """
+
+
+def unmatched(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Payments whose transaction no receipt has, and receipts whose transaction no payment has."""
+    tx = clean_tx_id().alias("tx_id")
+    pays = orders.filter(F.col("event_type") == "pay").select("order_id", tx, "ts_s").distinct()
+    got = receipts.select(tx, "ts_s", "pay_channel").distinct()
+    missing_receipt = pays.join(got, "tx_id", "left_anti").select(
+        F.lit("missing_receipt").alias("kind"), "order_id", "tx_id", "ts_s",
+        F.lit(None).cast("string").alias("pay_channel"))
+    missing_payment = got.join(pays, "tx_id", "left_anti").select(
+        F.lit("missing_payment").alias("kind"), F.lit(None).cast("long").alias("order_id"), "tx_id", "ts_s",
+        "pay_channel")
+    return missing_receipt.unionByName(missing_payment)
+
+
+def payment_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments without a receipt and receipts without a payment, each exception once."""
+    return unmatched(read_table(spark, base_dir, "order_events"), read_table(spark, base_dir, "receipts"))
+
+
+PAYMENT_EXCEPTIONS_SQL = """
+WITH p AS (SELECT DISTINCT order_id, nullif(tx_id, '') AS tx_id, ts_s FROM order_events WHERE event_type = 'pay'),
+r AS (SELECT DISTINCT nullif(tx_id, '') AS tx_id, ts_s, pay_channel FROM receipts)
+SELECT 'missing_receipt' AS kind, order_id, tx_id, ts_s, NULL AS pay_channel FROM p
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.tx_id = p.tx_id)
+UNION ALL
+SELECT 'missing_payment', NULL, tx_id, ts_s, pay_channel FROM r
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.tx_id = r.tx_id)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import epoch_millis, floor_to
 from eventlens.operators.joins import asof_join, interval_join
+from eventlens.operators.prefix import blocked_prefix, time_block
 from eventlens.sources.changelog import latest_by_key, upsert_records
 from eventlens.sources.tables import read_table
 
@@ -211,3 +212,34 @@ def table_copy(spark: SparkSession, base_dir: str) -> DataFrame:
                          f"{root}/checkpoint", trigger={"availableNow": True})
     query.awaitTermination()
     return spark.read.schema(PRICE_LOOKUPS).parquet(f"{root}/data")
+
+
+HISTORY_BLOCK_S = 86_400
+
+
+def price_periods(changes: DataFrame) -> DataFrame:
+    """Every price of a product with the time from which and until which it was in force.
+
+    The end is the nearest later message time, found by a blocked scan, so a product with very many
+    changes is spread over tasks.  A null price ends the period before it and has none itself.
+    """
+    last = (changes.groupBy("id", "op_ts")
+            .agg(F.max_by(F.struct("total_price", "kafka_offset"), F.col("kafka_offset")).alias("_m")))
+    ended = blocked_prefix(last, ["id"], ["op_ts"], time_block(F.unix_seconds("op_ts"), HISTORY_BLOCK_S),
+                           F.col("op_ts"), "min", "valid_to", inclusive=False, descending=True)
+    return (ended.select("id", F.col("op_ts").alias("valid_from"), "valid_to", "_m.total_price", "_m.kafka_offset")
+            .filter(F.col("total_price").isNotNull()))
+
+
+def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's prices with their periods, from the changelog."""
+    return price_periods(_changes(spark, base_dir))
+
+
+PRICE_HISTORY_SQL = """
+WITH m AS (SELECT * FROM price_changelog
+           QUALIFY row_number() OVER (PARTITION BY id, op_ts ORDER BY kafka_offset DESC) = 1),
+h AS (SELECT id, op_ts AS valid_from, lead(op_ts) OVER (PARTITION BY id ORDER BY op_ts) AS valid_to,
+             total_price, kafka_offset FROM m)
+SELECT * FROM h WHERE total_price IS NOT NULL
+"""

@@ -293,3 +293,26 @@ def sensor_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine of the sensor ingest: lines that are not valid readings, with a reason."""
     from eventlens.sources.sensors import sensor_quarantine
     return sensor_quarantine(read_table(spark, base_dir, "sensor_lines"))
+
+
+def window_corrections(tagged: DataFrame) -> DataFrame:
+    """Windows with late readings: the count published on time, the late ones and their sum."""
+    start = floor_to("ts_ms", WINDOW_MS)
+    counts = (tagged.groupBy("sensor_id", start.alias("_w"))
+              .agg(F.count_if(~F.col("is_late")).alias("published_n"), F.count_if("is_late").alias("late_n"),
+                   F.count(F.lit(1)).alias("corrected_n")).filter(F.col("late_n") > 0))
+    return counts.select("sensor_id", F.timestamp_millis("_w").alias("window_start"),
+                         F.timestamp_millis(F.col("_w") + WINDOW_MS).alias("window_end"),
+                         "published_n", "late_n", "corrected_n")
+
+
+def sensor_window_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Corrected five-second counts of the sensor windows that late readings belong to."""
+    return window_corrections(tagged_readings(readings(spark, base_dir)))
+
+
+SENSOR_WINDOW_CORRECTIONS_SQL = f"""
+SELECT sensor_id, {_window_sql('ts_ms')}, count(*) FILTER (NOT is_late) AS published_n,
+       count(*) FILTER (is_late) AS late_n, count(*) AS corrected_n
+FROM ({LATE_READING_ROUTING_SQL}) GROUP BY ALL HAVING late_n > 0
+"""

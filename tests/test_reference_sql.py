@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from eventlens.plans import access, enrich, marketing, orders, prices, sensors, text, traffic
+from eventlens.plans import access, enrich, loads, marketing, orders, prices, sensors, shoppers, text, traffic
 from tests.compare import assert_same
 
-MODULES = [traffic, marketing, orders, sensors, prices, access, text, enrich]
+MODULES = [traffic, marketing, orders, sensors, prices, access, text, enrich, shoppers, loads]
 FRAGMENTS = {"USER_HASH_SQL", "READINGS_SQL", "ACCESS_ROWS_SQL"}
 
 CASES = [(m, name[: -len("_SQL")].lower())
