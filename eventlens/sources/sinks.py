@@ -13,7 +13,9 @@ import json
 from typing import Callable, Iterable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.session import ship_library
 from eventlens.sources.changelog import latest_by_key
@@ -94,12 +96,23 @@ def discard(records: list[dict]) -> None:
     return None
 
 
-def read_replaced_groups(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current rows of a sink where each batch replaces all rows of the keys it wrote.
+def earlier_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
+    """Rows that batches with an id below ``before`` wrote, or None when nothing was written yet."""
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # unreadable state must stop the job, not restart it from nothing
+        return None
+    return rows.filter(F.col(BATCH_COL) < before)
 
-    For every key the rows of the latest batch that wrote it are kept.
-    """
-    from pyspark.sql import functions as F
-    rows = spark.read.parquet(path)
+
+def latest_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For every key the rows of the latest batch that wrote it."""
     latest = rows.groupBy(*keys).agg(F.max(BATCH_COL).alias(BATCH_COL))
     return rows.join(latest, on=[*keys, BATCH_COL], how="inner").drop(BATCH_COL)
+
+
+def read_replaced_groups(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current rows of a sink where each batch replaces all rows of the keys it wrote."""
+    return latest_groups(spark.read.parquet(path), keys)

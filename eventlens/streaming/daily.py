@@ -15,23 +15,18 @@ its own output instead of counting twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.sources.changelog import latest_by_key
-from eventlens.sources.sinks import BATCH_COL, write_keyed_batch
+from eventlens.sources.sinks import BATCH_COL, earlier_batches, write_keyed_batch
 
 
 def _state(spark, path: str, keys: list[str], before: int) -> DataFrame | None:
-    try:
-        rows = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise  # unreadable state must stop the job, not restart it from nothing
+    rows = earlier_batches(spark, path, before)
+    if rows is None:
         return None
-    rows = rows.filter(F.col(BATCH_COL) < before)
     return latest_by_key(rows, keys, BATCH_COL).drop(BATCH_COL)
 
 

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.functions.time import floor_to, millis_ts, seconds_ts
+from eventlens.functions.time import epoch_millis, floor_to, millis_ts, seconds_ts
 from eventlens.operators.ranking import top_n
-from eventlens.sources.sinks import write_keyed_batch
+from eventlens.sources.sinks import earlier_batches, latest_groups, write_keyed_batch
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -69,44 +69,62 @@ def start_ingest(raw: DataFrame, valid: Callable[[DataFrame], DataFrame],
 
 # --- windowed aggregates -------------------------------------------------------
 
-def hourly_page_view_counts(log: DataFrame, delay: str = "6 hours") -> DataFrame:
-    """Streaming page views per event-time hour, each hour emitted once when final."""
-    views = (log.filter(F.col("behavior") == "pv")
-             .select(seconds_ts("ts_s").alias("event_ts")).withWatermark("event_ts", delay))
+# Without a ``delay`` these counts keep every window open: a row counts however late it arrives, and
+# the window's new total replaces the old one.  Write them with :func:`start_keyed` in its update
+# mode; the state has one row per key and window.  With a ``delay`` a window is final, its state
+# is released once event time has passed it by that much, and rows later than that are dropped.
+
+def _timed(df: DataFrame, time_col: str, delay: str | None) -> DataFrame:
+    return df.withWatermark(time_col, delay) if delay else df
+
+
+def hourly_page_view_counts(log: DataFrame, delay: str | None = None) -> DataFrame:
+    """Streaming page views per event-time hour."""
+    views = _timed(log.filter(F.col("behavior") == "pv").select(seconds_ts("ts_s").alias("event_ts")),
+                   "event_ts", delay)
     counted = views.groupBy(F.window("event_ts", "1 hour")).agg(F.count(F.lit(1)).alias("pv"))
     return counted.select(F.col("window.start").alias("window_start"),
                           F.col("window.end").alias("window_end"), "pv")
 
 
-def item_window_counts(log: DataFrame, delay: str = "6 hours") -> DataFrame:
-    """Streaming page views per item and sliding hour (5-minute slide), final windows only."""
-    views = (log.filter(F.col("behavior") == "pv")
-             .select("item_id", seconds_ts("ts_s").alias("event_ts")).withWatermark("event_ts", delay))
+def item_window_counts(log: DataFrame, delay: str | None = None) -> DataFrame:
+    """Streaming page views per item and sliding hour (5-minute slide)."""
+    views = _timed(log.filter(F.col("behavior") == "pv").select("item_id", seconds_ts("ts_s").alias("event_ts")),
+                   "event_ts", delay)
     counted = (views.groupBy("item_id", F.window("event_ts", "1 hour", "5 minutes"))
                .agg(F.count(F.lit(1)).alias("views")))
     return counted.select("item_id", F.col("window.start").alias("window_start"),
                           F.col("window.end").alias("window_end"), "views")
 
 
-def rank_windows(batch: DataFrame, n: int = 3) -> DataFrame:
-    """Top ``n`` items of each final window in a batch of window counts."""
-    ranked = top_n(batch, ["window_end"], [F.col("views").desc(), F.col("item_id").asc()], n)
-    return ranked.select((F.unix_micros("window_end") / 1000).cast("long").alias("window_end_ms"),
-                         "item_id", "views", "rnk")
-
-
-def start_hot_items(log: DataFrame, path: str, checkpoint: str, delay: str = "6 hours",
+def start_hot_items(log: DataFrame, path: str, checkpoint: str, delay: str | None = None,
                     n: int = 3, trigger: dict | None = None) -> StreamingQuery:
-    """Hot items per sliding hour as a ranking table, written window by window when final."""
-    return start_keyed(item_window_counts(log, delay), path, checkpoint, trigger, mode="append",
-                       transform=lambda b: rank_windows(b, n))
+    """Top ``n`` items per sliding hour, revised whenever rows of the hour arrive, however late.
 
-
-def hourly_visitors(log: DataFrame, delay: str = "6 hours") -> DataFrame:
-    """Streaming exact distinct viewers per hour; per-hour state is dropped once the hour is final."""
-    views = (log.filter((F.col("behavior") == "pv") & F.col("user_id").isNotNull())
-             .select("user_id", seconds_ts(floor_to("ts_s", 3600)).alias("hour"))
-             .withWatermark("hour", delay))
+    Counts only grow, so a window's new ranking consists of items that the batch changed and items
+    of the old ranking; nothing but the rankings is stored.  Read them with
+    ``read_replaced_groups(spark, path, ['window_end_ms'])``.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(epoch_millis("window_end").alias("window_end_ms"), "item_id", "views").persist()
+        old = earlier_batches(batch.sparkSession, path, batch_id)
+        counts = changed
+        if old is not None:
+            old = latest_groups(old, ["window_end_ms"]).join(
+                changed.select("window_end_ms").distinct(), "window_end_ms", "left_semi")
+            counts = (changed.unionByName(old.select("window_end_ms", "item_id", "views"))
+                      .groupBy("window_end_ms", "item_id").agg(F.max("views").alias("views")))
+        write_keyed_batch(top_n(counts, ["window_end_ms"], [F.col("views").desc(), F.col("item_id").asc()], n),
+                          batch_id, path)
+        changed.unpersist()
+
+    return _writer(item_window_counts(log, delay), checkpoint, trigger, "update").foreachBatch(sink).start()
+
+
+def hourly_visitors(log: DataFrame, delay: str | None = None) -> DataFrame:
+    """Streaming exact distinct viewers per hour; the state holds every (hour, user) of open hours."""
+    views = _timed(log.filter((F.col("behavior") == "pv") & F.col("user_id").isNotNull())
+                   .select("user_id", seconds_ts(floor_to("ts_s", 3600)).alias("hour")), "hour", delay)
     first_visits = views.dropDuplicates(["hour", "user_id"])
     counted = first_visits.groupBy(F.window("hour", "1 hour")).agg(F.count(F.lit(1)).alias("uv"))
     return counted.select(F.col("window.start").alias("window_start"),
@@ -120,10 +138,10 @@ def total_visitors(log: DataFrame) -> DataFrame:
     return users.groupBy().agg(F.count(F.lit(1)).alias("uv"))
 
 
-def sensor_window_counts(readings: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def sensor_window_counts(readings: DataFrame, delay: str | None = None) -> DataFrame:
     """Streaming readings per sensor and five-second event-time window."""
-    timed = readings.withWatermark("ts", delay)
-    counted = timed.groupBy("sensor_id", F.window("ts", "5 seconds")).agg(F.count(F.lit(1)).alias("n"))
+    counted = (_timed(readings, "ts", delay).groupBy("sensor_id", F.window("ts", "5 seconds"))
+               .agg(F.count(F.lit(1)).alias("n")))
     return counted.select("sensor_id", F.col("window.start").alias("window_start"),
                           F.col("window.end").alias("window_end"), "n")
 
@@ -232,8 +250,6 @@ def start_price_left_join(lookups: DataFrame, changes: DataFrame, root: str, che
     under its batch id.  Read with ``read_replaced_groups(spark, root + '/result', ['id'])``.
     The stored history grows with the topics, as an unbounded join must.
     """
-    from pyspark.errors import AnalysisException
-
     tagged = (lookups.select("id", F.col("kafka_offset").alias("offset"), "op_ts",
                              F.lit(None).cast("double").alias("total_price"), F.lit(1).alias("tag"))
               .unionByName(changes.select("id", F.col("kafka_offset").alias("offset"), "op_ts",
@@ -244,11 +260,8 @@ def start_price_left_join(lookups: DataFrame, changes: DataFrame, root: str, che
         spark = batch.sparkSession
         write_keyed_batch(batch, batch_id, history)
         touched = batch.select("id").distinct()
-        try:
-            seen = spark.read.parquet(history).filter(F.col("sink_batch") <= batch_id)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise  # unreadable state must stop the job, not restart it from nothing
+        seen = earlier_batches(spark, history, batch_id + 1)
+        if seen is None:
             return
         seen = seen.join(touched, "id", "left_semi")
         left = seen.filter(F.col("tag") == 1).select("id", F.col("offset").alias("l_offset"),

@@ -285,23 +285,46 @@ def start_rising_alerts(readings: DataFrame, alerts_path: str, readings_path: st
     return alerts, echo
 
 
-def start_pay_monitor(orders: DataFrame, paid_path: str, timeout_path: str, checkpoint: str,
-                      within_s: int = 900, delay: str = "1 hour", trigger: dict | None = None):
-    """Create-then-pay monitor with paid orders and timeouts written as two outputs.
+def start_pay_monitor(orders: DataFrame, root: str, checkpoint: str, within_s: int = 900,
+                      trigger: dict | None = None):
+    """Create-then-pay monitor with paid orders and timeouts as two outputs, right for late rows too.
 
-    Each micro-batch is written under its batch id in both outputs, so a
-    retried batch replaces its own rows.
+    A timeout is written once the log's event time has reached its deadline.  Each micro-batch
+    rewrites all rows of the orders it touches or whose deadline has passed since, so a late payment
+    withdraws the timeout.  Read ``root``/paid and ``root``/timeout with :func:`read_monitor`.
     """
     from pyspark.sql import functions as F
 
-    from eventlens.sources.sinks import write_keyed_batch
+    from eventlens.plans.orders import pay_monitor
+    from eventlens.sources.sinks import earlier_batches, write_keyed_batch
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        write_keyed_batch(batch.filter(F.col("status") == "paid"), batch_id, paid_path)
-        write_keyed_batch(batch.filter(F.col("status") == "timeout"), batch_id, timeout_path)
-        batch.unpersist()
+    events, clock = f"{root.rstrip('/')}/events", f"{root.rstrip('/')}/clock"
 
-    monitor = pay_monitor_stream(orders, within_s, delay)
-    return (monitor.writeStream.option("checkpointLocation", checkpoint)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_keyed_batch(batch, batch_id, events)
+        write_keyed_batch(batch.agg(F.max("ts_s").alias("now")), batch_id, clock)
+        times = earlier_batches(spark, clock, batch_id + 1)
+        before, now = times.agg(F.max(F.when(F.col("sink_batch") < batch_id, F.col("now"))), F.max("now")).first()
+        if now is None:
+            return
+        seen = earlier_batches(spark, events, batch_id + 1)
+        due = F.col("ts_s") <= now - within_s
+        if before is not None:
+            due &= F.col("ts_s") > before - within_s
+        touched = seen.filter((F.col("sink_batch") == batch_id) | due).select("order_id").distinct().persist()
+        rows = pay_monitor(seen.join(touched, "order_id", "left_semi"), within_s).persist()
+        for status in ("paid", "timeout"):
+            mine = rows.filter((F.col("status") == status) & ((F.col("status") == "paid") | (F.col("deadline_ts_s") <= now)))
+            write_keyed_batch(touched.join(mine, "order_id", "left"), batch_id, f"{root.rstrip('/')}/{status}")
+        rows.unpersist()
+        touched.unpersist()
+
+    return (orders.select("order_id", "event_type", "ts_s").writeStream.option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"})).foreachBatch(sink).start())
+
+
+def read_monitor(spark, path: str) -> DataFrame:
+    """Current rows of one output of :func:`start_pay_monitor`; an order without rows has a blank one."""
+    from eventlens.sources.sinks import read_replaced_groups
+    return read_replaced_groups(spark, path, ["order_id"]).filter("create_ts_s is not null")

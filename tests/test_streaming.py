@@ -73,27 +73,49 @@ def test_running_channel_counts_stream_in_update_mode(spark, sf001, scratch):
               read_keyed(spark, path, ["channel_behavior"]))
 
 
-def _flush_row(spark, folder, index):
-    """A far-future page view that closes every open window (made up for the test)."""
-    row = spark.createDataFrame([(1 << 50, 1, 1, 1, "pv", 4_000_000_000, 4_000_000_000_000)], BEHAVIOR_LOG)
-    staging = os.path.join(folder + "_flush")
-    row.coalesce(1).write.parquet(staging)
-    publish([os.path.join(staging, f) for f in os.listdir(staging) if f.endswith(".parquet")],
-            folder, start_index=index)
+def _belated(spark, df, time_col, day, schema, scratch, name):
+    """Replay ``df`` as 80 files, eight a batch, with every 40th row arriving a day late."""
+    late = df.withColumn("_arrival", F.col(time_col) + F.when(F.pmod(F.hash(*df.columns), F.lit(40)) == 0, day).otherwise(0))
+    watched = os.path.join(scratch, name)
+    publish(write_parts(late, os.path.join(scratch, name + "_src"), "_arrival", 80), watched)
+    assert len(os.listdir(watched)) >= 80
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 8).parquet(watched)
 
 
-def test_hot_items_stream_equals_batch(spark, sf001, scratch):
-    log = read_table(spark, sf001, "behavior_log")
-    files = write_parts(log, os.path.join(scratch, "src"), "ingest_ms", 4)
-    watched = os.path.join(scratch, "in")
-    publish(files, watched)
-    _flush_row(spark, watched, len(files))
-    stream = spark.readStream.schema(BEHAVIOR_LOG).option("maxFilesPerTrigger", 1).parquet(watched)
+def test_hot_items_stream_counts_late_rows(spark, sf0001, scratch):
+    from eventlens.sources.sinks import read_replaced_groups
+    stream = _belated(spark, read_table(spark, sf0001, "behavior_log"), "ingest_ms", 86_400_000, BEHAVIOR_LOG, scratch, "in")
     path = os.path.join(scratch, "ranking")
-    jobs.start_hot_items(stream, path, os.path.join(scratch, "ckpt"), delay="3650 days",
-                         trigger=ONCE).awaitTermination()
-    streamed = spark.read.parquet(path).filter(F.col("window_end_ms") < 4_000_000_000_000).drop("sink_batch")
-    same_rows(traffic.hot_items_top3(spark, sf001), streamed)
+    jobs.start_hot_items(stream, path, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+    same_rows(traffic.hot_items_top3(spark, sf0001), read_replaced_groups(spark, path, ["window_end_ms"]))
+
+
+def test_window_counts_streams_count_late_rows(spark, sf001, scratch):
+    log, lines = (read_table(spark, sf001, t) for t in ("behavior_log", "sensor_lines"))
+    for name, build, df, schema, keys, batch in [
+            ("pv", jobs.hourly_page_view_counts, log, BEHAVIOR_LOG, ["window_start"], traffic.hourly_page_views),
+            ("uv", jobs.hourly_visitors, log, BEHAVIOR_LOG, ["window_start"], traffic.hourly_unique_visitors),
+            ("n", lambda s: jobs.sensor_window_counts(sensor_readings(s)), lines, SENSOR_LINES,
+             ["sensor_id", "window_start"], sensors.sensor_window_counts)]:
+        stream = _belated(spark, df, "ingest_ms", 86_400_000, schema, scratch, name)
+        path = os.path.join(scratch, name + "_out")
+        jobs.start_keyed(build(stream), path, os.path.join(scratch, name + "_ckpt"), trigger=ONCE).awaitTermination()
+        same_rows(batch(spark, sf001), read_keyed(spark, path, keys))
+
+
+def test_pay_monitor_stream_counts_late_rows(spark, sf001, scratch):
+    from eventlens.plans import orders
+    from eventlens.schemas import ORDER_EVENTS
+    from eventlens.streaming.stateful import read_monitor, start_pay_monitor
+    log = read_table(spark, sf001, "order_events")
+    # a far-future order, made up for the test, lets every deadline pass
+    log = log.unionByName(spark.createDataFrame([(-1, "create", None, 9_000_000_000)], ORDER_EVENTS))
+    stream = _belated(spark, log, "ts_s", 86_400, ORDER_EVENTS, scratch, "in")
+    root = os.path.join(scratch, "monitor")
+    start_pay_monitor(stream, root, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+    batch = orders.order_pay_monitor(spark, sf001)
+    for status in ("paid", "timeout"):
+        same_rows(batch.filter(F.col("status") == status), read_monitor(spark, os.path.join(root, status)))
 
 
 def _flush_reading(spark, folder, index):
@@ -155,15 +177,6 @@ def test_pay_monitor_stream_equals_batch(spark, sf001, scratch):
     batch = orders.order_pay_monitor(spark, sf001)
     same_rows(batch, spark.read.parquet(path).filter(F.col("order_id") != -1))
 
-    from eventlens.streaming.stateful import start_pay_monitor
-    stream = spark.readStream.schema(ORDER_EVENTS).option("maxFilesPerTrigger", 1).parquet(watched)
-    paid, late = os.path.join(scratch, "paid"), os.path.join(scratch, "timeouts")
-    start_pay_monitor(stream, paid, late, os.path.join(scratch, "ckpt2"), delay="3650 days",
-                      trigger=ONCE).awaitTermination()
-    same_rows(batch.filter("status = 'paid'"), spark.read.parquet(paid).drop("sink_batch"))
-    same_rows(batch.filter("status = 'timeout'"),
-              spark.read.parquet(late).drop("sink_batch").filter(F.col("order_id") != -1))
-
 
 def _replay(spark, df, order_col, schema, scratch, name, flush=None, parts=4):
     """Stream ``df`` back as files in ``order_col`` order, optionally ending with ``flush`` rows."""
