@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import parse_utc
-from eventlens.operators.joins import asof_join
 from eventlens.sources.tables import read_table
 
-# Largest number of snapshot times shipped to every task by broadcast; beyond
-# it the snapshot in force is found with a distributed as-of scan instead.
-MAX_BROADCAST_SNAPSHOTS = 10_000
-
-
 def dimension_snapshots(users: DataFrame) -> DataFrame:
     """One row per (snapshot_ts, user_id); copies within a snapshot collapse to one."""
     return users.groupBy("snapshot_ts", "user_id").agg(
@@ -21,22 +15,22 @@ def dimension_snapshots(users: DataFrame) -> DataFrame:
 
 
 def assign_snapshot(events: DataFrame, snapshot_times: DataFrame, ts: str) -> DataFrame:
-    """Add ``snapshot_ts``: the latest snapshot at or before ``ts``, or the first one for earlier rows."""
-    n = snapshot_times.count()
-    first = snapshot_times.agg(F.min("snapshot_ts")).scalar()
-    if n <= MAX_BROADCAST_SNAPSHOTS:
-        schedule = snapshot_times.select(
-            "snapshot_ts",
-            F.lead("snapshot_ts").over(Window.orderBy("snapshot_ts")).alias("_next"))
-        in_force = ((F.col(ts) >= F.col("snapshot_ts"))
-                    & (F.col("_next").isNull() | (F.col(ts) < F.col("_next"))))
-        before_first = (F.col(ts) < F.col("snapshot_ts")) & (F.col("snapshot_ts") == first)
-        return events.join(F.broadcast(schedule), in_force | before_first, "inner").drop("_next")
-    versions = snapshot_times.select(F.lit(0).alias("_k"), "snapshot_ts")
-    keyed = events.withColumn("_k", F.lit(0))
-    joined = asof_join(keyed, versions.withColumn("_seq", F.lit(0)), ["_k"], ts, "snapshot_ts", "_seq")
-    return (joined.withColumn("snapshot_ts", F.coalesce(F.col("v_snapshot_ts"), first))
-            .drop("_k", "v_snapshot_ts", "v__seq"))
+    """Add ``snapshot_ts``: the latest snapshot at or before ``ts``, or the first one for earlier rows.
+
+    Each snapshot is listed under every day it is in force, so events meet only the snapshots of
+    their own day.  Times outside the schedule count as its first or last day.
+    """
+    def day(c):
+        return F.unix_date(F.to_date(c))
+
+    first, last = (snapshot_times.agg(f("snapshot_ts")).scalar() for f in (F.min, F.max))
+    schedule = snapshot_times.select("snapshot_ts", F.lead("snapshot_ts").over(Window.orderBy("snapshot_ts")).alias("_next"))
+    schedule = schedule.withColumn("_day", F.explode(F.sequence(
+        day("snapshot_ts"), day(F.coalesce("_next", "snapshot_ts")))))
+    placed = events.withColumn("_at", F.greatest(ts, first)).withColumn("_day", F.least(day("_at"), day(last)))
+    return (placed.join(schedule, "_day")
+            .filter((F.col("_at") >= F.col("snapshot_ts")) & (F.col("_next").isNull() | (F.col("_at") < F.col("_next"))))
+            .drop("_day", "_at", "_next"))
 
 
 def enrich(events: DataFrame, users: DataFrame) -> DataFrame:
@@ -74,7 +68,7 @@ def dimension_reload(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A streaming enrichment job re-reads this every five seconds through
     :class:`eventlens.streaming.enrichment.DimensionCache` (over JDBC in
-    production) and broadcasts the fresh copy to the join.
+    production) and joins with the fresh copy.
     """
     from eventlens.streaming.enrichment import newest_snapshot
     return newest_snapshot(read_table(spark, base_dir, "app_users"))

@@ -1,12 +1,9 @@
 """Streaming enrichment with a dimension that is re-read in full on a schedule.
 
-The dimension (e.g. a user table in an operational database) is small enough
-to ship to every task, but it changes.  :class:`DimensionCache` re-reads the
-whole table when its copy is older than ``refresh_s`` seconds, replaces the
-previous copy, and checks its size before offering it for broadcast; beyond
-``max_broadcast_rows`` the join falls back to a shuffle join.  The cache is
-consulted once per micro-batch inside ``foreachBatch``, so every batch is
-joined with one consistent snapshot, loaded before the batch's first event.
+:class:`DimensionCache` re-reads the whole dimension (e.g. a user table in an operational database)
+when its copy is older than ``refresh_s`` seconds and replaces the previous copy.  It is consulted
+once per micro-batch, so every batch is joined with one consistent copy, loaded before the
+first event.  The join is that of the batch job, and Spark picks its strategy by the copy's size.
 """
 
 from __future__ import annotations
@@ -19,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.plans.enrich import enrich, event_time_quarantine
+from eventlens.sources.sinks import write_keyed_batch
+
 Loader = Callable[[SparkSession], DataFrame]
 
 
@@ -42,11 +42,10 @@ class DimensionCache:
     """Holds the newest copy of a dimension and re-reads it every ``refresh_s`` seconds."""
 
     def __init__(self, spark: SparkSession, loader: Loader, refresh_s: float = 5.0,
-                 max_broadcast_rows: int = 5_000_000, clock: Callable[[], float] = time.monotonic):
+                 clock: Callable[[], float] = time.monotonic):
         self.spark, self.loader, self.refresh_s = spark, loader, refresh_s
-        self.max_broadcast_rows, self.clock = max_broadcast_rows, clock
+        self.clock = clock
         self._df: DataFrame | None = None
-        self._rows = 0
         self._loaded_at = float("-inf")
         self.loads = 0
 
@@ -54,23 +53,25 @@ class DimensionCache:
         """The dimension copy to use now, reloading it when it is stale."""
         if self._df is None or self.clock() - self._loaded_at >= self.refresh_s:
             fresh = self.loader(self.spark).persist(StorageLevel.MEMORY_AND_DISK)
-            rows = fresh.count()
+            fresh.count()
             if self._df is not None:
                 self._df.unpersist()
-            self._df, self._rows, self._loaded_at = fresh, rows, self.clock()
+            self._df, self._loaded_at = fresh, self.clock()
             self.loads += 1
-        if self._rows <= self.max_broadcast_rows:
-            return F.broadcast(self._df)
         return self._df
 
 
-def start_enrichment(events: DataFrame, cache: DimensionCache, keys: list[str], path: str,
-                     checkpoint: str, how: str = "inner",
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Enrich each micro-batch of ``events`` with the cache's current dimension copy."""
+def start_enrichment(events: DataFrame, cache: DimensionCache, path: str, quarantine_path: str,
+                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Enrich app events with the user snapshot in force at their time.
+
+    Events whose time does not parse go to ``quarantine_path``.
+    """
+    cache.current()
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        enriched = batch.join(cache.current(), on=keys, how=how)
-        enriched.write.mode("overwrite").parquet(f"{path.rstrip('/')}/sink_batch={batch_id}")
+        write_keyed_batch(enrich(batch, cache.current()), batch_id, path)
+        write_keyed_batch(event_time_quarantine(batch), batch_id, quarantine_path)
 
     return (events.writeStream.option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"}))

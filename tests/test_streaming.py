@@ -327,20 +327,17 @@ def test_first_followup_stream_equals_batch(spark, sf001, scratch):
               got.select("sensor_id", F.col("ts_ms").alias("due_ts_ms")))
 
 
-def test_enrichment_stream_uses_newest_dimension(spark, sf0001, scratch):
+def test_enrichment_stream_equals_batch(spark, sf001, scratch):
     from eventlens.plans import enrich
     from eventlens.schemas import APP_EVENTS
     from eventlens.streaming.enrichment import DimensionCache, start_enrichment
-    events = read_table(spark, sf0001, "app_events")
-    stream = _replay(spark, events.withColumn("_o", F.monotonically_increasing_id()).drop("_o"),
-                     "product_id", APP_EVENTS, scratch, "ev")
-    cache = DimensionCache(spark, lambda s: enrich.dimension_reload(s, sf0001), refresh_s=5)
-    path = os.path.join(scratch, "enriched")
-    start_enrichment(stream, cache, ["user_id"], path, os.path.join(scratch, "ckpt"),
-                     trigger=ONCE).awaitTermination()
-    expected = events.join(enrich.dimension_reload(spark, sf0001), "user_id")
-    same_rows(expected, spark.read.parquet(path).drop("sink_batch"))
-    assert cache.loads >= 1
+    stream = _replay(spark, read_table(spark, sf001, "app_events"), "product_id", APP_EVENTS, scratch, "ev")
+    cache = DimensionCache(spark, lambda s: read_table(s, sf001, "app_users"), refresh_s=0)
+    path, bad = (os.path.join(scratch, d) for d in ("enriched", "bad"))
+    start_enrichment(stream, cache, path, bad, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+    same_rows(enrich.enrich_app_events(spark, sf001), spark.read.parquet(path).drop("sink_batch"))
+    same_rows(enrich.app_event_quarantine(spark, sf001), spark.read.parquet(bad).drop("sink_batch"))
+    assert cache.loads > 1
 
 
 def test_late_routing_stream_equals_batch(spark, sf001, scratch):
