@@ -151,20 +151,20 @@ def first_occurrence_flag(df: DataFrame, keys: list[str], value: str, order: lis
             .withColumn(out, F.coalesce(F.col(out), F.lit(0))))
 
 
-def block_width(df: DataFrame, c: str, rows_per_block: int = 2_000_000,
-                minimum: int = 1) -> int:
-    """A block width for ``c`` that puts about ``rows_per_block`` rows in each block.
+def balanced_blocks(df: DataFrame, c: str, out: str = "_block", rows_per_block: int = 2_000_000,
+                    bucket: int = 10_000) -> DataFrame:
+    """Add block number ``out``, which rises with ``c``, for blocks of about ``rows_per_block`` rows.
 
-    One aggregation over the single column ``c`` (count, min, max) sizes the
-    blocks of a global prefix scan to the data: at any volume a block stays a
-    task-sized unit, and the summary table has about rows / rows_per_block rows.
+    Rows are counted per bucket of ``c``, and neighbouring buckets share a block until it is full.  So
+    a stray value far away gets a small block of its own and leaves the others as they are.  A
+    bucket is never split.  Only the counts, one row per bucket, pass through one task.
     """
-    stats = df.agg(F.count(c).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi")).first()
-    if not stats or not stats["n"]:
-        return minimum
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    width = span * rows_per_block // int(stats["n"])
-    return max(minimum, int(width))
+    df = df.withColumn("_bucket", time_block(c, bucket))
+    counts = df.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = counts.select(F.col("_bucket").alias("_of"),
+                           F.floor(F.coalesce(before, F.lit(0)) / rows_per_block).alias(out))
+    return df.join(blocks, F.col("_bucket").eqNullSafe(F.col("_of"))).drop("_bucket", "_of")
 
 
 def time_block(c: str | Column, width: int) -> Column:

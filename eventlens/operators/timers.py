@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.prefix import blocked_lag, blocked_prefix, time_block
@@ -127,38 +127,38 @@ def _rising_by_runs(df: DataFrame, key: str, ts: str, value: str, seq: str, hold
                         lambda k, d: [(k[0], d)] if d is not None else [], schema)
 
 
+def _tops_so_far(df: DataFrame, keys: list[str], order: list[str], value: str, n: int, out: str) -> DataFrame:
+    """Add the ``n`` largest values so far, descending, as running maxima.
+
+    A new value that does not beat the largest one moves down to the second place, and one that does
+    pushes the old largest there; so the second place is the running maximum of what moved down.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    df = df.withColumn("_new", F.col(value))
+    for i in range(n):
+        df = df.withColumn(f"_top{i}", F.max("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        before = F.lag(f"_top{i}").over(w)
+        df = df.withColumn("_new", F.when(before.isNotNull() & F.col("_new").isNotNull(), F.least(before, "_new")))
+    places = [f"_top{i}" for i in range(n)]
+    return df.withColumn(out, F.array_compact(F.array(*places))).drop("_new", *places)
+
+
 def running_top_values(df: DataFrame, key: str, order: list[str], row_id: str, value: str,
                        n: int = 3, out: str = "top", block: int | None = None) -> DataFrame:
     """After every row, the ``n`` largest values of its key so far (descending, repeats kept).
 
-    The top-``n`` so far is a merge of the top-``n`` of earlier blocks and the
-    running top-``n`` inside the row's block.  Rows are cut into blocks of the
-    first ``order`` column (width ``block``); each block's own top ``n`` comes
-    from a window group limit, the carry of earlier blocks from a sorted scan
-    over that small per-block table, and each (key, block) is then scanned in
-    its own group, so a hot key is spread over as many tasks as it has blocks.
-    Without ``block`` every key is one group.
+    Rows are cut into blocks of the first ``order`` column (width ``block``), so a hot key is spread
+    over as many groups as it has blocks.  The values so far are the largest of those in
+    the row's block and the ``n`` largest of the earlier blocks, which come from a small table of
+    ``n`` rows per block.  Without ``block`` every key is one group.
     """
     blk = time_block(order[0], block) if block else F.lit(0).cast("long")
-    rows = df.select(key, *order, row_id, value).withColumn("_blk", blk)
+    rows = df.select(key, *order, row_id, value) if row_id not in order else df.select(key, *order, value)
+    rows = rows.withColumn("_blk", blk)
     per_block = top_n(rows.select(key, "_blk", value), [key, "_blk"], [F.col(value).desc()], n, "_r")
-    block_tops = per_block.groupBy(key, "_blk").agg(F.collect_list(value).alias("_tops"))
-
-    def carry_step(state, r):
-        _, b, tops = r
-        merged = sorted(state + [int(t) for t in tops], reverse=True)[:n]
-        return merged, [(r[0], b, state)]
-
-    carries = ordered_scan(block_tops, [key], ["_blk"], ["_blk", "_tops"], list, carry_step,
-                           lambda k, s: [], f"{key} string, _blk long, _carry array<int>")
-
-    def step(state, r):
-        k, b, rid, v, carry = r
-        current = [int(c) for c in carry] if state is None else state
-        current = sorted(current + [v], reverse=True)[:n]
-        return current, [(rid, k, current)]
-
-    with_carry = rows.join(carries, on=[key, "_blk"], how="inner")
-    schema = f"{row_id} long, {key} string, {out} array<int>"
-    return ordered_scan(with_carry, [key, "_blk"], order, [row_id, value, "_carry"],
-                        lambda: None, step, lambda k, s: [], schema)
+    carry = (_tops_so_far(per_block, [key], ["_blk", "_r"], value, n, "_tops")
+             .groupBy(key, "_blk").agg(F.max_by("_tops", "_r").alias("_tops"))
+             .withColumn("_carry", F.lag("_tops").over(Window.partitionBy(key).orderBy("_blk"))).drop("_tops"))
+    inside = _tops_so_far(rows, [key, "_blk"], order, value, n, "_inside").join(carry, [key, "_blk"])
+    every = F.when(F.col("_carry").isNull(), F.col("_inside")).otherwise(F.concat("_carry", "_inside"))
+    return inside.select(row_id, key, F.slice(F.sort_array(every, asc=False), 1, n).alias(out))

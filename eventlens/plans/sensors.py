@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import floor_to
 from eventlens.operators.lateness import tag_late
-from eventlens.operators.prefix import block_width, blocked_lag, blocked_prefix, time_block
+from eventlens.operators.prefix import blocked_lag, blocked_prefix, time_block
 from eventlens.operators.ranking import top_values
 from eventlens.operators.timers import deadlines, first_deadline, rising_alerts, running_top_values
 from eventlens.operators.windows import window_collect, window_count
@@ -25,9 +25,7 @@ HIGH_LEVEL = 20
 JUMP = 10
 LATE_DELAY_MS = 3000
 ARRIVAL_BLOCK_MS = 60_000
-# Scans over the whole feed (one key) size their blocks to about this many rows.
-GLOBAL_BLOCK_ROWS = 2_000_000
-# Blocks of the Python-side ordered scans: an hour of arrivals per (sensor, block).
+# Blocks of the top values so far: an hour of arrivals per (sensor, block).
 SCAN_BLOCK_MS = 3_600_000
 
 # Valid readings in SQL: exactly three comma-separated fields which, trimmed of
@@ -162,7 +160,7 @@ FROM ({READINGS_SQL}) GROUP BY ALL
 def tagged_readings(r: DataFrame) -> DataFrame:
     """Readings marked late when their window had closed on arrival (3 s tolerance)."""
     return tag_late(r, ["ingest_ms", "line_no"], "ts_ms", floor_to("ts_ms", WINDOW_MS) + WINDOW_MS,
-                    LATE_DELAY_MS, block_width(r, "ingest_ms", GLOBAL_BLOCK_ROWS))
+                    LATE_DELAY_MS)
 
 
 def late_reading_routing(spark: SparkSession, base_dir: str) -> DataFrame:

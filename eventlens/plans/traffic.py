@@ -16,7 +16,7 @@ from eventlens.functions.time import floor_to, seconds_ts
 from eventlens.operators.aggregates import (approx_distinct, count_by,
                                             distinct_count, salted_count, user_hash_position)
 from eventlens.operators.lateness import tag_late
-from eventlens.operators.prefix import (block_width, blocked_prefix, first_occurrence_flag,
+from eventlens.operators.prefix import (balanced_blocks, blocked_prefix, first_occurrence_flag,
                                         time_block)
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import sliding_count, window_count
@@ -28,8 +28,6 @@ SLIDE = 300
 # Arrival-time block width for per-record running outputs: one minute of
 # arrivals per block keeps any key's block small at full scale.
 ARRIVAL_BLOCK_MS = 60_000
-# Scans over the whole feed (one key) size their blocks to about this many rows.
-GLOBAL_BLOCK_ROWS = 2_000_000
 
 
 
@@ -153,8 +151,7 @@ def running_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     """After every page view (arrival order), distinct users seen so far."""
     views = page_views(spark, base_dir).select("log_offset", "user_id", "ingest_ms")
     flagged = first_occurrence_flag(views, [], "user_id", ["ingest_ms"], "log_offset")
-    scanned = blocked_prefix(flagged, [], ["ingest_ms", "log_offset"],
-                             time_block("ingest_ms", block_width(views, "ingest_ms", GLOBAL_BLOCK_ROWS)),
+    scanned = blocked_prefix(balanced_blocks(flagged, "ingest_ms"), [], ["ingest_ms", "log_offset"], F.col("_block"),
                              F.col("_first").cast("long"), "sum", "uv_so_far")
     return scanned.select("log_offset", "user_id", F.col("uv_so_far").cast("long"))
 
@@ -287,7 +284,7 @@ def late_page_views(log: DataFrame, delay: int = LATE_DELAY_S) -> DataFrame:
     """Every behaviour row tagged late or on time against the watermark of earlier arrivals."""
     rows = log.select("log_offset", "ts_s", "ingest_ms", "behavior")
     return tag_late(rows, ["ingest_ms", "log_offset"], "ts_s", floor_to("ts_s", HOUR) + HOUR,
-                    delay, block_width(rows, "ingest_ms", GLOBAL_BLOCK_ROWS))
+                    delay)
 
 
 def late_page_view_routing(spark: SparkSession, base_dir: str) -> DataFrame:

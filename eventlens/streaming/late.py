@@ -12,29 +12,19 @@ reproduces the same rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.time import floor_to, seconds_ts
 from eventlens.operators.lateness import tag_late
-from eventlens.operators.prefix import block_width
+from eventlens.operators.prefix import balanced_blocks, blocked_prefix, first_occurrence_flag
 from eventlens.sources.changelog import latest_by_key
-from eventlens.sources.sinks import BATCH_COL, write_keyed_batch
+from eventlens.sources.sinks import BATCH_COL, earlier_batches, write_keyed_batch
 
 HOUR = 3600
 
 
-def _earlier(spark, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).filter(F.col(BATCH_COL) < batch_id)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise  # unreadable state must stop the job, not restart it from nothing
-        return None
-
-
 def start_late_page_view_routing(log: DataFrame, root: str, checkpoint: str, delay: int = 5,
                                  trigger: dict | None = None) -> StreamingQuery:
     """Route late page views to ``root/late``; on-time counts per hour in ``root/hourly``."""
@@ -43,15 +33,15 @@ def start_late_page_view_routing(log: DataFrame, root: str, checkpoint: str, del
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select("log_offset", "ts_s", "ingest_ms", "behavior")
-        prior = _earlier(spark, marks, batch_id)
+        prior = earlier_batches(spark, marks, batch_id)
         seen = prior.agg(F.max("max_ts")).first()[0] if prior is not None else None
         tagged = tag_late(rows, ["ingest_ms", "log_offset"], "ts_s", floor_to("ts_s", HOUR) + HOUR,
-                          delay, block_width(rows, "ingest_ms"), seen_before=seen)
+                          delay, seen_before=seen)
         tagged = tagged.filter(F.col("behavior") == "pv").cache()
         write_keyed_batch(tagged.filter("is_late").select("log_offset", "ts_s"), batch_id, late_path)
         counts = (tagged.filter(~F.col("is_late")).groupBy(floor_to("ts_s", HOUR).alias("_h"))
                   .agg(F.count(F.lit(1)).alias("pv")))
-        old = _earlier(spark, hourly, batch_id)
+        old = earlier_batches(spark, hourly, batch_id)
         if old is not None:
             current = latest_by_key(old.select("_h", "pv", BATCH_COL), ["_h"], BATCH_COL).drop(BATCH_COL)
             counts = (counts.join(current.withColumnRenamed("pv", "_old"), "_h", "left")
@@ -77,15 +67,13 @@ def start_running_visitors(log: DataFrame, root: str, checkpoint: str,
     state are written per batch id and read excluding the batch being
     written, so a retried batch reproduces its rows.
     """
-    from eventlens.operators.prefix import blocked_prefix, first_occurrence_flag, time_block
-
     users, totals, result = (f"{root.rstrip('/')}/{p}" for p in ("users", "totals", "result"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         views = batch.filter(F.col("behavior") == "pv").select("log_offset", "user_id", "ingest_ms")
-        seen = _earlier(spark, users, batch_id)
-        prior = _earlier(spark, totals, batch_id)
+        seen = earlier_batches(spark, users, batch_id)
+        prior = earlier_batches(spark, totals, batch_id)
         carried = (prior.agg(F.max("uv")).first()[0] if prior is not None else None) or 0
         flagged = first_occurrence_flag(views, [], "user_id", ["ingest_ms"], "log_offset")
         if seen is not None:
@@ -94,8 +82,7 @@ def start_running_visitors(log: DataFrame, root: str, checkpoint: str,
                        .withColumn("_first", F.when(F.col("_old"), 0).otherwise(F.col("_first")))
                        .drop("_old"))
         flagged = flagged.cache()
-        scanned = blocked_prefix(flagged, [], ["ingest_ms", "log_offset"],
-                                 time_block("ingest_ms", block_width(flagged, "ingest_ms")),
+        scanned = blocked_prefix(balanced_blocks(flagged, "ingest_ms"), [], ["ingest_ms", "log_offset"], F.col("_block"),
                                  F.col("_first").cast("long"), "sum", "_n")
         write_keyed_batch(scanned.select("log_offset", "user_id",
                                          (F.col("_n") + F.lit(carried)).cast("long").alias("uv_so_far")),

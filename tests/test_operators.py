@@ -36,7 +36,7 @@ def test_tumbling_window_count(spark):
 def test_late_rows_need_a_closed_window(spark):
     # 101, 112, 102, 106, 111 with 5 s windows and 3 s tolerance: only 102 is late.
     df = spark.createDataFrame([(i, t) for i, t in enumerate([101, 112, 102, 106, 111])], "seq long, t long")
-    out = tag_late(df, ["seq"], "t", floor_to("t", 5) + 5, 3, block=2)
+    out = tag_late(df, ["seq"], "t", floor_to("t", 5) + 5, 3, bucket=1, rows_per_block=2)
     assert rows(out, "t", "is_late") == [(101, False), (102, True), (106, False), (111, False), (112, False)]
 
 
@@ -250,3 +250,15 @@ def test_avro_decoding_needs_its_package(spark):
     else:
         assert out == []
         pytest.skip("spark-avro is installed")
+
+
+def test_a_stray_time_leaves_blocks_balanced(spark):
+    from eventlens.operators.prefix import balanced_blocks
+    times = spark.range(10_000).select((F.lit(10**12) + F.col("id") * 7).alias("t"))
+    dense = spark.range(3000).select(F.lit(10**12 + 35_000).alias("t"))
+    stray = spark.createDataFrame([(0,), (9 * 10**14,)], "t long")
+    blocked = balanced_blocks(times.union(dense).union(stray), "t", "b", rows_per_block=1000, bucket=100)
+    blocks = blocked.groupBy("b").agg(F.count("*").alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi")).orderBy("b").collect()
+    assert sum(r.n for r in blocks) == 13_002 and len(blocks) >= 10
+    assert max(r.n for r in blocks) <= 1000 + 3015
+    assert all(a.hi < b.lo for a, b in zip(blocks, blocks[1:]))
