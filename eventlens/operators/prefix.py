@@ -101,12 +101,12 @@ def blocked_prefix(df: DataFrame, keys: list[str], order: list[str], block: Colu
         *gk, "_blk",
         agg("_bagg").over(Window.partitionBy(*gk).orderBy(blk_order)
                           .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    joined = _join_blocks(staged, carry, [*gk, "_blk"])
+    joined = join_blocks(staged, carry, [*gk, "_blk"])
     result = joined.withColumn(out, _combine(how, F.col("_carry"), F.col("_within")))
     return result.drop(*gk, "_blk", "_val", "_carry", "_within")
 
 
-def _join_blocks(rows: DataFrame, carry: DataFrame, on: list[str]) -> DataFrame:
+def join_blocks(rows: DataFrame, carry: DataFrame, on: list[str]) -> DataFrame:
     """Join each row with its block's carry; null keys and blocks match each other."""
     carry = carry.withColumnsRenamed({c: f"_c{i}" for i, c in enumerate(on)})
     match = [F.col(c).eqNullSafe(F.col(f"_c{i}")) for i, c in enumerate(on)]
@@ -126,7 +126,7 @@ def blocked_lag(df: DataFrame, keys: list[str], order: list[str], block: Column,
     summary = df.groupBy(*gk, "_blk").agg(F.max_by(F.col(value), ordering).alias("_last"))
     carry = summary.select(*gk, "_blk", F.lag("_last").over(
         Window.partitionBy(*gk).orderBy("_blk")).alias("_carry"))
-    joined = _join_blocks(df, carry, [*gk, "_blk"])
+    joined = join_blocks(df, carry, [*gk, "_blk"])
     prev = F.lag(value).over(Window.partitionBy(*gk, "_blk").orderBy(*order))
     filled = F.coalesce(prev, F.col("_carry"))
     if default is not None:

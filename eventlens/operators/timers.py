@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.prefix import blocked_lag, blocked_prefix, time_block
+from eventlens.operators.prefix import blocked_lag, blocked_prefix, join_blocks, time_block
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import ordered_scan
 
@@ -81,15 +81,94 @@ def rising_alerts(df: DataFrame, key: str, ts: str, value: str, seq: str, hold:
     ``mode='previous'``: a reading at or above the previous one (initially 0)
     starts a watch if none is pending; a drop cancels it.  Readings at or
     before a deadline apply before it fires; pending deadlines fire at the end.
-    Rows are processed per key in (``ts``, ``seq``) order.  The baseline mode
-    is one sequential pass per key; the previous mode is split into runs that
-    are scanned independently (``block`` is the time block of its prefix scans).
+    Rows are processed per key in (``ts``, ``seq``) order.  Both modes split a
+    busy key: the baseline mode into time blocks of width ``block``, the previous
+    mode into runs that are scanned independently (``block`` is the time block of
+    its prefix scans).
     """
     rule = RisingRule(hold, mode)
     schema = f"{key} string, {out} long"
     if mode == "previous":
         return _rising_by_runs(df, key, ts, value, seq, hold, schema, block)
-    return ordered_scan(df, [key], [ts, seq], [ts, value], rule.init, rule.step, rule.finish, schema)
+    return _rising_by_blocks(df, key, ts, value, seq, rule, schema, block)
+
+
+_NO_WATCH = -(1 << 63)
+
+
+def _block_exits(hold: int):
+    """Reduce a block to what it does to a watch that enters it.
+
+    A watch ends at the first reading below its baseline, which is always a new minimum of the
+    block, so the row holds those minima, falling, and for each the watch (baseline and deadline) that is
+    on after the block if the entering one ends there.  The first place of these is for no entering watch.
+    """
+    def step(readings, row):
+        readings.append(row[2:])
+        return readings, []
+
+    def finish(key, readings):
+        # after[i]: watch at the end of the block if none is on before reading i.
+        after = [(0, _NO_WATCH)] * (len(readings) + 1)
+        lower: list[int] = []  # readings from i on, each the first one below the next
+        for i in range(len(readings) - 1, -1, -1):
+            ts, level = readings[i]
+            while lower and readings[lower[-1]][1] >= level:
+                lower.pop()
+            after[i] = after[lower[-1] + 1] if lower else (level, ts + hold)
+            lower.append(i)
+        minima = lower[::-1]
+        levels, dues = zip(after[0], *(after[i + 1] for i in minima))
+        return [(*key, readings[-1][0], [readings[i][1] for i in minima], list(levels), list(dues))]
+    return step, finish
+
+
+def _enter_blocks(state, row):
+    """Follow a key's watch from block to block; gives each block its entering watch."""
+    key, block, last_ts, minima, levels, dues = row
+    entered, level, due, seen = state
+    out = [(*entered, False)] if entered else []
+    entered = (key, block, level, due, seen)
+    if due == _NO_WATCH:
+        level, due = levels[0], dues[0]
+    else:
+        ended = next((i for i, low in enumerate(minima, 1) if low < level), None)
+        if ended:
+            level, due = levels[ended], dues[ended]
+    return (entered, level, due, last_ts), out
+
+
+def _rising_by_blocks(df: DataFrame, key: str, ts: str, value: str, seq: str, rule: RisingRule,
+                      schema: str, block: int) -> DataFrame:
+    """``baseline`` mode, split into time blocks.
+
+    Each (key, block) is reduced to a small row, those are chained per key, and every block is then
+    replayed from its true entry state, so a task holds one block of a key at most.
+    """
+    rows = df.select(key, ts, seq, value).withColumn("_blk", time_block(ts, block))
+    kind = df.schema[value].dataType.simpleString()
+    step, finish = _block_exits(rule.hold)
+    exits = ordered_scan(rows, [key, "_blk"], [ts, seq], [ts, value], list, step, finish,
+                         f"{key} string, _blk long, _end long, _minima array<{kind}>, _levels array<{kind}>, "
+                         "_dues array<long>")
+    entries = ordered_scan(exits, [key], ["_blk"], ["_blk", "_end", "_minima", "_levels", "_dues"],
+                           lambda: (None, 0, _NO_WATCH, 0), _enter_blocks, lambda k, state: [(*state[0], True)],
+                           f"{key} string, _blk long, _level {kind}, _due long, _seen long, _final boolean")
+
+    def replay(held, row):
+        name, _, time, level, base, due, seen, final = row
+        if held:
+            state = held[0]
+        elif due == _NO_WATCH:
+            state = rule.init()
+        else:
+            state = ["fired", base, None] if due < seen else ["armed", base, due]
+        state, out = rule.step(state, (name, time, level))
+        return (state, final), out
+
+    return ordered_scan(join_blocks(rows, entries, [key, "_blk"]), [key, "_blk"], [ts, seq],
+                        [ts, value, "_level", "_due", "_seen", "_final"], lambda: None, replay,
+                        lambda k, held: rule.finish(k, held[0]) if held[1] else [], schema)
 
 
 def _run_step(hold):

@@ -16,6 +16,7 @@ from eventlens.operators.joins import asof_join, interval_join
 from eventlens.operators.prefix import blocked_prefix, time_block
 from eventlens.sources.changelog import latest_by_key, upsert_records
 from eventlens.sources.tables import read_table
+from eventlens.sources.topics import avro_prices
 
 INTERVAL_MS = 30_000
 WINDOW_MS = 10_000
@@ -63,6 +64,23 @@ FROM price_changelog QUALIFY row_number() OVER (PARTITION BY id ORDER BY kafka_o
 """
 
 
+def current_avro_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current price per product from the Avro-encoded topic: id, total_price, kafka_offset.
+
+    The last readable message of a product decides; a tombstone deletes it.
+    """
+    messages = avro_prices(read_table(spark, base_dir, "price_avro_topic")).filter("readable")
+    last = latest_by_key(messages.select("id", "total_price", "kafka_offset", "deleted"), ["id"],
+                         "kafka_offset", deleted=F.col("deleted"))
+    return last.select("id", "total_price", "kafka_offset")
+
+
+def avro_price_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages of the Avro-encoded topic that cannot be read, with offset and raw bytes."""
+    messages = avro_prices(read_table(spark, base_dir, "price_avro_topic"))
+    return messages.filter("not readable").select("kafka_offset", "key", "value")
+
+
 def _pair_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     lookups = _lookups(spark, base_dir).select("id", F.col("kafka_offset").alias("offset"),
                                                "op_ts", "ingest_ts")

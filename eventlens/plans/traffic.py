@@ -19,6 +19,8 @@ from eventlens.operators.lateness import tag_late
 from eventlens.operators.prefix import (balanced_blocks, blocked_prefix, first_occurrence_flag,
                                         time_block)
 from eventlens.operators.ranking import top_n
+from eventlens.operators.revisions import (arrival_panes, arrival_progress, ranking_revisions,
+                                           with_arrival_batch)
 from eventlens.operators.windows import sliding_count, window_count
 from eventlens.sources.ingest import behavior_rows
 from eventlens.sources.tables import read_table
@@ -63,6 +65,32 @@ SELECT window_end_ms, item_id, views, rnk FROM (
 """
 
 
+def hot_items_top3_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revised top three of sliding hours that had closed when late rows changed them.
+
+    Rows arrive in five-minute batches; every revision gives the whole new ranking.
+    """
+    log = with_arrival_batch(read_table(spark, base_dir, "behavior_log"))
+    return ranking_revisions(arrival_panes(log), arrival_progress(log))
+
+
+HOT_ITEMS_TOP3_REVISIONS_SQL = """
+WITH l AS (SELECT behavior, item_id, ts_s, ingest_ms // 300000 AS b FROM behavior_log),
+m AS (SELECT b, max(max(ts_s)) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+      FROM l GROUP BY b),
+d AS (SELECT b, (ts_s // 300 + i) * 300 AS w, item_id, count(*) AS n
+      FROM l, range(1, 13) r(i) WHERE behavior = 'pv' GROUP BY ALL),
+c AS (SELECT DISTINCT b, w FROM d JOIN m USING (b) WHERE w <= seen - 5),
+v AS (SELECT c.b, c.w, item_id, sum(n) AS views, sum(n) FILTER (d.b < c.b) AS old
+      FROM c JOIN d ON d.w = c.w AND d.b <= c.b GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY b, w ORDER BY views DESC, item_id) AS rnk,
+             row_number() OVER (PARTITION BY b, w ORDER BY old DESC NULLS LAST, item_id) AS old_rnk FROM v)
+SELECT (b + 1) * 300000 AS batch_end_ms, w * 1000 AS window_end_ms, item_id, views::BIGINT AS views, rnk
+FROM r WHERE rnk <= 3 AND (b, w) IN (
+  SELECT (b, w) FROM r WHERE rnk <= 3 AND (old IS NULL OR old <> views OR old_rnk <> rnk))
+"""
+
+
 def item_window_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views per item in every sliding hour with a five-minute slide."""
     counts = sliding_count(page_views(spark, base_dir).select("item_id", "ts_s"),

@@ -30,6 +30,7 @@ APP_EVENTS = _schema(("user_id", STR), ("event_time", STR), ("event_type", STR),
                      ("product_id", INT))
 PRICE_CHANGELOG = _schema(("kafka_offset", LONG), ("id", STR), ("total_price", DBL),
                           ("op_ts", TS), ("ingest_ts", TS))
+PRICE_AVRO_TOPIC = _schema(("kafka_offset", LONG), ("kafka_ts", TS), ("key", T.BinaryType()), ("value", T.BinaryType()))
 PRICE_LOOKUPS = _schema(("kafka_offset", LONG), ("id", STR), ("op_ts", TS), ("ingest_ts", TS))
 
 # Fields of one page-access JSON message, all read as text.
@@ -50,4 +51,5 @@ TABLES = {
     "app_events": APP_EVENTS,
     "price_changelog": PRICE_CHANGELOG,
     "price_lookups": PRICE_LOOKUPS,
+    "price_avro_topic": PRICE_AVRO_TOPIC,
 }

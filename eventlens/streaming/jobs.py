@@ -26,7 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.time import epoch_millis, floor_to, millis_ts, seconds_ts
 from eventlens.operators.ranking import top_n
-from eventlens.sources.sinks import earlier_batches, latest_groups, write_keyed_batch
+from eventlens.operators.revisions import (arrival_panes, arrival_progress, pane_windows, ranking_revisions,
+                                           with_arrival_batch)
+from eventlens.sources.sinks import BATCH_COL, earlier_batches, latest_groups, write_keyed_batch
+from eventlens.sources.topics import avro_prices
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -121,6 +124,32 @@ def start_hot_items(log: DataFrame, path: str, checkpoint: str, delay: str | Non
     return _writer(item_window_counts(log, delay), checkpoint, trigger, "update").foreachBatch(sink).start()
 
 
+def start_ranking_revisions(log: DataFrame, root: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Rankings of closed windows, revised when late rows change them (see ``ranking_revisions``).
+
+    Rows are expected in order of arrival, in files of any size.  View counts per arrival
+    batch are kept under ``root``; each micro-batch works out the windows that it touched anew.  Read
+    all revisions with ``read_replaced_groups(spark, root + '/revisions', ['window_end_ms'])``; the
+    last one of a window is its current ranking.
+    """
+    panes_path, newest_path, out_path = (f"{root.rstrip('/')}/{d}" for d in ("panes", "newest", "revisions"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = with_arrival_batch(batch).persist()
+        write_keyed_batch(arrival_panes(rows), batch_id, panes_path)
+        write_keyed_batch(arrival_progress(rows), batch_id, newest_path)
+        rows.unpersist()
+        panes = earlier_batches(spark, panes_path, batch_id + 1)
+        fresh = panes.filter(F.col(BATCH_COL) == batch_id).select("pane").distinct()
+        windows = fresh.select(F.explode(pane_windows("pane")).alias("window_end")).distinct()
+        newest = earlier_batches(spark, newest_path, batch_id + 1)
+        write_keyed_batch(ranking_revisions(panes, newest, windows), batch_id, out_path)
+
+    return _writer(log, checkpoint, trigger).foreachBatch(sink).start()
+
+
 def hourly_visitors(log: DataFrame, delay: str | None = None) -> DataFrame:
     """Streaming exact distinct viewers per hour; the state holds every (hour, user) of open hours."""
     views = _timed(log.filter((F.col("behavior") == "pv") & F.col("user_id").isNotNull())
@@ -226,6 +255,16 @@ def latest_price_updates(changes: DataFrame) -> DataFrame:
     return last.select("id", "m.total_price", "m.op_ts", "m.kafka_offset")
 
 
+def latest_avro_prices(topic: DataFrame) -> DataFrame:
+    """Streaming last readable message per product of the Avro-encoded topic, deletes passed on.
+
+    Read the sink with ``read_keyed(..., deleted=F.col('deleted'))``.
+    """
+    last = avro_prices(topic).filter("readable").groupBy("id").agg(F.max_by(
+        F.struct("total_price", "kafka_offset", "deleted"), F.col("kafka_offset")).alias("m"))
+    return last.select("id", "m.*")
+
+
 def record_counts(log: DataFrame, offset: str = "log_offset", shard_bits: int = 40) -> DataFrame:
     """Streaming rows read per log shard (offset bits above ``shard_bits``), in update mode."""
     shards = log.select(F.shiftright(F.col(offset), shard_bits).alias("shard"))

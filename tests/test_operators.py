@@ -106,6 +106,24 @@ def test_rising_alerts_baseline(spark):
     assert rows(rising_alerts(df, "k", "t", "vc", "seq", 5), "alert_ts") == [(106,)]
 
 
+def test_rising_alerts_do_not_depend_on_blocks(spark):
+    import random
+    from eventlens.operators.timers import RisingRule
+    rng, rule, want, data = random.Random(4), RisingRule(5), [], []
+    for key in "abcdef":
+        state, t = rule.init(), 0
+        for seq in range(150):
+            t += rng.choice([0, 1, 1, 2, 9])
+            row = (key, t, rng.randrange(4 if key < "c" else 100))
+            data.append((*row, seq))
+            state, out = rule.step(state, row)
+            want += out
+        want += rule.finish((key,), state)
+    df = spark.createDataFrame(data, "k string, t long, vc int, seq long")
+    for block in (1, 7, 60, 10_000):
+        assert rows(rising_alerts(df, "k", "t", "vc", "seq", 5, block=block), "k", "alert_ts") == sorted(want, key=repr)
+
+
 def test_rising_alerts_previous(spark):
     df = spark.createDataFrame([("s", t, i, v) for i, (t, v) in enumerate(READINGS)],
                                "k string, t long, seq long, vc int")
@@ -239,17 +257,33 @@ def test_headerless_log_with_declared_schema(spark, scratch):
         read_log(spark, bad, AD_CLICKS).collect()
 
 
-def test_avro_decoding_needs_its_package(spark):
-    import pytest
+def test_avro_prices_take_exact_records_only(spark):
+    import struct
     from eventlens.sources.topics import avro_prices
-    df = spark.createDataFrame([(1, bytearray(b"\x02a\x00"))], "kafka_offset long, value binary")
-    try:
-        out = avro_prices(df).collect()
-    except Exception as exc:
-        assert "avro" in str(exc).lower()
-    else:
-        assert out == []
-        pytest.skip("spark-avro is installed")
+    price = b"\x02a\x02" + struct.pack("<d", 5.0)
+    # Deliberately damaged messages, made up for the test, follow the good ones.
+    messages = [(b"\x02a", price), (b"\x02a", b"\x02a\x00"), (b"\x02a", None), (b"\x00", b"\x00\x00"),
+                (b"\x80\x01" + b"x" * 64, price),
+                (b"\x02a", price + b"\x00"), (b"\x02a", price[:-1]), (b"\x02a\x00", price), (b"\x02\xff", price),
+                (b"\x02a", b"\x02a\x04"), (b"\x01", price), (b"", price), (b"\x02a", b""), (b"\xff" * 12, price), (None, None)]
+    df = spark.createDataFrame([(i, k and bytearray(k), v if v is None else bytearray(v)) for i, (k, v) in enumerate(messages)],
+                               "kafka_offset long, key binary, value binary")
+    got = [tuple(r)[3:] for r in avro_prices(df).orderBy("kafka_offset").collect()]
+    assert got[:5] == [(True, "a", 5.0, False), (True, "a", None, False), (True, "a", None, True),
+                       (True, "", None, False), (True, "x" * 64, 5.0, False)]
+    assert got[5:] == [(False, None, None, None)] * 10
+
+
+def test_ranking_revisions_by_hand(spark):
+    from eventlens.operators.revisions import arrival_panes, arrival_progress, ranking_revisions, with_arrival_batch
+    # (arrival minute, item, event second): the second batch moves time on, the third is an hour late.
+    events = [(0, 1, 10), (0, 1, 20), (0, 2, 30), (5, 9, 7300), (10, 2, 3590), (10, 2, 3595), (15, 3, 7400)]
+    log = with_arrival_batch(spark.createDataFrame(
+        [("pv", i, t, m * 60_000) for m, i, t in events], "behavior string, item_id long, ts_s long, ingest_ms long"))
+    out = ranking_revisions(arrival_panes(log), arrival_progress(log))
+    got = rows(out.filter("window_end_ms = 3600000"), "batch_end_ms", "item_id", "views", "rnk")
+    assert got == [(900_000, 1, 2, 2), (900_000, 2, 3, 1)]
+    assert out.filter("window_end_ms > 7300000").count() == 0
 
 
 def test_a_stray_time_leaves_blocks_balanced(spark):

@@ -443,3 +443,26 @@ def test_hashed_visitors_running_stream_equals_batch(spark, sf001, scratch):
                       os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
     same_rows(traffic.hourly_unique_visitors_hashed_running(spark, sf001),
               spark.read.parquet(path).filter(F.col("log_offset") != (1 << 50)))
+
+
+def test_avro_prices_stream_equals_batch(spark, sf0001, scratch):
+    topic = read_table(spark, sf0001, "price_avro_topic")
+    watched = os.path.join(scratch, "in")
+    publish(write_parts(topic, os.path.join(scratch, "src"), "kafka_offset", 5), watched)
+    stream = spark.readStream.schema(topic.schema).option("maxFilesPerTrigger", 1).parquet(watched)
+    path = os.path.join(scratch, "prices")
+    jobs.start_keyed(jobs.latest_avro_prices(stream), path, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+    same_rows(prices.current_avro_prices(spark, sf0001), read_keyed(spark, path, ["id"], deleted=F.col("deleted")))
+
+
+def test_ranking_revisions_stream_resumes_and_equals_batch(spark, sf0001, scratch):
+    from eventlens.sources.sinks import read_replaced_groups
+    log = read_table(spark, sf0001, "behavior_log")
+    files = write_parts(log, os.path.join(scratch, "src"), "ingest_ms", 7)
+    watched, root, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    for part, start in ((files[:4], 0), (files[4:], 4)):
+        publish(part, watched, start_index=start)
+        stream = spark.readStream.schema(BEHAVIOR_LOG).option("maxFilesPerTrigger", 2).parquet(watched)
+        jobs.start_ranking_revisions(stream, root, ckpt, trigger=ONCE).awaitTermination()
+    same_rows(traffic.hot_items_top3_revisions(spark, sf0001),
+              read_replaced_groups(spark, root + "/revisions", ["window_end_ms"]))
