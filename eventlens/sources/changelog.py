@@ -39,3 +39,10 @@ def upsert_records(df: DataFrame, keys: list[str], value_fields: list[str],
     if deleted is not None:
         value = F.when(deleted, F.lit(None).cast("string")).otherwise(value)
     return df.select(key.alias("key"), value.alias("value"))
+
+
+def read_upserts(records: DataFrame, key_schema: str, value_schema: str) -> DataFrame:
+    """Decode the current records of :func:`upsert_records` back into rows; tombstones give none."""
+    return (records.filter(F.col("value").isNotNull())
+            .select(F.from_json("key", key_schema).alias("k"), F.from_json("value", value_schema).alias("v"))
+            .select("k.*", "v.*"))

@@ -80,3 +80,19 @@ def test_paid_orders_take_the_channel_of_their_receipt(spark, scratch):
     for name, (data, schema) in tables.items():
         spark.createDataFrame(data, schema).write.parquet(os.path.join(scratch, f"{name}.parquet"))
     assert rows(orders.paid_order_channels(spark, scratch), "order_id") == [(1, 200, "a", "card"), (3, 5, "x", None)]
+
+
+def test_prices_seen_by_lookups(spark, scratch):
+    def table(name, data, columns):
+        df = spark.createDataFrame(data, columns).withColumns({c: F.timestamp_seconds(c) for c in ("op_ts", "ingest_ts")})
+        df.write.parquet(os.path.join(scratch, f"{name}.parquet"))
+
+    table("price_lookups", [(1, "p", 100, 109), (2, "p", 90, 110), (3, "q", 100, 100)],
+          "kafka_offset long, id string, op_ts long, ingest_ts long")
+    table("price_changelog", [(1, "p", 5.0, 80, 100), (2, "p", 6.0, 95, 101), (3, "p", 7.0, 101, 120), (4, "r", 1.0, 1, 100)],
+          "kafka_offset long, id string, total_price double, op_ts long, ingest_ts long")
+    joined = prices.price_window_join(spark, scratch).withColumn("window_start", F.unix_seconds("window_start"))
+    assert rows(joined, "l_offset", "r_offset") == [
+        (100, "p", 1, 1, 5.0), (100, "p", 1, 2, 6.0), (110, "p", 2, None, None), (100, "q", 3, None, None)]
+    view = prices.price_asof_keyed_view(spark, scratch).select("id", "l_offset", "total_price", "version_offset")
+    assert rows(view, "id") == [("p", 2, 5.0, 1), ("q", 3, None, None)]

@@ -137,11 +137,16 @@ def _sensor_stream(spark, sf, scratch):
     return sensor_readings(stream)
 
 
-def test_rising_alerts_stream_equals_batch(spark, sf001, scratch):
+def test_rising_alerts_stream_resumes_and_equals_batch(spark, sf001, scratch):
     from eventlens.streaming.stateful import rising_alert_stream
-    alerts = rising_alert_stream(_sensor_stream(spark, sf001, scratch), delay="3650 days")
-    path = os.path.join(scratch, "alerts")
-    jobs.start_append(alerts, path, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+    files = write_parts(read_table(spark, sf001, "sensor_lines"), os.path.join(scratch, "src"), "ingest_ms", 4)
+    watched, path, ckpt = (os.path.join(scratch, d) for d in ("in", "alerts", "ckpt"))
+    for start, part in ((0, files[:2]), (2, files[2:])):  # watches pending at the stop fire after it
+        publish(part, watched, start_index=start)
+        if start:
+            _flush_reading(spark, watched, len(files))
+        stream = sensor_readings(spark.readStream.schema(SENSOR_LINES).option("maxFilesPerTrigger", 1).parquet(watched))
+        jobs.start_append(rising_alert_stream(stream, delay="3650 days"), path, ckpt, trigger=ONCE).awaitTermination()
     streamed = spark.read.parquet(path).filter(F.col("sensor_id") != "zz_flush")
     same_rows(sensors.rising_level_alerts(spark, sf001), streamed)
 
@@ -466,3 +471,17 @@ def test_ranking_revisions_stream_resumes_and_equals_batch(spark, sf0001, scratc
         jobs.start_ranking_revisions(stream, root, ckpt, trigger=ONCE).awaitTermination()
     same_rows(traffic.hot_items_top3_revisions(spark, sf0001),
               read_replaced_groups(spark, root + "/revisions", ["window_end_ms"]))
+
+
+def test_price_upserts_are_read_back_from_the_sink(spark, sf001, scratch):
+    from eventlens.schemas import PRICE_CHANGELOG
+    from eventlens.sources.changelog import read_upserts, upsert_records
+    stream = _replay(spark, read_table(spark, sf001, "price_changelog"), "kafka_offset", PRICE_CHANGELOG, scratch, "pc")
+    path = os.path.join(scratch, "upserts")
+    jobs.start_keyed(jobs.latest_price_updates(stream), path, os.path.join(scratch, "ckpt"), trigger=ONCE,
+                     transform=lambda b: upsert_records(b, ["id"], ["total_price"], F.col("total_price").isNull())
+                     ).awaitTermination()
+    records = read_keyed(spark, path, ["key"])
+    same_rows(prices.price_upsert_output(spark, sf001), records)
+    same_rows(prices.latest_price_by_key(spark, sf001).select("id", "total_price"),
+              read_upserts(records, "id string", "total_price double"))
