@@ -56,13 +56,29 @@ class FactorModel:
         return 1 / (1 + np.exp(-np.clip(self.raw(rows), -30, 30)))
 
 
+def telling_terms(rows: list[np.ndarray], y: np.ndarray, least_docs: int, evidence: float) -> np.ndarray:
+    """True for terms whose share of toxic documents differs from the overall one beyond chance.
+
+    ``evidence`` is the least log-likelihood ratio (G).  The thousands of other terms would
+    let a small sample be learnt by heart.
+    """
+    size = 1 << TERM_BITS
+    n = np.bincount(np.concatenate(rows), minlength=size).astype(float)
+    toxic = np.bincount(np.concatenate([r for r, label in zip(rows, y) if label]), minlength=size)
+    ratio = np.zeros(size)
+    for count, share in ((toxic, y.mean()), (n - toxic, 1 - y.mean())):
+        some = count > 0
+        ratio[some] += 2 * count[some] * np.log(count[some] / (n[some] * share))
+    return (n >= least_docs) & (ratio >= evidence)
+
+
 def fit_factors(rows: list[np.ndarray], y: np.ndarray, rank: int = 4, epochs: int = 8, batch: int = 128,
-                rate: float = 0.04, least_docs: int = 3,
+                rate: float = 0.04, least_docs: int = 3, evidence: float = 10.0,
                 vector_rate: float = 0.05) -> FactorModel:
     """Logistic loss with a step size per parameter that shrinks as its term is seen.
 
-    Terms in fewer than ``least_docs`` documents are ignored.  With labels of one kind only the
-    bias alone decides.
+    Terms in fewer than ``least_docs`` documents and those that tell nothing by themselves (see
+    :func:`telling_terms`) are ignored.  With labels of one kind only the bias alone decides.
     """
     size = 1 << TERM_BITS
     rng = np.random.default_rng(0)
@@ -70,7 +86,7 @@ def fit_factors(rows: list[np.ndarray], y: np.ndarray, rank: int = 4, epochs: in
     model = FactorModel(float(np.log(share / (1 - share))), np.zeros(size), np.zeros((size, rank)))
     if len(set(y.tolist())) < 2:
         return model
-    seen = np.bincount(np.concatenate(rows), minlength=size) >= least_docs
+    seen = telling_terms(rows, y, least_docs, evidence)
     rows = [r[seen[r]] for r in rows]
     model.vectors[seen] = rng.normal(0, 0.01, (int(seen.sum()), rank))
     sum_w, sum_v = np.full(size, 1e-2), np.full((size, rank), 1e-2)

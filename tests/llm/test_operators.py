@@ -223,6 +223,18 @@ def test_factors_learn_a_pair_of_terms():
     assert toxicity.fit_factors([], np.array([], int)).score([np.array([], np.int32)])[0] == pytest.approx(0.5)
 
 
+def test_factors_find_few_telling_terms_among_many():
+    rng = np.random.default_rng(2)
+    y = np.arange(1200) % 8 == 0
+    rows = [np.unique(np.r_[rng.integers(100, 20_000, 200), rng.integers(0, 8, 1) if toxic else []]).astype(np.int32)
+            for toxic in y]
+    model = toxicity.fit_factors(rows[:800], y[:800].astype(int))
+    toxicity.calibrate(model, rows[800:1000], y[800:1000].astype(int))
+    assert ((model.score(rows[1000:]) >= 0.5) == y[1000:]).mean() >= 0.97
+    kept = toxicity.telling_terms(rows[:800], y[:800], 3, 10.0)
+    assert kept[:8].all() and kept.sum() < 400
+
+
 def test_classifiers_on_held_out_labels(spark, sf01):
     docs, labels = (common.read_table(spark, sf01, t) for t in ("documents", "labels"))
     for job, label, least in ((quality.document_quality, "quality", 0.97), (toxicity.document_toxicity, "toxic", 0.9)):
