@@ -167,6 +167,20 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def passages_between(first: list[str], second: list[str]) -> list[tuple]:
+    first, second = (common.shingle_hashes([w.encode() for w in t], 5) for t in (first, second))
+    return passages.matching_passages(passages.run_index(first, 46), second, 46, 0.8)
+
+
+def test_phrase_that_also_stands_earlier_keeps_its_passage_whole():
+    shared = prose(60, 60)
+    phrase = shared[26:34]
+    first = prose(61, 20) + phrase + prose(62, 30) + shared
+    assert passages_between(first, prose(63, 10) + shared + prose(64, 10)) == [(10, 65, 58)]
+    text = ["x"] * 300
+    assert [f[:2] for f in passages_between(text, text)] == [(0, 295)]
+
+
 def test_compact_windows_equal_definition():
     rng = np.random.default_rng(1)
     for turn in range(100):
