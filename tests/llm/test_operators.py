@@ -181,6 +181,15 @@ def test_phrase_that_also_stands_earlier_keeps_its_passage_whole():
     assert [f[:2] for f in passages_between(text, text)] == [(0, 295)]
 
 
+def test_passage_with_words_put_in_or_left_out_is_judged_whole():
+    short = prose(70, 80)
+    long = short[:40] + prose(73, 8) + short[40:]
+    assert passages_between(prose(71, 20) + short, prose(72, 10) + long + prose(74, 10)) == [(10, 93, 20)]
+    assert passages_between(prose(71, 20) + long, prose(72, 10) + short + prose(74, 10)) == [(10, 85, 20)]
+    far = short[:40] + prose(73, 30) + short[40:]
+    assert passages_between(short, far) == []
+
+
 def test_compact_windows_equal_definition():
     rng = np.random.default_rng(1)
     for turn in range(100):
