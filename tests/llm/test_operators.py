@@ -167,6 +167,18 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_documents_with_part_of_a_passage_do_not_hide_its_original(spark):
+    texts, want = [], set()
+    for g in range(40):
+        shared = prose(1000 + g, 50)
+        texts += [prose(2000 + g, 30) + shared[:45] + prose(3000 + g, 30), prose(4000 + g, 30) + shared[5:] + prose(5000 + g, 30),
+                  prose(6000 + g, 30) + shared + prose(7000 + g, 30), prose(8000 + g, 30) + shared + prose(9000 + g, 30)]
+        want.add((4 * g + 3, 4 * g + 2, 30, 80))
+    docs = spark.createDataFrame([(i, " ".join(t), "s", "n") for i, t in enumerate(texts)], DOCS)
+    got = {(r.doc_id, r.first_id, r.start_word, r.end_word) for r in passages.repeated_passages(docs).collect()}
+    assert got == want
+
+
 def passages_between(first: list[str], second: list[str]) -> list[tuple]:
     first, second = (common.shingle_hashes([w.encode() for w in t], 5) for t in (first, second))
     return passages.matching_passages(passages.run_index(first, 46), second, 46, 0.8)
