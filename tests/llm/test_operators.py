@@ -77,6 +77,20 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_repeats_follow_the_schedule_of_their_source(spark):
+    docs = spark.createDataFrame([(i, "w " * (i % 7 + 1), "a" if i % 10 == 0 else "bc"[i % 2], "x") for i in range(1000)], DOCS)
+    by = {}
+    for r in mixing.mix_sources(docs).collect():
+        assert len(r.positions) == r.repeats and r.position == (r.positions[0] if r.repeats else None)
+        by.setdefault((r.source_size, r.target), []).extend((t, r.size) for t in r.positions)
+    (size, target), first = min(by.items())
+    assert target == pytest.approx(3 * size)
+    for t in (0.2, 0.4, 0.6, 0.8):  # the first source starts at 1.5 times its mean share and ends at half
+        assert abs(sum(n for at, n in first if at <= t) - target * (t + 0.5 * (t - t * t))) <= 7
+    order = [r.doc_id for r in mixing.training_order(docs).collect() if r.source == "a"]
+    assert len(order) == 300 and order[:100] == order[100:200] == order[200:] and len(set(order)) == 100
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(12, 8))
