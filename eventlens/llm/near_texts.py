@@ -25,7 +25,9 @@ from eventlens.llm.common import (connected, copies, mix, prepare, read_table, s
 # apart.  The list is a hint: its length changes the work, never the result.
 HINTS = 200_000
 TILE_SHINGLES = 1 << 21
+TILE_TEXTS = 4096  # two tiles compare in a matrix of a quarter GB
 _COLUMNS = 4096
+_ROWS = 512
 
 
 def shingle_set(text: bytes | None, width: int) -> np.ndarray:
@@ -90,13 +92,15 @@ def _possible(sizes: np.ndarray, sketches: list[np.ndarray], same: int, of: int)
         at = np.r_[own, twice]
         bits = np.unpackbits(np.stack(rows), axis=1).astype(np.float32)
         ones, n = bits.sum(1), sizes[at]
-        apart = ones[:len(own), None] + ones - 2 * bits[:len(own)] @ bits.T
-        total = n[:len(own), None] + n
-        ok = (apart * (of + same) <= total * (of - same)) & (
-            of * np.minimum(n[:len(own), None], n) >= same * np.maximum(n[:len(own), None], n))
-        ok[np.arange(len(own)), np.arange(len(own))] = False
-        alive[own] |= ok.any(1)
-        alive[at] |= ok.any(0)
+        for a in range(0, len(own), _ROWS):
+            block = slice(a, min(a + _ROWS, len(own)))
+            apart = ones[block, None] + ones - 2 * bits[block] @ bits.T
+            total = n[block, None] + n
+            ok = (apart * (of + same) <= total * (of - same)) & (
+                of * np.minimum(n[block, None], n) >= same * np.maximum(n[block, None], n))
+            ok[np.arange(len(ok)), np.arange(a, a + len(ok))] = False
+            alive[own[block]] |= ok.any(1)
+            alive[at] |= ok.any(0)
     return alive
 
 
@@ -129,17 +133,19 @@ def _link_group(ids: np.ndarray, tiles: np.ndarray, sets: list[np.ndarray], same
         lo, hi = np.searchsorted(column, [a, a + _COLUMNS])
         has = np.zeros((len(sets), _COLUMNS), np.float32)
         has[owner[lo:hi], column[lo:hi] - a] = 1
-        common += has @ has.T
-    inter = common.astype(np.int64)
-    linked = of * inter >= same * (sizes[:, None] + sizes[None, :] - inter)
-    if tiles.min() != tiles.max():
-        linked &= tiles[:, None] != tiles[None, :]
-    np.fill_diagonal(linked, False)
+        for b in range(0, len(sets), _ROWS):
+            common[b:b + _ROWS] += has[b:b + _ROWS] @ has.T
     low = ids.copy()
-    for i in np.flatnonzero(linked.any(1)):
-        seen = np.unique(np.append(low[linked[i]], low[i]))
-        if len(seen) > 1:
-            low[np.isin(low, seen)] = seen[0]
+    for a in range(0, len(sets), _ROWS):
+        inter = common[a:a + _ROWS].astype(np.int64)
+        linked = of * inter >= same * (sizes[a:a + _ROWS, None] + sizes - inter)
+        if tiles.min() != tiles.max():
+            linked &= tiles[a:a + _ROWS, None] != tiles
+        linked[np.arange(len(linked)), np.arange(a, a + len(linked))] = False
+        for i in np.flatnonzero(linked.any(1)):
+            seen = np.unique(np.append(low[linked[i]], low[a + i]))
+            if len(seen) > 1:
+                low[np.isin(low, seen)] = seen[0]
     return low
 
 
@@ -219,7 +225,8 @@ def near_texts(docs: DataFrame, width: int = 5, same: int = 80, of: int = 100, i
     members = pairs.unionAll(pairs.select("hub", F.col("hub").alias("print")).distinct())
     bits = rows.select("id", "print", "bits")
     members = members.join(firsts, "print")
-    tiles = members.groupBy("hub").agg(F.ceil(F.sum("n") / TILE_SHINGLES).cast("int").alias("tiles"))
+    tiles = members.groupBy("hub").agg(F.ceil(F.greatest(
+        F.sum("n") / TILE_SHINGLES, F.count("*") / TILE_TEXTS)).cast("int").alias("tiles"))
     members = (members.join(tiles, "hub").withColumn("tile", F.pmod(F.xxhash64("print"), F.col("tiles")).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
                .select("hub", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -158,8 +159,8 @@ def test_near_texts_equal_brute_force(spark, monkeypatch):
     for _ in texts:
         for i, j in pairs:
             low[i] = low[j] = min(low[i], low[j])
-    for size in (near_texts.TILE_SHINGLES, 500):
-        monkeypatch.setattr(near_texts, "TILE_SHINGLES", size)
+    for name, size in (("TILE_TEXTS", near_texts.TILE_TEXTS), ("TILE_TEXTS", 3), ("TILE_SHINGLES", 500)):
+        monkeypatch.setattr(near_texts, name, size)
         got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_texts.near_texts(docs).collect()}
         assert got == {i: (len(s), low[i]) for i, s in enumerate(sets)}
     assert near_texts.near_texts(docs.limit(0)).count() == 0
@@ -181,6 +182,18 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_many_short_near_copies_need_little_memory():
+    rng = np.random.default_rng(5)
+    base = rng.integers(1, 1 << 60, 60).astype(np.uint64)
+    sets = [np.unique(np.r_[base[:58], rng.integers(1, 1 << 60, 2).astype(np.uint64)]) for _ in range(5000)]
+    tracemalloc.start()
+    alive = near_texts._possible(np.array([len(s) for s in sets]), [near_texts._bits(s) for s in sets], 80, 100)
+    low = near_texts._link_group(np.arange(5000), np.zeros(5000, int), sets, 80, 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert alive.all() and not low.any() and peak < 350e6, peak
+
+
 def test_documents_with_part_of_a_passage_do_not_hide_its_original(spark):
     texts, want = [], set()
     for g in range(40):
