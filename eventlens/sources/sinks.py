@@ -5,6 +5,18 @@ append-only form.  :func:`write_keyed_batch` stores each micro-batch's changed
 rows under a folder named by the batch id and overwrites that folder, so a
 retried batch replaces its own output instead of duplicating it;
 :func:`read_keyed` takes the newest row per key across batches.
+
+Every ``MERGE_EVERY`` batches the newest rows are merged into a snapshot, so
+reading costs the same after many batches as after a few::
+
+    path/sink_batch=0 ...                      batches before the first merge
+    path/_merged/upto=19/rows                  all keys after batch 19
+    path/_merged/upto=19/later/sink_batch=20   batches since then
+
+A snapshot counts once Spark has marked it complete; a merge that broke off is
+done anew by the next attempt.  Only batches before the one being written are merged, and
+Spark has committed those.  Nothing is deleted: what precedes the last two
+snapshots may be removed by hand or by a rule of the storage.
 """
 
 from __future__ import annotations
@@ -14,13 +26,14 @@ from typing import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.session import ship_library
 from eventlens.sources.changelog import latest_by_key
 
 BATCH_COL = "sink_batch"
+MERGE_EVERY = 20
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -32,9 +45,47 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def write_keyed_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Store one batch of keyed rows; rewriting the same batch id replaces it."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}")
+def merged_upto(spark: SparkSession, path: str) -> int:
+    """The last batch in the newest complete snapshot of a keyed table; -1 without one."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_merged/upto=*/rows/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return max((int(f.getPath().getParent().getParent().getName().split("=")[1]) for f in found or []), default=-1)
+
+
+def write_keyed_batch(df: DataFrame, batch_id: int, path: str, keys: list[str] | None = None,
+                      deleted: Column | None = None) -> None:
+    """Store one batch of keyed rows; rewriting the same batch id replaces it.
+
+    With ``keys``, earlier batches are merged when ``MERGE_EVERY`` of them have come together.  A
+    batch replaces all rows of the keys it holds; ``keys`` may be empty for a table of one value.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    last = merged_upto(spark, path)
+    if last >= batch_id:
+        raise ValueError(f"batch {batch_id} is already part of a snapshot of {path}")
+    if keys is not None and batch_id - last > MERGE_EVERY and merge_batches(spark, path, keys, batch_id - 1, deleted):
+        last = batch_id - 1
+    folder = path if last < 0 else f"{path}/_merged/upto={last}/later"
+    df.write.mode("overwrite").parquet(f"{folder}/{BATCH_COL}={batch_id}")
+
+
+def merge_batches(spark: SparkSession, path: str, keys: list[str], upto: int, deleted: Column | None = None) -> bool:
+    """Write a snapshot of a keyed table after batch ``upto``; False when there is nothing to merge.
+
+    Rows flagged by ``deleted`` are left out, as no older row of their key is read any more.
+    """
+    if merged_upto(spark, path) == upto:
+        return True
+    rows = earlier_batches(spark, path, upto + 1)
+    if rows is None:
+        return False
+    rows = newest_rows(rows, keys)
+    if deleted is not None:
+        rows = rows.filter(~F.coalesce(deleted, F.lit(False)))
+    if keys:  # neighbouring keys share files, so a filter on their range skips the rest
+        rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_merged/upto={upto}/rows")
+    return True
 
 
 def read_keyed(spark: SparkSession, path: str, keys: list[str], deleted=None) -> DataFrame:
@@ -43,8 +94,7 @@ def read_keyed(spark: SparkSession, path: str, keys: list[str], deleted=None) ->
     Within a batch every key appears once; across batches the later batch
     wins.  Rows flagged by ``deleted`` (tombstones) remove their key.
     """
-    rows = spark.read.parquet(path)
-    last = latest_by_key(rows, keys, BATCH_COL, deleted=deleted)
+    last = latest_by_key(_written(spark, path), keys, BATCH_COL, deleted=deleted)
     return last.drop(BATCH_COL)
 
 
@@ -96,23 +146,53 @@ def discard(records: list[dict]) -> None:
     return None
 
 
-def earlier_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """Rows that batches with an id below ``before`` wrote, or None when nothing was written yet."""
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        rows = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise  # unreadable state must stop the job, not restart it from nothing
         return None
-    return rows.filter(F.col(BATCH_COL) < before)
+
+
+def earlier_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the batches with an id below ``before``, or None when nothing was written yet.
+
+    Of merged batches only the newest rows of each key are left.
+    """
+    path, last = path.rstrip("/"), merged_upto(spark, path)
+    if before is not None and last >= before:
+        raise ValueError(f"batches from {before} to {last} are already part of a snapshot of {path}")
+    if last < 0:
+        rows = _read_if_there(spark, path)
+    else:
+        rows = spark.read.parquet(f"{path}/_merged/upto={last}/rows")
+        later = _read_if_there(spark, f"{path}/_merged/upto={last}/later")
+        rows = rows if later is None else rows.unionByName(later)
+    return rows if rows is None or before is None else rows.filter(F.col(BATCH_COL) < before)
+
+
+def _written(spark: SparkSession, path: str) -> DataFrame:
+    rows = earlier_batches(spark, path)
+    if rows is None:
+        raise ValueError(f"no batch was written to {path}")
+    return rows
+
+
+def newest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For every key (null is one, too) the rows of the latest batch that wrote it."""
+    newest = rows.groupBy(*(F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys))).agg(F.max(BATCH_COL).alias("_newest"))
+    same = F.col(BATCH_COL) == F.col("_newest")
+    for i, k in enumerate(keys):
+        same &= F.col(k).eqNullSafe(F.col(f"_key_{i}"))
+    return rows.join(newest, same, "left_semi")
 
 
 def latest_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """For every key the rows of the latest batch that wrote it."""
-    latest = rows.groupBy(*keys).agg(F.max(BATCH_COL).alias(BATCH_COL))
-    return rows.join(latest, on=[*keys, BATCH_COL], how="inner").drop(BATCH_COL)
+    """:func:`newest_rows` without the id of their batch."""
+    return newest_rows(rows, keys).drop(BATCH_COL)
 
 
 def read_replaced_groups(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current rows of a sink where each batch replaces all rows of the keys it wrote."""
-    return latest_groups(spark.read.parquet(path), keys)
+    return latest_groups(_written(spark, path), keys)

@@ -54,20 +54,20 @@ def start_daily_pv_uv(access: DataFrame, root: str, checkpoint: str,
         if old is not None:
             delta = (delta.join(old.withColumnRenamed("pv_min", "old"), ["do_date", "do_min"], "left")
                      .select("do_date", "do_min", (F.col("pv_min") + F.coalesce("old", F.lit(0))).alias("pv_min")))
-        write_keyed_batch(delta, batch_id, views_path)
+        write_keyed_batch(delta, batch_id, views_path, ["do_date", "do_min"])
         firsts = (cells.filter(F.col("user_id").isNotNull()).groupBy("do_date", "user_id")
                   .agg(F.min("do_min").alias("first_min")))
         old_u = _state(spark, users_path, ["do_date", "user_id"], batch_id)
         if old_u is not None:
             firsts = (firsts.join(old_u.withColumnRenamed("first_min", "old"), ["do_date", "user_id"], "left")
                       .select("do_date", "user_id", F.least("first_min", "old").alias("first_min")))
-        write_keyed_batch(firsts, batch_id, users_path)
+        write_keyed_batch(firsts, batch_id, users_path, ["do_date", "user_id"])
         views = _state(spark, views_path, ["do_date", "do_min"], batch_id + 1).join(days, "do_date")
         users = _state(spark, users_path, ["do_date", "user_id"], batch_id + 1).join(days, "do_date")
         rows = (views.select("do_date", "do_min", F.col("pv_min").alias("_n"), F.lit(None).cast("string").alias("user_id"))
                 .unionByName(users.select("do_date", F.col("first_min").alias("do_min"), F.lit(0).cast("long").alias("_n"), "user_id")))
         result = _day_rows(rows).withColumn("write_time", F.current_timestamp())
-        write_keyed_batch(result, batch_id, result_path)
+        write_keyed_batch(result, batch_id, result_path, ["do_date", "do_min"])
         cells.unpersist()
 
     return (labelled.writeStream.option("checkpointLocation", checkpoint)

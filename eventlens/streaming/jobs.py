@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,11 +49,14 @@ def start_append(df: DataFrame, path: str, checkpoint: str, partition_by: list[s
 
 
 def start_keyed(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                mode: str = "update",
-                transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
-    """Write each micro-batch's changed keyed rows so that retries overwrite, never duplicate."""
+                mode: str = "update", transform: Callable[[DataFrame], DataFrame] | None = None,
+                keys: list[str] | None = None, deleted: Column | None = None) -> StreamingQuery:
+    """Write each micro-batch's changed keyed rows so that retries overwrite, never duplicate.
+
+    With ``keys`` the batches are merged now and then; rows flagged by ``deleted`` end their key.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_keyed_batch(transform(batch) if transform else batch, batch_id, path)
+        write_keyed_batch(transform(batch) if transform else batch, batch_id, path, keys, deleted)
     return _writer(df, checkpoint, trigger, mode).foreachBatch(sink).start()
 
 
@@ -110,15 +113,16 @@ def start_hot_items(log: DataFrame, path: str, checkpoint: str, delay: str | Non
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(epoch_millis("window_end").alias("window_end_ms"), "item_id", "views").persist()
+        first, last = changed.agg(F.min("window_end_ms"), F.max("window_end_ms")).first()
         old = earlier_batches(batch.sparkSession, path, batch_id)
         counts = changed
-        if old is not None:
-            old = latest_groups(old, ["window_end_ms"]).join(
+        if old is not None and first is not None:
+            old = latest_groups(old.filter(F.col("window_end_ms").between(first, last)), ["window_end_ms"]).join(
                 changed.select("window_end_ms").distinct(), "window_end_ms", "left_semi")
             counts = (changed.unionByName(old.select("window_end_ms", "item_id", "views"))
                       .groupBy("window_end_ms", "item_id").agg(F.max("views").alias("views")))
         write_keyed_batch(top_n(counts, ["window_end_ms"], [F.col("views").desc(), F.col("item_id").asc()], n),
-                          batch_id, path)
+                          batch_id, path, ["window_end_ms"])
         changed.unpersist()
 
     return _writer(item_window_counts(log, delay), checkpoint, trigger, "update").foreachBatch(sink).start()
@@ -145,7 +149,7 @@ def start_ranking_revisions(log: DataFrame, root: str, checkpoint: str,
         fresh = panes.filter(F.col(BATCH_COL) == batch_id).select("pane").distinct()
         windows = fresh.select(F.explode(pane_windows("pane")).alias("window_end")).distinct()
         newest = earlier_batches(spark, newest_path, batch_id + 1)
-        write_keyed_batch(ranking_revisions(panes, newest, windows), batch_id, out_path)
+        write_keyed_batch(ranking_revisions(panes, newest, windows), batch_id, out_path, ["window_end_ms"])
 
     return _writer(log, checkpoint, trigger).foreachBatch(sink).start()
 
@@ -309,6 +313,6 @@ def start_price_left_join(lookups: DataFrame, changes: DataFrame, root: str, che
                                                       F.col("op_ts").alias("r_op_ts"), "total_price")
         pairs = left.join(right, "id", "left").select("id", "l_offset", "l_op_ts", "r_offset",
                                                       "r_op_ts", "total_price")
-        write_keyed_batch(pairs, batch_id, result)
+        write_keyed_batch(pairs, batch_id, result, ["id"])
 
     return _writer(tagged, checkpoint, trigger).foreachBatch(sink).start()

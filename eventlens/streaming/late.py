@@ -48,8 +48,8 @@ def start_late_page_view_routing(log: DataFrame, root: str, checkpoint: str, del
                       .select("_h", (F.col("pv") + F.coalesce("_old", F.lit(0))).alias("pv")))
         write_keyed_batch(counts.select("_h", seconds_ts("_h").alias("window_start"),
                                         seconds_ts(F.col("_h") + HOUR).alias("window_end"), "pv"),
-                          batch_id, hourly)
-        write_keyed_batch(rows.agg(F.max("ts_s").alias("max_ts")), batch_id, marks)
+                          batch_id, hourly, ["_h"])
+        write_keyed_batch(rows.agg(F.greatest(F.max("ts_s"), F.lit(seen)).alias("max_ts")), batch_id, marks, [])
         tagged.unpersist()
 
     return (log.writeStream.option("checkpointLocation", checkpoint)
@@ -88,10 +88,10 @@ def start_running_visitors(log: DataFrame, root: str, checkpoint: str,
                                          (F.col("_n") + F.lit(carried)).cast("long").alias("uv_so_far")),
                           batch_id, result)
         new_users = flagged.filter(F.col("_first") == 1).select("user_id")
-        write_keyed_batch(new_users, batch_id, users)
-        added = spark.read.parquet(f"{users}/{BATCH_COL}={batch_id}").count()
+        write_keyed_batch(new_users, batch_id, users, ["user_id"])
+        added = earlier_batches(spark, users, batch_id + 1).filter(F.col(BATCH_COL) == batch_id).count()
         write_keyed_batch(spark.range(1).select(F.lit(carried + added).cast("long").alias("uv")),
-                          batch_id, totals)
+                          batch_id, totals, [])
         flagged.unpersist()
 
     return (log.writeStream.option("checkpointLocation", checkpoint)
