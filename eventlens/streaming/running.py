@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from eventlens.streaming.stateful import _use_rocksdb
+from eventlens.streaming.stateful import use_rocksdb
 
 
 class RowRuleProcessor(StatefulProcessor):
@@ -142,7 +142,7 @@ def running_stream(df: DataFrame, keys: list[str], ts_ms: str, seq: str, fields:
 
     Column names passed to the processor must not start with an underscore.
     """
-    _use_rocksdb(df)
+    use_rocksdb(df)
     out_cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     columns = list(dict.fromkeys([ts_ms, seq, *fields]))
     feed = (df.withColumn("_wm", F.timestamp_millis(F.col(ts_ms))).withWatermark("_wm", delay)
@@ -267,7 +267,7 @@ class DistinctSoFarProcessor(StatefulProcessor):
 def hourly_hashed_visitors_running_stream(log: DataFrame, delay: str = "1 minute") -> DataFrame:
     """After every page view with a user (arrival order), its hour's distinct hash positions so far."""
     from eventlens.operators.aggregates import user_hash_position
-    _use_rocksdb(log)
+    use_rocksdb(log)
     views = (log.filter((F.col("behavior") == "pv") & F.col("user_id").isNotNull())
              .select((F.col("ts_s") - F.pmod("ts_s", F.lit(3600))).alias("hour"), "ingest_ms", "log_offset",
                      user_hash_position("user_id").alias("pos")))

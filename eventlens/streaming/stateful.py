@@ -26,7 +26,7 @@ from eventlens.session import ship_library
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _use_rocksdb(df: DataFrame) -> None:
+def use_rocksdb(df: DataFrame) -> None:
     """Select the RocksDB state store and make the package importable on executors."""
     ship_library(df.sparkSession)
     conf = df.sparkSession.conf
@@ -92,7 +92,7 @@ class RuleProcessor(StatefulProcessor):
 def rising_alert_stream(readings: DataFrame, hold: int = 5000, mode: str = "baseline",
                         delay: str = "10 minutes") -> DataFrame:
     """Streaming rising-level alerts per sensor: sensor_id, alert_ts_ms."""
-    _use_rocksdb(readings)
+    use_rocksdb(readings)
     feed = readings.withWatermark("ts", delay).select("sensor_id", "ts", "ts_ms", "line_no", "vc")
     processor = RuleProcessor(RisingRule(hold, mode), ["sensor_id", "alert_ts_ms"],
                               ts="ts_ms", seq="line_no", value="vc")
@@ -149,7 +149,7 @@ class FollowUpProcessor(StatefulProcessor):
 def followup_stream(readings: DataFrame, after: int = 5000, delay: str = "10 minutes",
                     first_only: bool = False) -> DataFrame:
     """Streaming follow-ups: readings passed through (kind 'reading') and due times (kind 'followup')."""
-    _use_rocksdb(readings)
+    use_rocksdb(readings)
     feed = readings.withWatermark("ts", delay).select("sensor_id", "ts", "ts_ms")
     return feed.groupBy("sensor_id").transformWithStateInPandas(
         FollowUpProcessor(after, first_only), "sensor_id string, ts_ms long, kind string", "append",
@@ -166,7 +166,7 @@ def pay_monitor_stream(orders: DataFrame, within_s: int = 900, delay: str = "1 h
 
     from eventlens.operators.patterns import PayRule
 
-    _use_rocksdb(orders)
+    use_rocksdb(orders)
     events = (orders.filter(F.col("event_type").isin("create", "pay"))
               .select("order_id", F.timestamp_seconds("ts_s").alias("event_ts"),
                       (F.col("ts_s") * 1000).alias("ts_ms"),
@@ -259,7 +259,7 @@ def asof_price_stream(lookups: DataFrame, changes: DataFrame, delay: str = "10 m
     """
     from pyspark.sql import functions as F
 
-    _use_rocksdb(lookups)
+    use_rocksdb(lookups)
     l = (lookups.withWatermark("op_ts", delay)
          .select("id", "op_ts", F.lit(1).alias("tag"), F.col("kafka_offset").alias("offset"),
                  F.lit(None).cast("double").alias("total_price")))
@@ -283,48 +283,3 @@ def start_rising_alerts(readings: DataFrame, alerts_path: str, readings_path: st
                           checkpoint.rstrip("/") + "/alerts", trigger=trigger)
     echo = start_append(readings, readings_path, checkpoint.rstrip("/") + "/readings", trigger=trigger)
     return alerts, echo
-
-
-def start_pay_monitor(orders: DataFrame, root: str, checkpoint: str, within_s: int = 900,
-                      trigger: dict | None = None):
-    """Create-then-pay monitor with paid orders and timeouts as two outputs, right for late rows too.
-
-    A timeout is written once the log's event time has reached its deadline.  Each micro-batch
-    rewrites all rows of the orders it touches or whose deadline has passed since, so a late payment
-    withdraws the timeout.  Read ``root``/paid and ``root``/timeout with :func:`read_monitor`.
-    """
-    from pyspark.sql import functions as F
-
-    from eventlens.plans.orders import pay_monitor
-    from eventlens.sources.sinks import earlier_batches, write_keyed_batch
-
-    events, clock = f"{root.rstrip('/')}/events", f"{root.rstrip('/')}/clock"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_keyed_batch(batch, batch_id, events)
-        write_keyed_batch(batch.agg(F.max("ts_s").alias("now")), batch_id, clock)
-        times = earlier_batches(spark, clock, batch_id + 1)
-        before, now = times.agg(F.max(F.when(F.col("sink_batch") < batch_id, F.col("now"))), F.max("now")).first()
-        if now is None:
-            return
-        seen = earlier_batches(spark, events, batch_id + 1)
-        due = F.col("ts_s") <= now - within_s
-        if before is not None:
-            due &= F.col("ts_s") > before - within_s
-        touched = seen.filter((F.col("sink_batch") == batch_id) | due).select("order_id").distinct().persist()
-        rows = pay_monitor(seen.join(touched, "order_id", "left_semi"), within_s).persist()
-        for status in ("paid", "timeout"):
-            mine = rows.filter((F.col("status") == status) & ((F.col("status") == "paid") | (F.col("deadline_ts_s") <= now)))
-            write_keyed_batch(touched.join(mine, "order_id", "left"), batch_id, f"{root.rstrip('/')}/{status}")
-        rows.unpersist()
-        touched.unpersist()
-
-    return (orders.select("order_id", "event_type", "ts_s").writeStream.option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "5 seconds"})).foreachBatch(sink).start())
-
-
-def read_monitor(spark, path: str) -> DataFrame:
-    """Current rows of one output of :func:`start_pay_monitor`; an order without rows has a blank one."""
-    from eventlens.sources.sinks import read_replaced_groups
-    return read_replaced_groups(spark, path, ["order_id"]).filter("create_ts_s is not null")

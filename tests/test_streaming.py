@@ -106,7 +106,7 @@ def test_window_counts_streams_count_late_rows(spark, sf001, scratch):
 def test_pay_monitor_stream_counts_late_rows(spark, sf001, scratch):
     from eventlens.plans import orders
     from eventlens.schemas import ORDER_EVENTS
-    from eventlens.streaming.stateful import read_monitor, start_pay_monitor
+    from eventlens.streaming.corrections import read_monitor, start_pay_monitor
     log = read_table(spark, sf001, "order_events")
     # a far-future order, made up for the test, lets every deadline pass
     log = log.unionByName(spark.createDataFrame([(-1, "create", None, 9_000_000_000)], ORDER_EVENTS))
