@@ -156,6 +156,39 @@ def followup_stream(readings: DataFrame, after: int = 5000, delay: str = "10 min
         "EventTime")
 
 
+class ArrivalFollowUps(StatefulProcessor):
+    """A follow-up some time after each arrival, by the clock; one per key and due time."""
+
+    def __init__(self, after: int):
+        self.after = after
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues):
+        for _ in rows:  # Spark needs the rows read
+            pass
+        self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.after)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        yield pd.DataFrame({"sensor_id": [key[0]], "due_ms": [expiredTimerInfo.getExpiryTimeInMs()]})
+
+    def close(self) -> None:
+        pass
+
+
+def arrival_followup_stream(readings: DataFrame, after: int = 5000) -> DataFrame:
+    """Streaming follow-ups due ``after`` milliseconds past a reading's arrival: sensor_id, due_ms.
+
+    Readings of a sensor that one micro-batch takes in arrive together and share a follow-up.  Timers
+    lie in the checkpoint: those that fall due while the query is down fire when it runs again.
+    """
+    use_rocksdb(readings)
+    return readings.select("sensor_id").groupBy("sensor_id").transformWithStateInPandas(
+        ArrivalFollowUps(after), "sensor_id string, due_ms long", "append", "ProcessingTime")
+
+
 def pay_monitor_stream(orders: DataFrame, within_s: int = 900, delay: str = "1 hour") -> DataFrame:
     """Streaming create-then-pay monitor: a row per create, 'paid' or 'timeout' at its deadline.
 

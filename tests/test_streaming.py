@@ -359,6 +359,54 @@ def test_late_routing_stream_equals_batch(spark, sf001, scratch):
     same_rows(traffic.on_time_page_views(spark, sf001), hourly)
 
 
+def test_late_readings_go_to_a_side_output_and_correct_counts(spark, sf001, scratch):
+    from eventlens.streaming.late import read_reading_counts, start_late_reading_routing
+    root, ckpt = os.path.join(scratch, "late"), os.path.join(scratch, "ckpt")
+    files = write_parts(read_table(spark, sf001, "sensor_lines"), os.path.join(scratch, "src"), "ingest_ms", 6)
+    for part in (slice(0, 3), slice(3, None)):
+        publish(files[part], os.path.join(scratch, "in"), part.start)
+        stream = spark.readStream.schema(SENSOR_LINES).option("maxFilesPerTrigger", 1).parquet(os.path.join(scratch, "in"))
+        start_late_reading_routing(sensor_readings(stream), root, ckpt, trigger=ONCE).awaitTermination()
+    late = sensors.late_reading_routing(spark, sf001).filter("is_late").drop("is_late")
+    side = spark.read.parquet(os.path.join(root, "late")).drop("sink_batch")
+    assert side.count() > 0
+    same_rows(late, side)
+    on_time = read_reading_counts(spark, root)
+    same_rows(sensors.on_time_reading_counts(spark, sf001), on_time)
+    same_rows(sensors.sensor_window_corrections(spark, sf001), read_reading_counts(spark, root, corrections=True))
+    assert on_time.agg(F.sum("n")).first()[0] + side.count() == sensors.sensor_feed_ingest(spark, sf001).count()
+
+
+def test_arrival_followups_come_by_the_clock_and_survive_a_restart(spark, scratch):
+    import time
+
+    from eventlens.streaming.stateful import arrival_followup_stream
+    watched, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+
+    def run(sensor: str, index: int, want: int) -> list:
+        """Run the live query for one new file until ``want`` follow-ups are written (readings made up for the test)."""
+        spark.createDataFrame([(sensor, 1), (sensor, 2)], "sensor_id string, vc long").coalesce(1).write.parquet(
+            os.path.join(scratch, sensor))
+        publish([os.path.join(scratch, sensor, f) for f in os.listdir(os.path.join(scratch, sensor)) if f.endswith(".parquet")],
+                watched, index)
+        stream = spark.readStream.schema("sensor_id string, vc long").parquet(watched)
+        query = jobs.start_append(arrival_followup_stream(stream, 20_000), out, ckpt, trigger={"processingTime": "1 second"})
+        deadline, got = time.time() + 60, []
+        while time.time() < deadline:
+            time.sleep(0.5)
+            taken = any(p["numInputRows"] for p in query.recentProgress)
+            got = spark.read.schema("sensor_id string, due_ms long").parquet(out).collect() if taken else []
+            if taken and len(got) >= want:
+                break
+        query.stop()
+        return got
+
+    started = time.time() * 1000
+    assert run("a", 0, 0) == []
+    got = sorted(run("b", 1, 2), key=lambda r: r.due_ms)
+    assert [r.sensor_id for r in got] == ["a", "b"] and got[0].due_ms >= started + 20_000
+
+
 def test_left_join_stream_replaces_touched_keys(spark, sf001, scratch):
     from eventlens.schemas import PRICE_CHANGELOG
     from eventlens.sources.sinks import read_replaced_groups
