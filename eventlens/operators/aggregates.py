@@ -70,24 +70,18 @@ def day_to_date(df: DataFrame, day: str, slot: str, user: str) -> DataFrame:
     """Day-to-date views and distinct users at every active slot of each day.
 
     For each (day, slot) holding a row: ``pv`` counts rows of that day at or
-    before the slot, ``uv`` counts distinct non-null users among them.  Rows
-    are reduced to per-slot counts and to each user's first slot of the day
-    (partial aggregations) before the per-day running sums, so the running
-    window sees at most one row per active slot.
+    before the slot, ``uv`` counts distinct non-null users among them.  The
+    input is read once and reduced to one row per slot and user; each user's
+    first slot of the day is flagged among those, so no window sees more than
+    a day's slots of one user, or one row per active slot.
     """
-    # One pass over the input: both branches below read this pre-aggregate,
-    # so Spark computes (and shuffles) it once and reuses the exchange.
     cells = df.groupBy(day, slot, user).agg(F.count(F.lit(1)).alias("_n"))
-    views = cells.groupBy(day, slot).agg(F.sum("_n").alias("_pv"))
-    firsts = (cells.filter(F.col(user).isNotNull()).groupBy(day, user)
-              .agg(F.min(slot).alias(slot))
-              .groupBy(day, slot).agg(F.count(F.lit(1)).alias("_nu")))
-    per_slot = views.join(firsts, on=[day, slot], how="left")
+    first = F.min(slot).over(Window.partitionBy(day, user)) == F.col(slot)
+    per_slot = (cells.withColumn("_new", (first & F.col(user).isNotNull()).cast("long"))
+                .groupBy(day, slot).agg(F.sum("_n").alias("_pv"), F.sum("_new").alias("_nu")))
     w = Window.partitionBy(day).orderBy(slot).rowsBetween(Window.unboundedPreceding, 0)
-    return per_slot.select(
-        day, slot,
-        F.sum("_pv").over(w).cast("long").alias("pv"),
-        F.coalesce(F.sum("_nu").over(w), F.lit(0)).cast("long").alias("uv"))
+    return per_slot.select(day, slot, F.sum("_pv").over(w).cast("long").alias("pv"),
+                           F.sum("_nu").over(w).cast("long").alias("uv"))
 
 
 def hour_start(seconds: str | Column) -> Column:

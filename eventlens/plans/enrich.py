@@ -17,20 +17,20 @@ def dimension_snapshots(users: DataFrame) -> DataFrame:
 def assign_snapshot(events: DataFrame, snapshot_times: DataFrame, ts: str) -> DataFrame:
     """Add ``snapshot_ts``: the latest snapshot at or before ``ts``, or the first one for earlier rows.
 
-    Each snapshot is listed under every day it is in force, so events meet only the snapshots of
-    their own day.  Times outside the schedule count as its first or last day.
+    The schedule is one sorted array, which every event searches by halving steps, so an event costs
+    about the same with a snapshot every five seconds (half a million a month) as with one a day.
     """
-    def day(c):
-        return F.unix_date(F.to_date(c))
-
-    first, last = (snapshot_times.agg(f("snapshot_ts")).scalar() for f in (F.min, F.max))
-    schedule = snapshot_times.select("snapshot_ts", F.lead("snapshot_ts").over(Window.orderBy("snapshot_ts")).alias("_next"))
-    schedule = schedule.withColumn("_day", F.explode(F.sequence(
-        day("snapshot_ts"), day(F.coalesce("_next", "snapshot_ts")))))
-    placed = events.withColumn("_at", F.greatest(ts, first)).withColumn("_day", F.least(day("_at"), day(last)))
-    return (placed.join(schedule, "_day")
-            .filter((F.col("_at") >= F.col("snapshot_ts")) & (F.col("_next").isNull() | (F.col("_at") < F.col("_next"))))
-            .drop("_day", "_at", "_next"))
+    schedule = snapshot_times.agg(F.sort_array(F.collect_set("snapshot_ts")).alias("times")).select(
+        F.struct("times", F.size("times").alias("n"))).scalar()
+    steps = F.array(*(F.lit(1 << k) for k in range(24, -1, -1)))
+
+    def advance(at, step):
+        """Take the step if the snapshot there is still not after the event."""
+        further = (at + step < F.col("_schedule.n")) & (F.get("_schedule.times", at + step) <= F.col(ts))
+        return F.when(further, at + step).otherwise(at)
+
+    placed = events.withColumn("_schedule", schedule)
+    return placed.withColumn("snapshot_ts", F.get("_schedule.times", F.aggregate(steps, F.lit(0), advance))).drop("_schedule")
 
 
 def enrich(events: DataFrame, users: DataFrame) -> DataFrame:

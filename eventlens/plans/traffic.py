@@ -16,8 +16,7 @@ from eventlens.functions.time import floor_to, seconds_ts
 from eventlens.operators.aggregates import (approx_distinct, count_by,
                                             distinct_count, salted_count, user_hash_position)
 from eventlens.operators.lateness import tag_late
-from eventlens.operators.prefix import (balanced_blocks, blocked_prefix, first_occurrence_flag,
-                                        time_block)
+from eventlens.operators.prefix import blocked_prefix, running_distinct, time_block
 from eventlens.operators.ranking import top_n
 from eventlens.operators.revisions import (arrival_panes, arrival_progress, ranking_revisions,
                                            with_arrival_batch)
@@ -178,10 +177,8 @@ SELECT count(DISTINCT user_id) AS uv FROM behavior_log WHERE behavior = 'pv'
 def running_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     """After every page view (arrival order), distinct users seen so far."""
     views = page_views(spark, base_dir).select("log_offset", "user_id", "ingest_ms")
-    flagged = first_occurrence_flag(views, [], "user_id", ["ingest_ms"], "log_offset")
-    scanned = blocked_prefix(balanced_blocks(flagged, "ingest_ms"), [], ["ingest_ms", "log_offset"], F.col("_block"),
-                             F.col("_first").cast("long"), "sum", "uv_so_far")
-    return scanned.select("log_offset", "user_id", F.col("uv_so_far").cast("long"))
+    return running_distinct(views, [], "user_id", ["ingest_ms", "log_offset"], ARRIVAL_BLOCK_MS, "uv_so_far").select(
+        "log_offset", "user_id", "uv_so_far")
 
 
 RUNNING_UNIQUE_VISITORS_SQL = """
@@ -257,12 +254,8 @@ FROM behavior_log WHERE behavior = 'pv' AND user_id IS NOT NULL GROUP BY ALL
 def hourly_unique_visitors_hashed_running(spark: SparkSession, base_dir: str) -> DataFrame:
     """After every page view with a user (arrival order), its hour's distinct hash positions so far."""
     viewers = _viewers(spark, base_dir).withColumn("_pos", user_hash_position("user_id"))
-    flagged = first_occurrence_flag(viewers, ["_h"], "_pos", ["ingest_ms"], "log_offset")
-    scanned = blocked_prefix(flagged, ["_h"], ["ingest_ms", "log_offset"],
-                             time_block("ingest_ms", ARRIVAL_BLOCK_MS),
-                             F.col("_first").cast("long"), "sum", "uv_bits_so_far")
-    return scanned.select("log_offset", seconds_ts("_h").alias("window_start"),
-                          F.col("uv_bits_so_far").cast("long"))
+    return running_distinct(viewers, ["_h"], "_pos", ["ingest_ms", "log_offset"], ARRIVAL_BLOCK_MS, "uv_bits_so_far").select(
+        "log_offset", seconds_ts("_h").alias("window_start"), "uv_bits_so_far")
 
 
 HOURLY_UNIQUE_VISITORS_HASHED_RUNNING_SQL = f"""

@@ -18,12 +18,12 @@ from eventlens.schemas import ACCESS_ALIASES, ACCESS_FIELDS
 def is_json_object(c: str | Column) -> Column:
     """True when the text is one complete JSON object and nothing else.
 
-    The key reader stops after the first object and takes single quotes, so the text must also be
-    the only element of an array and begin with a double-quoted key.
+    The strict parser refuses single quotes and raw control characters but stops after the first
+    object, so the text must also be the only element of an array.
     """
     c = F.col(c) if isinstance(c, str) else c
     alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(c).isNotNull() & alone & c.rlike(r'^\s*\{\s*["}]'), F.lit(False))
+    return F.coalesce(F.json_object_keys(c).isNotNull() & alone & F.try_parse_json(c).isNotNull(), F.lit(False))
 
 
 def normalize_json(df: DataFrame, col: str, fields: list[str],

@@ -38,9 +38,14 @@ MERGE_EVERY = 20
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "append") -> None:
-    """Write rows as a Parquet table, optionally partitioned (e.g. by event_date)."""
+    """Write rows as a Parquet table, optionally partitioned (e.g. by event_date).
+
+    Rows of a partition value are brought together first, and large values split again, so the number of
+    files follows the data and not the number of tasks times values.
+    """
     writer = df.write.mode(mode)
     if partition_by:
+        writer = df.hint("rebalance", *partition_by).write.mode(mode)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 

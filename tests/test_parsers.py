@@ -22,6 +22,6 @@ def test_only_a_trailing_run_of_separators_goes(spark):
 
 def test_json_object_stands_alone(spark):
     values = ['{"user_id":"1"}', ' {} ', '{"user_id":"1"} garbage', '{"a":1}{"b":2}', '{"a":1},{"b":2}',
-              "{'user_id':'1'}", '{"a":', "[1]", "", None]
+              "{'user_id':'1'}", """{"a":'x'}""", '{"a":"b\tc"}', '{"a":', "[1]", "", None]
     got = spark.createDataFrame([(v,) for v in values], "v string").select(is_json_object("v")).collect()
-    assert [r[0] for r in got] == [True, True] + [False] * 8
+    assert [r[0] for r in got] == [True, True] + [False] * 10
