@@ -9,6 +9,8 @@ same results in plain SQL over tables registered under their names.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ from eventlens.operators.prefix import blocked_prefix, running_distinct, time_bl
 from eventlens.operators.ranking import top_n
 from eventlens.operators.revisions import (arrival_panes, arrival_progress, ranking_revisions,
                                            with_arrival_batch)
+from eventlens.operators.sketches import rolling_estimates, visitor_sketches
 from eventlens.operators.windows import sliding_count, window_count
+from eventlens.session import checkpoint_dir
 from eventlens.sources.ingest import behavior_rows
 from eventlens.sources.tables import read_table
 
@@ -386,3 +390,13 @@ SELECT *, CASE WHEN user_id IS NULL THEN 'user_id' WHEN item_id IS NULL THEN 'it
 FROM behavior_log
 WHERE user_id IS NULL OR item_id IS NULL OR category_id IS NULL OR behavior IS NULL OR ts_s IS NULL
 """
+
+
+def rolling_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated visitors of the last 24 hours and 7 days at every hour with traffic.
+
+    The log is read once to store its hourly summaries; the result comes from those alone.
+    """
+    path = f"{checkpoint_dir(spark).rstrip('/')}/visitor_sketches/{uuid.uuid4().hex}"
+    visitor_sketches(read_table(spark, base_dir, "behavior_log")).write.parquet(path)
+    return rolling_estimates(spark.read.parquet(path))

@@ -28,6 +28,7 @@ from eventlens.functions.time import epoch_millis, floor_to, millis_ts, seconds_
 from eventlens.operators.ranking import top_n
 from eventlens.operators.revisions import (arrival_panes, arrival_progress, pane_windows, ranking_revisions,
                                            with_arrival_batch)
+from eventlens.operators.sketches import merged_sketches, visitor_sketches
 from eventlens.sources.sinks import BATCH_COL, earlier_batches, latest_groups, write_keyed_batch
 from eventlens.sources.topics import avro_prices
 
@@ -316,3 +317,20 @@ def start_price_left_join(lookups: DataFrame, changes: DataFrame, root: str, che
         write_keyed_batch(pairs, batch_id, result, ["id"])
 
     return _writer(tagged, checkpoint, trigger).foreachBatch(sink).start()
+
+
+def start_visitor_sketches(log: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep one visitor summary per hour; late rows update that of their hour.
+
+    Read them with ``read_keyed(spark, path, ['hour'])`` and answer any range of hours with
+    :mod:`eventlens.operators.sketches`.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = visitor_sketches(batch)
+        old = earlier_batches(batch.sparkSession, path, batch_id)
+        if old is not None:
+            old = latest_groups(old, ["hour"]).join(fresh.select("hour"), "hour", "left_semi")
+            fresh = merged_sketches(fresh.unionByName(old))
+        write_keyed_batch(fresh, batch_id, path, ["hour"])
+
+    return _writer(log, checkpoint, trigger).foreachBatch(sink).start()
