@@ -25,5 +25,5 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int,
              .agg(F.min(label).alias("__y"), F.max(label).alias("__y2")).filter("__y = __y2")
              .orderBy(F.xxhash64("__id"), "__id").limit(limit).select("__id", F.col("__y").cast("int").alias("__y")))
     # At most `limit` narrow rows, so the sample is sent to every task that reads texts.
-    return docs.join(F.broadcast(known), F.col(id_col) == F.col("__id")).select(
-        F.col("__id").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"), F.col("__y").alias("y"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
+    return texts.join(F.broadcast(known), F.col("id") == F.col("__id")).select("id", "text", F.col("__y").alias("y"))

@@ -72,13 +72,60 @@ def telling_terms(rows: list[np.ndarray], y: np.ndarray, least_docs: int, eviden
     return (n >= least_docs) & (ratio >= evidence)
 
 
+def _likelihood_gain(hits: np.ndarray, n: np.ndarray, other_hits: np.ndarray, other_n: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio (G) of two shares against one common share; 0 where a side is empty."""
+    def entropy(k, total):
+        k, total = np.maximum(k, 0), np.maximum(total, 1)
+        rest = total - k
+        return k * np.log(np.maximum(k, 1) / total) + rest * np.log(np.maximum(rest, 1) / total)
+    gain = 2 * (entropy(hits, n) + entropy(other_hits, other_n) - entropy(hits + other_hits, n + other_n))
+    return np.where((n > 0) & (other_n > 0), gain, 0)
+
+
+def meeting_terms(rows: list[np.ndarray], y: np.ndarray, evidence: float, most: int) -> np.ndarray:
+    """True for terms that tell something beside another one that neither of them tells alone.
+
+    Documents with both terms are compared with those that lack one of them, either way round.  The
+    ``most`` frequent terms are tried, all pairs of them.
+    """
+    size = 1 << TERM_BITS
+    counts = np.bincount(np.concatenate(rows), minlength=size)
+    tried = np.argsort(-counts, kind="stable")[:most]
+    tried = tried[counts[tried] > 0]
+    if not len(tried):
+        return np.zeros(size, bool)
+    column = np.full(size, -1)
+    column[tried] = np.arange(len(tried))
+    both = {kind: np.zeros((len(tried), len(tried)), np.float32) for kind in (0, 1)}
+    for kind, total in both.items():
+        mine = [column[r] for r, label in zip(rows, y) if label == kind]
+        for at in range(0, len(mine), 1000):
+            x = np.zeros((len(mine[at:at + 1000]), len(tried)), np.float32)
+            for i, ids in enumerate(mine[at:at + 1000]):
+                x[i, ids[ids >= 0]] = 1
+            total += x.T @ x
+    toxic, alone, found = both[1], both[0].diagonal() + both[1].diagonal(), np.zeros(size, bool)
+    for at in range(0, len(tried), 256):
+        part = slice(at, at + 256)
+        hits, n = toxic[part].astype(float), (both[0][part] + toxic[part]).astype(float)
+        without_second = _likelihood_gain(hits, n, toxic.diagonal()[part, None] - hits, alone[part, None] - n)
+        without_first = _likelihood_gain(hits, n, toxic.diagonal()[None] - hits, alone[None] - n)
+        a, b = np.nonzero(np.minimum(without_second, without_first) >= evidence)
+        found[tried[a + at]] = found[tried[b]] = True
+    return found
+
+
 def fit_factors(rows: list[np.ndarray], y: np.ndarray, rank: int = 4, epochs: int = 8, batch: int = 128,
-                rate: float = 0.04, least_docs: int = 3, evidence: float = 10.0,
-                vector_rate: float = 0.05) -> FactorModel:
+                rate: float = 0.04, least_docs: int = 3, evidence: float = 10.0, pair_evidence: float = 40.0,
+                pair_terms: int = 2000, pair_rate: float = 0.2,
+                least_steps: int = 2000) -> FactorModel:
     """Logistic loss with a step size per parameter that shrinks as its term is seen.
 
-    Terms in fewer than ``least_docs`` documents and those that tell nothing by themselves (see
-    :func:`telling_terms`) are ignored.  With labels of one kind only the bias alone decides.
+    Terms in fewer than ``least_docs`` documents and those that tell nothing, neither by themselves
+    (see :func:`telling_terms`) nor together with another (see :func:`meeting_terms`), are ignored.  Only
+    the latter have vectors and learn at ``pair_rate``.  Their threshold is higher, as millions of pairs
+    are tried; with such pairs the model is trained for ``least_steps`` batches at least.  With labels of one kind only the
+    bias alone decides.
     """
     size = 1 << TERM_BITS
     rng = np.random.default_rng(0)
@@ -86,9 +133,12 @@ def fit_factors(rows: list[np.ndarray], y: np.ndarray, rank: int = 4, epochs: in
     model = FactorModel(float(np.log(share / (1 - share))), np.zeros(size), np.zeros((size, rank)))
     if len(set(y.tolist())) < 2:
         return model
-    seen = telling_terms(rows, y, least_docs, evidence)
+    meeting = meeting_terms(rows, y, pair_evidence, pair_terms)
+    seen = telling_terms(rows, y, least_docs, evidence) | meeting
     rows = [r[seen[r]] for r in rows]
-    model.vectors[seen] = rng.normal(0, 0.01, (int(seen.sum()), rank))
+    model.vectors[meeting] = rng.normal(0, 0.1, (int(meeting.sum()), rank))
+    if meeting.any():
+        epochs = max(epochs, -(-least_steps * batch // len(rows)))
     sum_w, sum_v = np.full(size, 1e-2), np.full((size, rank), 1e-2)
     for _ in range(epochs):
         order = rng.permutation(len(rows))
@@ -105,13 +155,13 @@ def fit_factors(rows: list[np.ndarray], y: np.ndarray, rank: int = 4, epochs: in
             each = np.repeat(error, sizes)
             slope_w = np.bincount(where, each, len(ids))
             pull = each[:, None] * (np.repeat(total, sizes, 0) - v)
-            slope_v = np.stack([np.bincount(where, pull[:, k], len(ids)) for k in range(rank)], 1)
+            slope_v = np.stack([np.bincount(where, pull[:, k], len(ids)) for k in range(rank)], 1) * meeting[ids, None]
             slope_w, slope_v = slope_w / batch, slope_v / batch + 1e-4 * model.vectors[ids]
             sum_w[ids] += slope_w ** 2
             sum_v[ids] += slope_v ** 2
-            model.weights[ids] -= rate * slope_w / np.sqrt(sum_w[ids])
-            model.vectors[ids] -= vector_rate * rate * slope_v / np.sqrt(sum_v[ids])
-            model.bias -= rate * error.mean()
+            model.weights[ids] -= np.where(meeting[ids], pair_rate, rate) * slope_w / np.sqrt(sum_w[ids])
+            model.vectors[ids] -= pair_rate * slope_v / np.sqrt(sum_v[ids])
+            model.bias -= (pair_rate if meeting.any() else rate) * error.mean()
     return model
 
 
@@ -129,6 +179,20 @@ def calibrate(model: FactorModel, rows: list[np.ndarray], y: np.ndarray, least:
     model.bias -= float(raw[order[best:best + 2]].mean())
 
 
+def fit_best(rows: list[np.ndarray], y: np.ndarray, check: list[np.ndarray], check_y: np.ndarray) -> FactorModel:
+    """The model with pairs of terms, unless one without them does better on the documents ``check``.
+
+    Copies in the sample can make chance meetings look telling; those should not count.
+    """
+    models = [fit_factors(rows, y)]
+    if models[0].vectors.any():
+        models.append(fit_factors(rows, y, pair_terms=0))
+    for model in models:
+        calibrate(model, check, check_y)
+    wrong = [((model.score(check) >= THRESHOLD) != check_y).sum() for model in models]
+    return models[int(np.argmin(wrong))]
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCS, **columns) -> FactorModel:
     """Fit on at most ``limit`` labelled documents; only their hashed terms reach the driver."""
     def hashed(batches):
@@ -142,9 +206,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING
               .mapInArrow(hashed, "id string, y int, x binary").toPandas().sort_values("id"))
     rows, y = [np.frombuffer(x, np.int32) for x in sample["x"]], sample["y"].to_numpy()
     check = np.arange(len(rows)) % 5 == 0
-    model = fit_factors([r for r, c in zip(rows, check) if not c], y[~check])
-    calibrate(model, [r for r, c in zip(rows, check) if c], y[check])
-    return model
+    return fit_best([r for r, c in zip(rows, check) if not c], y[~check], [r for r, c in zip(rows, check) if c], y[check])
 
 
 def score_toxicity(docs: DataFrame, model: FactorModel, text_col: str = "text",

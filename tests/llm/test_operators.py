@@ -279,12 +279,24 @@ def test_factors_learn_a_pair_of_terms():
         a, b = rng.random(2) < 0.5
         rows.append(np.array(sorted({*rng.integers(10, 40, 5), *([1] if a else []), *([2] if b else [])}), np.int32))
         y.append(int(a and b))
-    model = toxicity.fit_factors(rows, np.array(y), epochs=30, rate=0.1, vector_rate=1.0)
+    model = toxicity.fit_factors(rows, np.array(y))
     together, alone = model.score([np.array([1, 2]), np.array([1])])
     assert together > 0.5 > alone
     assert toxicity.fit_factors([], np.array([], int)).score([np.array([], np.int32)])[0] == pytest.approx(0.5)
 
 
+@pytest.mark.parametrize("rule", [np.logical_and, np.equal])
+def test_factors_learn_what_only_a_pair_of_terms_tells(rule):
+    rng = np.random.default_rng(3)
+    first, second = rng.random((2, 1000)) < 0.5
+    y = rule(first, second).astype(int)
+    rows = [np.unique(np.r_[rng.integers(100, 3000, 60), [1] * int(a), [2] * int(b)]).astype(np.int32) for a, b in zip(first, second)]
+    model = toxicity.fit_best(rows[:600], y[:600], rows[600:800], y[600:800])
+    assert ((model.score(rows[800:]) >= 0.5) == y[800:]).mean() >= 0.97
+    model.vectors[:] = 0
+    assert rule is np.logical_and or ((model.score(rows[800:]) >= 0.5) == y[800:]).mean() < 0.9
+
+
 def test_factors_find_few_telling_terms_among_many():
     rng = np.random.default_rng(2)
     y = np.arange(1200) % 8 == 0
