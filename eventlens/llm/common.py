@@ -36,6 +36,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` does not have."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
 def word_list(text: bytes | None) -> list[bytes]:
     """Words of a UTF-8 text: runs of anything but space and the control characters 9 to 13."""
     return text.split() if text else []

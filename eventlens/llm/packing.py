@@ -162,6 +162,22 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         cut, f"id {id_type.simpleString()}, piece int, start long, length long, ids_crc32 long")
 
 
+def _slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
+    """The plan's places for pieces of each length: length, ranks from and to, first sequence, offset."""
+    slots, taken, sequence = [], defaultdict(int), 0
+    for lengths, times in plan_bins(counts, capacity):
+        offset = 0
+        for length in lengths:
+            slots.append((length, taken[length], taken[length] + times, sequence, offset))
+            taken[length] += times
+            offset += length
+        sequence += times
+    return slots
+
+
+_SLOT = "__length long, __from long, __to long, __sequence long, __offset long"
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
@@ -175,17 +191,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     before = W.partitionBy("length").orderBy("__block").rowsBetween(W.unboundedPreceding, -1)
     blocks = blocks.withColumn("__carry", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     counts = {r.length: r.n for r in blocks.groupBy("length").agg(F.sum("__n").alias("n")).collect()}
-    slots, taken, sequence = [], defaultdict(int), 0
-    for lengths, times in plan_bins(counts, capacity):
-        offset = 0
-        for length in lengths:
-            slots.append((length, taken[length], taken[length] + times, sequence, offset))
-            taken[length] += times
-            offset += length
-        sequence += times
     # The plan's size depends on the capacity alone, never on the number of pieces.
-    slots = spark.createDataFrame(
-        slots, "__length long, __from long, __to long, __sequence long, __offset long")
+    slots = spark.createDataFrame(_slots(counts, capacity), _SLOT)
     rank = F.row_number().over(W.partitionBy("length", "__block").orderBy(*columns)) - 1
     ranked = (pieces.withColumn("__rank", rank).join(blocks, ["length", "__block"])
               .withColumn("__rank", F.col("__rank") + F.col("__carry")))
@@ -204,6 +211,53 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     return pack(pieces, capacity).withColumnRenamed("id", id_col)
 
 
+RANGE_DOCS = 4096
+
+
+def pack_in_order(docs: DataFrame, order: list[str], tokenizer_path: str | None = None, capacity: int = CAPACITY,
+                  id_col: str = "doc_id", text_col: str = "text", range_docs: int = RANGE_DOCS) -> DataFrame:
+    """Tokenize and pack documents so that sequence ids follow their order.
+
+    ``order`` names a column by which documents are grouped and one with their number in the
+    group.  Every ``range_docs`` numbers are packed by themselves, so a document stays near its
+    place, and each range may leave some room in its last sequences.  A document may come several times.
+    """
+    prepare(docs.sparkSession)
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # The place travels with the id through the tokenizer.
+    placed = docs.select(F.struct(F.col(id_col).alias("doc"), F.col(order[0]).alias("group"),
+                                  F.floor(F.col(order[1]) / range_docs).alias("range"), F.col(order[1]).alias("at")).alias("id"), text_col)
+    pieces = stored(token_pieces(placed, path, "id", text_col, capacity).select(
+        F.struct("id.group", "id.range").alias("part"), F.col("id.doc").alias(id_col), F.col("id.at").alias("at"),
+        "piece", "start", "length", "ids_crc32"))
+    kind = pieces.schema["part"].dataType.simpleString()
+
+    def plan(batches):
+        import pandas as pd
+        for counts in batches:
+            parts = []
+            for part, lengths, numbers in zip(counts["part"], counts["lengths"], counts["numbers"]):
+                slots = pd.DataFrame(_slots(dict(zip(map(int, lengths), map(int, numbers))), capacity), columns=[c.split()[0] for c in _SLOT.split(", ")])
+                slots.insert(0, "part", [dict(part)] * len(slots))
+                parts.append(slots)
+            if parts:
+                yield pd.concat(parts)
+
+    slots = stored(pieces.groupBy("part", "length").agg(F.count("*").alias("n")).groupBy("part")
+                   .agg(F.collect_list("length").alias("lengths"), F.collect_list("n").alias("numbers"))
+                   .mapInPandas(plan, f"part {kind}, {_SLOT}"))
+    sizes = slots.groupBy("part").agg(F.max(F.col("__sequence") + F.col("__to") - F.col("__from")).alias("__size"))
+    before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)  # one small row for each range
+    first = sizes.select("part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__first"))
+    rank = F.row_number().over(W.partitionBy("part", "length").orderBy("at", "piece")) - 1
+    fits = ((F.col("length") == F.col("__length")) & (F.col("__rank") >= F.col("__from")) & (F.col("__rank") < F.col("__to")))
+    ranked = pieces.withColumn("__rank", rank).alias("p").join(slots.alias("s"), (F.col("p.part") == F.col("s.part")) & fits)
+    return (ranked.select("p.*", "__sequence", "__from", "__offset").join(first, "part")
+            .select(id_col, "piece", "start", "length", "ids_crc32",
+                    (F.col("__first") + F.col("__sequence") + F.col("__rank") - F.col("__from")).alias("sequence_id"),
+                    F.col("__offset").alias("offset")))
+
+
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 1024 tokens."""
     return pack_documents(read_table(spark, base_dir, "documents"))
