@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import prepare, read_table, stored
+from eventlens.llm.common import prepare, read_table, stored, unused
 from eventlens.llm.mixing import training_order
 from eventlens.llm.near_texts import near_texts
-from eventlens.llm.packing import pack_documents
+from eventlens.llm.packing import pack_documents, pack_in_order
 from eventlens.llm.passages import cut_passages, repeated_passages
 from eventlens.llm.quality import THRESHOLD, score_quality, train_quality
 
@@ -21,7 +21,8 @@ from eventlens.llm.quality import THRESHOLD, score_quality, train_quality
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the folder's labels, accepts."""
     model = train_quality(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, model, score_col="__score").filter(F.col("__score") >= THRESHOLD).drop("__score")
+    score = unused(docs, "__score")
+    return score_quality(docs, model, score_col=score).filter(F.col(score) >= THRESHOLD).drop(score)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +43,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every piece of every document in sequences of 1024 tokens."""
-    return pack_documents(docs)
+    """Place of every piece of every document in sequences of 1024 tokens, in the order of the stored rows."""
+    if not docs.inputFiles():  # rows that were never stored have no order to keep
+        return pack_documents(docs)
+    return pack_in_order(docs.select("doc_id", "text", "_metadata.file_name", "_metadata.row_index"), ["file_name", "row_index"])
 
 
 STAGES = [("quality", keep_good), ("near_copies", keep_distinct), ("repeated_passages", cut_repeats),
