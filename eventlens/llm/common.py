@@ -43,6 +43,13 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
+def slices(batches, rows: int = 1000):
+    """Smaller batches, so that what is worked out for one of them needs little memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def word_list(text: bytes | None) -> list[bytes]:
     """Words of a UTF-8 text: runs of anything but space and the control characters 9 to 13."""
     return text.split() if text else []

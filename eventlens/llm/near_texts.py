@@ -19,13 +19,13 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import (connected, copies, mix, prepare, read_table, shingle_hashes,
-                                  spread_join, stored, word_list)
+                                  slices, spread_join, stored, word_list)
 
 # Frequent cells are put last in the common order, which keeps texts that share only boilerplate
 # apart.  The list is a hint: its length changes the work, never the result.
 HINTS = 200_000
 TILE_SHINGLES = 1 << 21
-TILE_TEXTS = 4096  # two tiles compare in a matrix of a quarter GB
+TILE_TEXTS = 2048  # two tiles compare in a matrix of 64 MB
 _COLUMNS = 4096
 _ROWS = 512
 
@@ -191,7 +191,7 @@ def near_texts(docs: DataFrame, width: int = 5, same: int = 80, of: int = 100, i
 
     def sketch(batches):
         done: set[int] = set()  # copies within this task need no rows of their own
-        for batch in batches:
+        for batch in slices(batches):
             keys, prints, rare = [], [], []
             for text in batch.column(1).to_pylist():
                 shingles = shingle_set(text, width)
@@ -247,7 +247,7 @@ def near_texts(docs: DataFrame, width: int = 5, same: int = 80, of: int = 100, i
                      .mapInArrow(possible, "hub long, low int, high int, tile int, id long, print long"))
 
     def shingles_of(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(t, width) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_fingerprint(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
