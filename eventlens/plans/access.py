@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import epoch_seconds, utc_date, utc_minute_label
 from eventlens.operators.aggregates import day_to_date
+from eventlens.operators.prefix import blocked_lag, blocked_prefix, time_block
 from eventlens.sources.access import access_rows
 from eventlens.sources.tables import read_table
 
@@ -107,3 +108,52 @@ SELECT user_id, min(access_time) AS visit_start, max(access_time) AS visit_end,
        last(pagecode ORDER BY access_time, kafka_offset) AS exit_page
 FROM v GROUP BY user_id, visit
 """
+
+
+FLOW_BLOCK_S = 3_600
+
+
+def page_moves(rows: DataFrame, gap: str = VISIT_GAP) -> DataFrame:
+    """How often visitors go from each page to each other one, or leave (a null ``to_page``).
+
+    Every access counts as leaving its page, until the next access of the visit turns that into a
+    move; so looking back is enough.  Users are scanned in blocks of time, which spreads a user with very many rows.
+    """
+    seen = (rows.filter(F.col("user_id").isNotNull() & F.col("access_time").isNotNull())
+            .groupBy("user_id", "access_time", "pagecode").agg(F.min("kafka_offset").alias("kafka_offset")))
+    user, order = ["user_id"], ["access_time", "kafka_offset"]
+    block = time_block(F.unix_seconds("access_time"), FLOW_BLOCK_S)
+    timed = blocked_lag(seen, user, order, block, "access_time", "_before")
+    goes_on = F.col("access_time") <= F.col("_before") + F.expr(f"INTERVAL {gap}")
+    begin = F.when(~F.coalesce(goes_on, F.lit(False)), F.col("access_time"))
+    placed = blocked_prefix(timed, user, order, block, begin, "max", "visit")
+    pages = placed.filter(F.col("pagecode").isNotNull()).withColumn("_here", F.struct("pagecode", "visit"))
+    came = blocked_lag(pages, user, order, block, "_here", "_from")
+
+    def move(start, end, n):
+        return F.struct(start.alias("from_page"), end.alias("to_page"), n.alias("n"))
+
+    same, away = F.col("_from.visit") == F.col("visit"), F.lit(None).cast("string")
+    moves = (came.select(F.inline(F.array(
+        move(F.col("pagecode"), away, F.lit(1)), move(F.col("_from.pagecode"), F.col("pagecode"), F.when(same, 1)),
+        move(F.col("_from.pagecode"), away, F.when(same, -1))))).filter(F.col("n").isNotNull())
+        .groupBy("from_page", "to_page").agg(F.sum("n").alias("moves")).filter(F.col("moves") > 0))
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page")))
+
+
+def page_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where visitors go from each page and where they leave, from the page-access topic."""
+    return page_moves(access_log_ingest(spark, base_dir))
+
+
+PAGE_FLOW_SQL = f"""
+WITH a AS (SELECT user_id, access_time, pagecode, min(kafka_offset) AS o FROM ({ACCESS_ROWS_SQL})
+           WHERE user_id IS NOT NULL AND access_time IS NOT NULL GROUP BY ALL),
+f AS (SELECT *, CASE WHEN access_time - lag(access_time) OVER (PARTITION BY user_id ORDER BY access_time, o)
+                          <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new FROM a),
+v AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY access_time, o ROWS UNBOUNDED PRECEDING) AS visit FROM f),
+m AS (SELECT pagecode AS from_page, lead(pagecode) OVER (PARTITION BY user_id, visit ORDER BY access_time, o) AS to_page
+      FROM v WHERE pagecode IS NOT NULL)
+SELECT from_page, to_page, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
+FROM m GROUP BY 1, 2
+"""

@@ -96,3 +96,62 @@ APP_EVENT_QUARANTINE_SQL = """
 SELECT *, CASE WHEN event_time IS NULL THEN 'no_event_time' ELSE 'bad_event_time' END AS reason
 FROM app_events WHERE try_strptime(event_time || '+0000', '%Y-%m-%d %H:%M:%S%z') IS NULL
 """
+
+
+def dimension_versions(users: DataFrame) -> DataFrame:
+    """Each user's names and ages with the time from which and until which readings showed them.
+
+    A version ends at the first reading that shows something else or no such user.
+    """
+    # The schedule has one row per reading of the whole table, so one task can put it in order.
+    schedule = users.select("snapshot_ts").distinct().withColumn(
+        "_next", F.lead("snapshot_ts").over(Window.orderBy("snapshot_ts")))
+    by_time = Window.partitionBy("user_id").orderBy("snapshot_ts")
+    goes_on = ((F.lag("_next").over(by_time) == F.col("snapshot_ts"))
+               & F.lag("user_name").over(by_time).eqNullSafe(F.col("user_name"))
+               & F.lag("user_age").over(by_time).eqNullSafe(F.col("user_age")))
+    begin = F.when(~F.coalesce(goes_on, F.lit(False)), F.col("snapshot_ts"))
+    rows = dimension_snapshots(users).join(schedule, "snapshot_ts").withColumn("_begin", begin)
+    return (rows.withColumn("valid_from", F.max("_begin").over(by_time))
+            .groupBy("user_id", "user_name", "user_age", "valid_from")
+            .agg(F.max_by("_next", "snapshot_ts").alias("valid_to"))
+            .select("user_id", "user_name", "user_age", "valid_from", "valid_to"))
+
+
+def version_changes(history: DataFrame, reading: DataFrame) -> DataFrame:
+    """Versions that one new reading of the user table opens or ends, to be stored over ``history``.
+
+    They are keyed by user_id and valid_from.  A reading that is already part of the history, or
+    older than its last change, changes nothing; so does an empty one, which tells no time.
+    """
+    taken = reading.agg(F.max("snapshot_ts")).scalar()
+    changed = history.agg(F.max(F.greatest("valid_from", "valid_to"))).scalar()
+    now = dimension_snapshots(reading).select(*(F.col(c).alias(f"_{c}") for c in ("user_id", "user_name", "user_age")))
+    current = history.filter(F.col("valid_to").isNull())
+    same = ((F.col("user_id") == F.col("_user_id")) & F.col("user_name").eqNullSafe(F.col("_user_name"))
+            & F.col("user_age").eqNullSafe(F.col("_user_age")))
+    ended, opened = F.col("_user_id").isNull(), F.col("user_id").isNull()
+
+    def either(c: str):
+        return F.when(opened, F.col(f"_{c}")).otherwise(F.col(c)).alias(c)
+
+    return (current.join(now, same, "full").filter((ended | opened) & (taken >= F.coalesce(changed, taken)))
+            .select(either("user_id"), either("user_name"), either("user_age"),
+                    F.when(opened, taken).otherwise(F.col("valid_from")).alias("valid_from"),
+                    F.when(ended, taken).alias("valid_to")))
+
+
+def user_dimension_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History of every user's name and age, from all readings of the user table."""
+    return dimension_versions(read_table(spark, base_dir, "app_users"))
+
+
+USER_DIMENSION_HISTORY_SQL = """
+WITH s AS (SELECT snapshot_ts, row_number() OVER (ORDER BY snapshot_ts) AS no,
+                  lead(snapshot_ts) OVER (ORDER BY snapshot_ts) AS nxt
+           FROM (SELECT DISTINCT snapshot_ts FROM app_users)),
+u AS (SELECT DISTINCT user_id, user_name, user_age, snapshot_ts, no, nxt FROM app_users JOIN s USING (snapshot_ts)),
+g AS (SELECT *, no - row_number() OVER (PARTITION BY user_id, user_name, user_age ORDER BY no) AS run FROM u)
+SELECT user_id, user_name, user_age, min(snapshot_ts) AS valid_from, arg_max_null(nxt, no) AS valid_to
+FROM g GROUP BY user_id, user_name, user_age, run
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import utc_date
 from eventlens.operators.patterns import followed_by
 from eventlens.sources.ingest import clean_tx_id, order_rows, receipt_rows
 from eventlens.sources.tables import read_table
@@ -142,3 +143,50 @@ UNION ALL
 SELECT 'missing_payment', NULL, tx_id, ts_s, pay_channel FROM r
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.tx_id = r.tx_id)
 """
+
+
+def order_outcomes(orders: DataFrame, receipts: DataFrame, within: int = PAY_WITHIN_S) -> DataFrame:
+    """What became of the orders created each day, and the median time to their payment.
+
+    An order counts once, from its first create; the first payment since then decides.  Payments
+    meet receipts by transaction before they meet their order, so only one row per order is carried on.
+    """
+    kind = F.col("event_type")
+    created = (orders.filter(kind.isin("create", "cancel")).groupBy("order_id")
+               .agg(F.min(F.when(kind == "create", F.col("ts_s"))).alias("_created"),
+                    F.max(kind == "cancel").alias("_cancelled")).filter(F.col("_created").isNotNull()))
+    pays = orders.filter(kind == "pay").select("order_id", clean_tx_id().alias("tx_id"), "ts_s")
+    # Some payment since creation has a receipt exactly when the last one with a receipt came since then.
+    receipted = (pays.join(receipts.select("tx_id"), "tx_id", "left_semi").groupBy("order_id")
+                 .agg(F.max("ts_s").alias("_receipted")))
+    paid = (created.join(pays.select("order_id", "ts_s").distinct(), "order_id")
+            .filter(F.col("ts_s") >= F.col("_created")).groupBy("order_id").agg(F.min("ts_s").alias("_paid")))
+    wait = F.col("_paid") - F.col("_created")
+    return (created.join(paid, "order_id", "left").join(receipted, "order_id", "left")
+            .groupBy(utc_date("_created").alias("order_date"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_if(wait < within).alias("paid_in_time"),
+                 F.count_if(wait >= within).alias("paid_late"),
+                 F.count_if(wait.isNull() & F.col("_cancelled")).alias("cancelled"),
+                 F.count_if(wait.isNull() & ~F.col("_cancelled")).alias("unpaid"),
+                 F.count_if(F.col("_receipted") >= F.col("_created")).alias("confirmed"),
+                 F.median(wait).alias("median_pay_s")))
+
+
+def daily_order_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders of each day by outcome: paid in time, paid late, cancelled or unpaid."""
+    return order_outcomes(read_table(spark, base_dir, "order_events"), read_table(spark, base_dir, "receipts"))
+
+
+DAILY_ORDER_OUTCOMES_SQL = """
+WITH c AS (SELECT order_id, min(ts_s) AS t FROM order_events WHERE event_type = 'create' GROUP BY 1),
+o AS (SELECT c.order_id, t,
+             (SELECT min(ts_s) FROM order_events p WHERE p.order_id = c.order_id AND event_type = 'pay' AND ts_s >= t) - t AS wait,
+             EXISTS (SELECT 1 FROM order_events x WHERE x.order_id = c.order_id AND event_type = 'cancel') AS gone,
+             EXISTS (SELECT 1 FROM order_events p WHERE p.order_id = c.order_id AND event_type = 'pay' AND ts_s >= t
+                     AND tx_id <> '' AND tx_id IN (SELECT tx_id FROM receipts WHERE tx_id IS NOT NULL)) AS proven FROM c)
+SELECT DATE '1970-01-01' + CAST(floor(t / 86400) AS INTEGER) AS order_date, count(*) AS orders,
+       count(*) FILTER (wait < 900) AS paid_in_time, count(*) FILTER (wait >= 900) AS paid_late,
+       count(*) FILTER (wait IS NULL AND gone) AS cancelled, count(*) FILTER (wait IS NULL AND NOT gone) AS unpaid,
+       count(*) FILTER (proven) AS confirmed, CAST(median(wait) AS DOUBLE) AS median_pay_s
+FROM o GROUP BY 1
+"""

@@ -8,13 +8,16 @@ unbounded left join, ten-second window co-grouping and as-of version lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import epoch_millis, floor_to
+from eventlens.functions.time import epoch_millis, floor_to, utc_date
 from eventlens.operators.joins import asof_join, interval_join
 from eventlens.operators.prefix import blocked_prefix, time_block
 from eventlens.sources.changelog import latest_by_key, upsert_records
+from eventlens.sources.sinks import BATCH_COL, earlier_batches, write_keyed_batch
 from eventlens.sources.tables import read_table
 from eventlens.sources.topics import avro_prices
 
@@ -261,3 +264,56 @@ h AS (SELECT id, op_ts AS valid_from, lead(op_ts) OVER (PARTITION BY id ORDER BY
              total_price, kafka_offset FROM m)
 SELECT * FROM h WHERE total_price IS NOT NULL
 """
+
+
+def price_snapshots(changes: DataFrame) -> DataFrame:
+    """Prices as they stood at the end of every day that has a message.
+
+    Messages shrink to one per product and day first.  Each then stands for all days up to the
+    product's next one, taken from the list of days.
+    """
+    day = utc_date(F.unix_seconds("ingest_ts"))
+    message = F.struct("kafka_offset", "total_price")
+    daily = changes.groupBy("id", day.alias("_day")).agg(F.max(message).alias("_m"))
+    days = daily.agg(F.sort_array(F.collect_set("_day"))).scalar()
+    by_day = Window.partitionBy("id").orderBy("_day")
+    held = daily.select("id", F.col("_day"), F.max("_m").over(by_day).alias("_m"), F.lead("_day").over(by_day).alias("_until"))
+    held = held.filter(F.col("_m.total_price").isNotNull()).withColumn("_days", days)
+    first = F.array_position("_days", F.col("_day"))
+    after = F.coalesce(F.array_position("_days", F.col("_until")), F.size("_days") + 1)
+    return held.select(F.explode(F.slice("_days", first.cast("int"), (after - first).cast("int"))).alias("snapshot_date"),
+                       "id", "_m.total_price", "_m.kafka_offset")
+
+
+def store_price_day(messages: DataFrame, day: dt.date, path: str) -> None:
+    """Add the snapshot of ``day`` to the table at ``path``, from the one before and the day's messages.
+
+    Deleted products stay in the stored rows, as a message with a smaller offset may still follow.
+    Storing a day again replaces it; later days must then be stored again, too.
+    """
+    rows = messages.select("id", "total_price", "kafka_offset")
+    earlier = earlier_batches(messages.sparkSession, path, before=day.toordinal())
+    if earlier is not None:
+        last = earlier.agg(F.max(BATCH_COL)).scalar()
+        rows = rows.unionByName(earlier.filter(F.col(BATCH_COL) == last).select(*rows.columns))
+    write_keyed_batch(latest_by_key(rows, ["id"], "kafka_offset"), day.toordinal(), path)
+
+
+def restore_price_day(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
+    """The price table as it stood at the end of ``day``, which must have been stored."""
+    stored = earlier_batches(spark, path).filter(F.col(BATCH_COL) == day.toordinal())
+    return stored.filter(F.col("total_price").isNotNull()).select(
+        F.lit(day).alias("snapshot_date"), "id", "total_price", "kafka_offset")
+
+
+def price_daily_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price table at the end of each day, from the changelog."""
+    return price_snapshots(_changes(spark, base_dir))
+
+
+PRICE_DAILY_SNAPSHOTS_SQL = """
+WITH m AS (SELECT *, DATE '1970-01-01' + CAST(floor(epoch(ingest_ts) / 86400) AS INTEGER) AS day FROM price_changelog),
+d AS (SELECT DISTINCT day AS snapshot_date FROM m)
+SELECT snapshot_date, id, total_price, kafka_offset FROM d JOIN m ON m.day <= d.snapshot_date
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY kafka_offset DESC) = 1 AND total_price IS NOT NULL
+"""
