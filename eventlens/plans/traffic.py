@@ -9,6 +9,7 @@ same results in plain SQL over tables registered under their names.
 
 from __future__ import annotations
 
+import string
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -400,3 +401,38 @@ def rolling_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/visitor_sketches/{uuid.uuid4().hex}"
     visitor_sketches(read_table(spark, base_dir, "behavior_log")).write.parquet(path)
     return rolling_estimates(spark.read.parquet(path))
+
+
+EVENT_KEY = ["user_id", "item_id", "category_id", "behavior", "ts_s"]
+
+
+def clean_events(log: DataFrame) -> DataFrame:
+    """Complete behaviour rows with their names cleaned: no outer spaces, A to Z in lower case."""
+    name = F.translate(F.trim("behavior"), string.ascii_uppercase, string.ascii_lowercase)
+    return behavior_rows(log).withColumn("behavior", name)
+
+
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """Each event once, with the offset and time of its first arrival; re-sent rows go.
+
+    Rows shrink to one per event and task before the shuffle, so an event sent very often is no burden.
+    """
+    first = F.min(F.struct("ingest_ms", "log_offset")).alias("_first")
+    return events.groupBy(*EVENT_KEY, "event_date").agg(first).select(
+        "_first.log_offset", *EVENT_KEY, "_first.ingest_ms", "event_date")
+
+
+def distinct_behavior_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every behaviour event once, however often and late it was sent again."""
+    return first_arrivals(clean_events(read_table(spark, base_dir, "behavior_log")))
+
+
+DISTINCT_BEHAVIOR_EVENTS_SQL = """
+WITH e AS (SELECT log_offset, user_id, item_id, category_id,
+                  translate(trim(behavior, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS behavior,
+                  ts_s, ingest_ms
+           FROM behavior_log WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL
+                             AND behavior IS NOT NULL AND ts_s IS NOT NULL)
+SELECT *, DATE '1970-01-01' + CAST(floor(ts_s / 86400) AS INTEGER) AS event_date FROM e
+QUALIFY row_number() OVER (PARTITION BY user_id, item_id, category_id, behavior, ts_s ORDER BY ingest_ms, log_offset) = 1
+"""
