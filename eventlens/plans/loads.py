@@ -1,14 +1,17 @@
-"""Loading the raw logs into typed tables, with a daily account of every row."""
+"""Loading the raw logs into typed tables, with a daily account of every row, and how late rows arrive."""
 
 from __future__ import annotations
 
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import utc_date
+from eventlens.operators.prefix import blocked_prefix, time_block
+from eventlens.plans.access import ACCESS_ROWS_SQL, access_log_ingest
+from eventlens.plans.sensors import READINGS_SQL, sensor_feed_ingest
 from eventlens.session import checkpoint_dir
 from eventlens.sources import ingest
 from eventlens.sources.sinks import write_table
@@ -78,3 +81,71 @@ RAW_LOG_LOAD_REPORT_SQL = " UNION ALL ".join([
                  "order_id, event_type, tx_id, ts_s"),
     _account_sql("receipts", "tx_id IS NOT NULL AND tx_id <> '' AND ts_s IS NOT NULL", "tx_id, pay_channel, ts_s"),
 ])
+
+
+LAG_BLOCK = 10_000_000  # arrivals of ten seconds, in microseconds
+
+
+def arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of all timed logs as log_name, arrival (microseconds and place) and event time (ms and the rest in us)."""
+    def log(name: str, rows: DataFrame, ms: Column, us: Column, arrived: Column, place: str) -> DataFrame:
+        return rows.select(F.lit(name).alias("log_name"), arrived.alias("arrived"), F.col(place).alias("place"),
+                           F.struct(ms.cast("long").alias("ms"), us.cast("long").alias("us")).alias("event"))
+
+    def stamped(name: str, rows: DataFrame, time: str, arrived: str) -> DataFrame:
+        us = F.unix_micros(time)
+        return log(name, rows.filter(F.col(time).isNotNull()), F.floor(us / 1000), F.pmod(us, F.lit(1000)),
+                   F.unix_micros(arrived), "kafka_offset")
+
+    none, ingested = F.lit(0), F.col("ingest_ms") * 1000
+    return reduce(DataFrame.unionByName, [
+        log("behavior_log", read_table(spark, base_dir, "behavior_log"), F.col("ts_s") * 1000, none, ingested, "log_offset"),
+        log("sensor_lines", sensor_feed_ingest(spark, base_dir), F.col("ts_ms"), none, ingested, "line_no"),
+        stamped("access_log", access_log_ingest(spark, base_dir), "access_time", "kafka_ts"),
+        stamped("price_changelog", read_table(spark, base_dir, "price_changelog"), "op_ts", "ingest_ts"),
+        stamped("price_lookups", read_table(spark, base_dir, "price_lookups"), "op_ts", "ingest_ts")])
+
+
+def delay_report(rows: DataFrame) -> DataFrame:
+    """How far rows arrive behind the newest event time before them, and the delays that keep most of them.
+
+    The newest time so far comes from a scan in blocks of arrival.  Rows then shrink to counts per
+    millisecond of lag, so the delays are exact and only distinct lags are put in order.
+    """
+    newest = blocked_prefix(rows, ["log_name"], ["arrived", "place"], time_block("arrived", LAG_BLOCK), F.col("event"),
+                            "max", "newest", inclusive=False)
+    behind = F.col("newest.ms") - F.col("event.ms") - F.when(F.col("newest.us") < F.col("event.us"), 1).otherwise(0)
+    lags = newest.groupBy("log_name", F.greatest(F.coalesce(behind, F.lit(0)), F.lit(0)).alias("lag")).agg(F.count(F.lit(1)).alias("rows"))
+    log = Window.partitionBy("log_name")
+    kept = lags.withColumn("kept", F.sum("rows").over(log.orderBy("lag"))).withColumn("n", F.sum("rows").over(log))
+
+    def late(ms: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("lag") > ms, F.col("rows"))), F.lit(0))
+
+    def delay(part: int) -> Column:
+        return F.min(F.when(F.col("kept") * 1000 >= F.col("n") * part, F.col("lag")))
+
+    return kept.groupBy("log_name").agg(
+        F.sum("rows").alias("n"), late(0).alias("late_n"), late(5000).alias("over_5s_n"),
+        delay(990).alias("delay_99_ms"), delay(999).alias("delay_999_ms"), F.max("lag").alias("delay_max_ms"))
+
+
+def watermark_delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late rows arrive in each log, and how long a stream must wait to keep 99 %, 99.9 % or all."""
+    return delay_report(arrivals(spark, base_dir))
+
+
+WATERMARK_DELAY_REPORT_SQL = f"""
+WITH r AS (
+  SELECT 'behavior_log' AS log_name, ts_s::HUGEINT * 1000000 AS t, ingest_ms * 1000 AS a, log_offset AS o FROM behavior_log
+  UNION ALL SELECT 'sensor_lines', ts_ms::HUGEINT * 1000, ingest_ms * 1000, line_no FROM ({READINGS_SQL})
+  UNION ALL SELECT 'access_log', epoch_us(access_time), epoch_us(kafka_ts), kafka_offset FROM ({ACCESS_ROWS_SQL})
+            WHERE access_time IS NOT NULL
+  UNION ALL SELECT 'price_changelog', epoch_us(op_ts), epoch_us(ingest_ts), kafka_offset FROM price_changelog
+  UNION ALL SELECT 'price_lookups', epoch_us(op_ts), epoch_us(ingest_ts), kafka_offset FROM price_lookups WHERE op_ts IS NOT NULL),
+m AS (SELECT log_name, t, max(t) OVER (PARTITION BY log_name ORDER BY a, o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top FROM r),
+l AS (SELECT log_name, CAST(greatest(coalesce(top - t, 0), 0) // 1000 AS BIGINT) AS lag FROM m)
+SELECT log_name, count(*) AS n, count(*) FILTER (lag > 0) AS late_n, count(*) FILTER (lag > 5000) AS over_5s_n,
+       quantile_disc(lag, 0.99) AS delay_99_ms, quantile_disc(lag, 0.999) AS delay_999_ms, max(lag) AS delay_max_ms
+FROM l GROUP BY log_name
+"""

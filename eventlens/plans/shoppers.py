@@ -115,3 +115,30 @@ SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS day_no, count(*) AS vi
        any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
 FROM d JOIN c USING (user_id) JOIN s USING (cohort_date) GROUP BY 1, 2
 """
+
+
+def recommend(purchases: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` best items for each buyer that they haven't bought, by what buyers of their items also bought.
+
+    Each bought item adds at most ten suggestions, so the work follows the number of purchases.
+    """
+    bought = purchases.select("user_id", "item_id").distinct()
+    lists = items_together(purchases).drop("rnk")
+    scores = (bought.join(lists, "item_id").groupBy("user_id", F.col("other_item_id").alias("item_id"))
+              .agg(F.sum("buyers").alias("score")).join(bought, ["user_id", "item_id"], "left_anti"))
+    ranked = top_n(scores, ["user_id"], [F.col("score").desc(), F.col("item_id").asc()], n)
+    return ranked.select("user_id", "rnk", "item_id", "score")
+
+
+def personal_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to ten items for every buyer that they haven't bought yet."""
+    return recommend(_known_users(spark, base_dir).filter(F.col("behavior") == "buy"))
+
+
+PERSONAL_RECOMMENDATIONS_SQL = f"""
+WITH b AS (SELECT DISTINCT user_id, item_id FROM behavior_log WHERE behavior = 'buy' AND user_id IS NOT NULL),
+s AS (SELECT b.user_id, t.other_item_id AS item_id, CAST(sum(t.buyers) AS BIGINT) AS score
+      FROM b JOIN ({BOUGHT_TOGETHER_SQL}) t USING (item_id) GROUP BY ALL)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rnk, item_id, score
+FROM s ANTI JOIN b USING (user_id, item_id) QUALIFY rnk <= 10
+"""

@@ -96,3 +96,10 @@ def test_prices_seen_by_lookups(spark, scratch):
         (100, "p", 1, 1, 5.0), (100, "p", 1, 2, 6.0), (110, "p", 2, None, None), (100, "q", 3, None, None)]
     view = prices.price_asof_keyed_view(spark, scratch).select("id", "l_offset", "total_price", "version_offset")
     assert rows(view, "id") == [("p", 2, 5.0, 1), ("q", 3, None, None)]
+
+
+def test_recommendations_leave_out_what_a_user_has(spark):
+    # Made-up purchases: user 1 has 7 and 8; others bought 9 with both and 5 with 8.
+    bought = spark.createDataFrame([(1, 7), (1, 8), (2, 7), (2, 9), (3, 8), (3, 9), (4, 8), (4, 5)], "user_id long, item_id long")
+    got = rows(shoppers.recommend(bought).filter("user_id = 1"), "rnk")
+    assert got == [(1, 1, 9, 2), (1, 2, 5, 1)]
