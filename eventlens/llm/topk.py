@@ -119,7 +119,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K, id_col: str = "vec
 
     low = -bound
     state = asked.select("id", F.lit(low).cast("long").alias("low"), F.lit(k).cast("long").alias("need"))
-    width = -(-(2 * bound + 1) // BINS)
+    # A power of BINS, so that the bins of the next round cover exactly the one they divide.
+    width = 1
+    while width * BINS < 2 * bound + 1:
+        width *= BINS
     while True:
         def count(batches, width=width):
             held, sums = None, {}
@@ -155,7 +158,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K, id_col: str = "vec
             (F.col("need") - F.coalesce(F.col("at.upto") - F.col("at.n"), F.lit(0))).alias("need")))
         if width == 1:
             break
-        width = -(-width // BINS)
+        width //= BINS
 
     def reach(batches):
         for _, _, (ids, query, low, need), other, vectors in _blocks(batches):

@@ -63,6 +63,16 @@ def test_top_k_equals_brute_force(spark):
     assert topk.top_k(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_top_k_of_close_scores(spark):
+    # Scores lie so close that many stand just above the range that holds the k-th best one.
+    rows = [(0, [1.0, 0.0])] + [(j, [j / 1024, 0.5]) for j in range(1, 300)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for scale in (1, 7):
+        query = spark.createDataFrame([(0, [scale / 1024, 0.0])], table.schema)
+        got = topk.top_k(table, query, k=10).orderBy("rank").collect()
+        assert [(r.vec_id, r.score) for r in got] == [(j, scale * j) for j in range(299, 289, -1)]
+
+
 def test_mix_meets_targets(spark):
     docs = spark.createDataFrame([(i, "w " * (i % 7 + 1), "abc"[i % 3] if i % 10 else None, "x") for i in range(600)]
                                  + [(900, None, "a", None), (901, " ", None, None)], DOCS)
