@@ -25,14 +25,31 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+    """Let rows with long texts reach Python in batches of ``size`` bytes at most."""
+    now = spark.conf.get(_BATCH_BYTES, None)
+    if now and now.rstrip("b").lstrip("-").isdigit() and not 0 < int(now.rstrip("b")) <= size:
+        spark.conf.set(_BATCH_BYTES, str(size))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     This cuts the lineage: after a lost executor only the reading task runs again, and a result
-    that several later steps use is computed once.
+    that several later steps use is computed once.  Its shuffle files go as soon as it is written.
     """
+    conf = df.sparkSession.conf
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = conf.get(_CLEANUP, "false")
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

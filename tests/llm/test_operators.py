@@ -282,6 +282,20 @@ def test_pair_model_ranks_and_handles_one_kind():
     assert (quality.fit_pairs(x[:9], np.ones(9)).score(x[:9]) >= 0.3).all()
 
 
+def test_pair_model_learns_from_every_labelled_text(spark):
+    # Made up: 26,000 plain texts, of which some are bad for a mark that only 30 of them have.
+    marked = F.col("id") % 700 == 3
+    docs = spark.range(26_000).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit("plain words "), F.col("id") % 97, F.when(marked, "~").otherwise(" ")).alias("text"))
+    labels = spark.range(26_000).select(F.col("id").alias("doc_id"), (~marked).cast("int").alias("quality"))
+    known = labels.filter(~quality.held_out(F.col("doc_id")))
+    model = quality.train_quality(docs, labels)
+    x = np.array([quality.text_features(r.text.encode()) for r in docs.join(known, "doc_id").select("text").collect()])
+    assert np.allclose(model.mean, x.mean(0)) and np.allclose(model.scale, x.std(0) + 1e-3, atol=1e-6)
+    wrong = quality.score_quality(docs, model).join(labels, "doc_id").filter("(score >= 0.3) <> (quality = 1)")
+    assert wrong.count() == 0
+
+
 def test_factors_learn_a_pair_of_terms():
     rng = np.random.default_rng(0)
     rows, y = [], []
