@@ -19,12 +19,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import (connected, copies, mix, prepare, read_table, shingle_hashes,
-                                  slices, spread_join, stored, word_list)
+                                  slices, small_batches, spread_join, stored, word_list)
 
 # Frequent cells are put last in the common order, which keeps texts that share only boilerplate
 # apart.  The list is a hint: its length changes the work, never the result.
 HINTS = 200_000
-TILE_SHINGLES = 1 << 21
+TILE_SHINGLES = 1 << 20
 TILE_TEXTS = 2048  # two tiles compare in a matrix of 64 MB
 _COLUMNS = 4096
 _ROWS = 512
@@ -162,6 +162,7 @@ def near_texts(docs: DataFrame, width: int = 5, same: int = 80, of: int = 100, i
     group that is compared in tiles; groups return one link per text instead of all pairs.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.col(text_col).cast("string").cast("binary").alias("text"))
 
