@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import prepare, read_table, small_batches, stored, word_list
-from eventlens.llm.labelled import held_out, training_texts
+from eventlens.llm.labelled import held_out, training_labels, whole_texts
 
 THRESHOLD = 0.3
 _BINS = 1024
@@ -152,17 +152,27 @@ def fit_pairs(features: np.ndarray, y: np.ndarray, **settings) -> PairModel:
     return learn_pairs(lambda f: f(features, y), features.shape[1], **settings)
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, **columns) -> PairModel:
-    """Fit on all labelled documents that are not held out; only sums over them reach the driver."""
-    small_batches(docs.sparkSession)
-    width = len(text_features(b""))
+def labelled_features(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Features ``x`` and labels ``y`` of the documents to learn from.
 
+    Texts become features where they are read, so only these are shuffled to meet the labels.
+    """
     def features(batches):
         for batch in batches:
             rows = [text_features(t).tolist() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("y"), pa.array(rows, pa.list_(pa.float64()))], names=["y", "x"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(rows, pa.list_(pa.float64()))], names=["id", "x"])
+
+    texts = whole_texts(docs, id_col, text_col).filter(F.col("id").isNotNull() & ~held_out(F.col("id")))
+    known = training_labels(labels, "quality", id_col=id_col)
+    return (texts.mapInArrow(features, f"id {texts.schema['id'].dataType.simpleString()}, x array<double>")
+            .join(known, F.col("id") == F.col("__id")).select(F.col("__y").alias("y"), "x"))
 
-    known = stored(training_texts(docs, labels, "quality", **columns).mapInArrow(features, "y int, x array<double>"))
+
+def train_quality(docs: DataFrame, labels: DataFrame, **columns) -> PairModel:
+    """Fit on all labelled documents that are not held out; only sums over them reach the driver."""
+    small_batches(docs.sparkSession)
+    width = len(text_features(b""))
+    known = stored(labelled_features(docs, labels, **columns))
 
     def total(f: Callable) -> np.ndarray:
         def add(batches):

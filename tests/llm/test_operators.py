@@ -296,6 +296,15 @@ def test_pair_model_learns_from_every_labelled_text(spark):
     assert wrong.count() == 0
 
 
+def test_texts_become_features_before_they_meet_labels(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("plain words").alias("text"))
+    labels = spark.range(50).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("quality"))
+    known = quality.labelled_features(docs, labels.unionAll(labels.limit(1)))
+    assert known.count() == labels.filter(~quality.held_out(F.col("doc_id"))).count()
+    plan = known._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Join") < plan.index("MapInArrow")
+
+
 def test_factors_learn_a_pair_of_terms():
     rng = np.random.default_rng(0)
     rows, y = [], []
