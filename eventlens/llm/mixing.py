@@ -53,8 +53,8 @@ def source_targets(totals: DataFrame, weights=WEIGHTS, slopes=SLOPES,
         F.col("cap"), F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target"))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source", **plan) -> DataFrame:
+def scheduled(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              source_col: str = "source", **plan) -> DataFrame:
     """Decide how many times, and when, each document is trained on.
 
     Returns id, size (words), source_size, target, taken (words, repeats counted), repeats,
@@ -102,6 +102,16 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          .otherwise(F.array().cast("array<double>")).alias("positions"))
 
 
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                source_col: str = "source", **plan) -> DataFrame:
+    """The rows of :func:`scheduled`, range-sorted by the time at which training first meets them.
+
+    Documents that the mix leaves out come last.
+    """
+    order = F.col("position").asc_nulls_last(), F.col(id_col).asc()
+    return scheduled(docs, id_col, text_col, source_col, **plan).repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def training_order(docs: DataFrame, id_col: str = "doc_id", **plan) -> DataFrame:
     """The mixed corpus: documents repeated as the mix takes them, range-sorted by training time.
 
@@ -109,12 +119,12 @@ def training_order(docs: DataFrame, id_col: str = "doc_id", **plan) -> DataFrame
     """
     # The plan's columns get names that cannot meet those of the documents.
     key, times, time = (unused(docs, name) for name in ("__id", "__positions", "__position"))
-    mixed = mix_sources(docs, id_col, **plan).filter("repeats > 0").select(F.col(id_col).alias(key), F.col("positions").alias(times))
+    mixed = scheduled(docs, id_col, **plan).filter("repeats > 0").select(F.col(id_col).alias(key), F.col("positions").alias(times))
     return (docs.join(mixed, F.col(id_col).eqNullSafe(F.col(key))).withColumn(time, F.explode(times))
             .repartitionByRange(time, key).sortWithinPartitions(time, key).select(*docs.columns))
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Words of every document that the training mix takes, with its source's target."""
+    """Words of every document that the training mix takes, with its source's target, in training order."""
     prepare(spark)
     return mix_sources(read_table(spark, base_dir, "documents"))

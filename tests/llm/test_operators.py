@@ -88,6 +88,13 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_comes_in_training_order(spark):
+    docs = spark.createDataFrame([(i, "w " * (i % 7), "abc"[i % 3], "x") for i in range(500)], DOCS)
+    rows = mixing.mix_sources(docs.repartition(5)).collect()
+    times = [(r.position is None, r.position or 0, r.doc_id) for r in rows]
+    assert len(rows) == 500 and times == sorted(times) and not times[0][0] and times[-1][0]
+
+
 def test_repeats_follow_the_schedule_of_their_source(spark):
     docs = spark.createDataFrame([(i, "w " * (i % 7 + 1), "a" if i % 10 == 0 else "bc"[i % 2], "x") for i in range(1000)], DOCS)
     by = {}
