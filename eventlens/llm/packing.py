@@ -107,16 +107,21 @@ _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 
 
 @functools.lru_cache(maxsize=2)
-def _encoders(path: str) -> tuple[Tokenizer, tiktoken.Encoding | None]:
-    """The tokenizer and, if its ranks lie beside it, an encoder with the same ids in a quarter of the time."""
+def _tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+    return tokenizer
+
+
+@functools.lru_cache(maxsize=2)
+def _fast_encoder(path: str) -> tiktoken.Encoding | None:
+    """If the tokenizer's ranks lie beside it, an encoder with the same ids in a quarter of the time."""
     ranks = os.path.splitext(path)[0] + ".tiktoken"
     if not os.path.exists(ranks):
-        return tokenizer, None
+        return None
     with open(ranks, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tokenizer, tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=table, special_tokens={})
 
 
 # Longer texts go to the tokenizer: the fast encoder's pattern search may give up on very long runs.
@@ -124,10 +129,13 @@ _FAST_CHARS = 200_000
 
 
 def token_ids(texts: list[str], path: str) -> list[list[int]]:
-    """Token ids of each text, without special tokens."""
-    tokenizer, fast = _encoders(path)
+    """Token ids of each text, without special tokens.
+
+    A task holds the tokenizer's vocabulary twice only once it meets a text that the fast encoder leaves to it.
+    """
+    fast = _fast_encoder(path)
     return [fast.encode_ordinary(t) if fast and len(t) <= _FAST_CHARS
-            else tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+            else _tokenizer(path).encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",

@@ -153,6 +153,12 @@ def test_packing_round_trip(spark):
     assert len(places) <= total / 1024 * 1.1 + 1
 
 
+def test_short_texts_need_one_vocabulary_only(monkeypatch):
+    packing._tokenizer.cache_clear()
+    monkeypatch.setattr(packing.Tokenizer, "from_file", lambda path: pytest.fail("loaded for short texts"))
+    assert all(packing.token_ids(["plain words", "<|endoftext|>"], TOKENIZER))
+
+
 def test_plan_fills_exact_gaps():
     bins = packing.plan_bins({6: 4, 4: 2, 2: 2, 1: 4}, 10)
     assert sum(n for _, n in bins) == 4 and all(sum(b) <= 10 for b, _ in bins)
