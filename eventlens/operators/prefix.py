@@ -151,20 +151,34 @@ def first_occurrence_flag(df: DataFrame, keys: list[str], value: str, order: lis
             .withColumn(out, F.coalesce(F.col(out), F.lit(0))))
 
 
+def tasks_for(df: DataFrame, rows_per_task: int, least: int | None = None) -> int:
+    """How many tasks share the rows of ``df`` when each gets about ``rows_per_task``.
+
+    The rows are counted, so a task needs the same memory however large the input is.
+    """
+    least = least or df.sparkSession.sparkContext.defaultParallelism
+    return max(least, -(-df.count() // rows_per_task))
+
+
+ROWS_PER_TASK = 1_000_000
+
+
 def running_distinct(df: DataFrame, keys: list[str], value: str, order: list[str], width: int, out: str) -> DataFrame:
     """Add ``out`` = number of distinct non-null ``value`` of the key among its rows up to this one.
 
     ``order`` names number columns that together are unique.  Rows are cut into blocks of
     ``width`` of the first one.  First occurrences are a table of their own, found among one row
     per block and value; it gives the counts before each block and, mixed into the block's rows in
-    order, those inside it.  So rows are read twice and never joined with each other.
+    order, those inside it.  So rows are read twice and never joined with each other.  They are counted
+    first and sorted by as many tasks as their number asks for.
     """
     columns = df.columns
+    tasks = tasks_for(df, ROWS_PER_TASK)
     df, gk = group_keys(df, keys)
     df = df.withColumn("_blk", time_block(order[0], width))
     place = F.struct(*order)
     cells = df.groupBy(*gk, "_blk", F.col(value).alias("_value")).agg(
-        F.min(place).alias("_place"), F.max(F.col(value).isNotNull()).alias("_known"))
+        F.min(place).alias("_place"), F.max(F.col(value).isNotNull()).alias("_known")).repartition(tasks, *gk, "_value")
     first = F.min("_place").over(Window.partitionBy(*gk, "_value")) == F.col("_place")
     cells = cells.withColumn("_new", (first & F.col("_known")).cast("long"))
     before = Window.partitionBy(*gk).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -175,7 +189,7 @@ def running_distinct(df: DataFrame, keys: list[str], value: str, order: list[str
                      *(c for c in columns if c not in order))
     # The count before the block comes first, and every first occurrence before its own row.
     so_far = Window.partitionBy(*gk, "_blk").orderBy("_place", F.col("_new").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
-    counted = (rows.withColumn("_row", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    counted = (rows.withColumn("_row", F.lit(True)).unionByName(marks, allowMissingColumns=True).repartition(tasks, *gk, "_blk")
                .withColumn(out, F.coalesce(F.sum("_new").over(so_far), F.lit(0))).filter("_row"))
     return counted.select(*(F.col("_place")[c].alias(c) if c in order else c for c in columns), out)
 

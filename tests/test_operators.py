@@ -5,8 +5,11 @@ Times are epoch seconds unless stated; rows are listed in arrival order.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
+from eventlens.operators import prefix
 from eventlens.functions.text import tokens
 from eventlens.functions.hashing import hash31
 from eventlens.operators.joins import asof_join, interval_join
@@ -296,3 +299,21 @@ def test_a_stray_time_leaves_blocks_balanced(spark):
     assert sum(r.n for r in blocks) == 13_002 and len(blocks) >= 10
     assert max(r.n for r in blocks) <= 1000 + 3015
     assert all(a.hi < b.lo for a, b in zip(blocks, blocks[1:]))
+
+
+def dealt(df) -> list[int]:
+    """Numbers of tasks that the plan asks for by itself."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [int(n) for n in re.findall(r"RepartitionByExpression .*\], (\d+)", plan)]
+
+
+def test_running_distinct_deals_rows_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(prefix, "ROWS_PER_TASK", 50)
+    rows = spark.range(2000).selectExpr("id % 3 as k", "id % 70 as v", "id as at")
+    seen = prefix.running_distinct(rows, ["k"], "v", ["at"], 10, "n")
+    assert dealt(seen) and set(dealt(seen)) == {40}
+    want, sets = {}, {}
+    for at in range(2000):
+        sets.setdefault(at % 3, set()).add(at % 70)
+        want[at] = len(sets[at % 3])
+    assert {r.at: r.n for r in seen.collect()} == want
