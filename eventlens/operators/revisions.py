@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.prefix import tasks_for
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import ordered_scan
 
@@ -19,6 +20,7 @@ BATCH_MS = 300_000
 SIZE = 3600
 SLIDE = 300
 TOLERANCE = 5
+PANES_PER_TASK = 50_000  # each stands in twelve windows
 
 
 def with_arrival_batch(log: DataFrame) -> DataFrame:
@@ -67,7 +69,8 @@ def ranking_revisions(panes: DataFrame, progress: DataFrame, windows: DataFrame
     seen = (progress.groupBy("batch").agg(F.max("newest").alias("newest"))
             .select("batch", F.max("newest").over(earlier).alias("seen")))
     # Placed by item before the fan-out, the counts so far need no further exchange.
-    placed = panes.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "item_id")
+    tasks = tasks_for(panes, PANES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    placed = panes.repartition(tasks, "item_id")
     spread = placed.select("item_id", "batch", "n", F.explode(pane_windows("pane")).alias("window_end"))
     if windows is not None:
         spread = spread.join(windows, "window_end", "left_semi")

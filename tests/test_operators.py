@@ -9,7 +9,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from eventlens.operators import prefix
+from eventlens.operators import prefix, revisions
 from eventlens.functions.text import tokens
 from eventlens.functions.hashing import hash31
 from eventlens.operators.joins import asof_join, interval_join
@@ -317,3 +317,10 @@ def test_running_distinct_deals_rows_by_their_number(spark, monkeypatch):
         sets.setdefault(at % 3, set()).add(at % 70)
         want[at] = len(sets[at % 3])
     assert {r.at: r.n for r in seen.collect()} == want
+
+
+def test_ranking_revisions_deal_panes_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(revisions, "PANES_PER_TASK", 50)
+    log = spark.range(2000).selectExpr("'pv' as behavior", "id as item_id", "id as ts_s", "id as batch")
+    ranked = revisions.ranking_revisions(revisions.arrival_panes(log), revisions.arrival_progress(log))
+    assert dealt(ranked) == [40]
