@@ -82,11 +82,15 @@ def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
     """64-bit hash of every run of ``width`` words; a shorter text counts as one run."""
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    width = min(width, len(words))
-    total = np.zeros(len(words) - width + 1, np.uint64)
+    return combined(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), width)
+
+
+def combined(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of ``width`` word hashes; fewer count as one run."""
+    width = min(width, len(hashes))
+    total = np.zeros(len(hashes) - width + 1 if width else 0, np.uint64)
     for i in range(width):
-        total = mix(total * _MIX[0] + hashes[i:len(words) - width + 1 + i])
+        total = mix(total * _MIX[0] + hashes[i:len(hashes) - width + 1 + i])
     return total
 
 

@@ -1,30 +1,27 @@
-"""Near-duplicate passages inside texts, found by compact windows.
-
-Texts are sequences of word shingles.  Under one hash function every run of shingles has a smallest
-hash, its signature.  All runs with their smallest hash at the same place form one compact
-window, given by how far the place's hash stays the smallest to either side: a node of the
-Cartesian tree over the hashes.  Two passages with similarity s share a signature under one function
-with chance s, so texts whose windows meet in overlapping intervals under enough functions hold
-near-duplicate passages, which are then compared shingle by shingle.
+"""Near-duplicate passages inside texts, found by equal runs of words.
+
+Texts are sequences of word shingles.  Passages that are similar enough have an equal run of a known
+length in common, whatever else was edited.  Short runs chosen by their hashes, the anchors, mark every
+such run in both texts.  Documents that share an anchor are then compared shingle by shingle.
 """
 
 from __future__ import annotations
 
-import functools
+import math
 import re
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import mix, prepare, read_table, shingle_hashes, stored, unused, word_list
+from eventlens.llm.common import combined, mix, prepare, read_table, shingle_hashes, slices, stored, unused, word_list
 
 WIDTH = 5
 MIN_WORDS = 50
 SIMILARITY = 0.8
-FUNCTIONS = 4  # two must agree: passages at the limit of 0.8 do with chance 0.973, equal ones always
 _HUB_SHARE = 2000
 
 
@@ -64,10 +61,6 @@ def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndar
     return at[wide], left[wide], right[wide]
 
 
-def _seeds(functions: int) -> np.ndarray:
-    return mix(np.arange(1, functions + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-
-
 def _runs(shingles: np.ndarray, least: int) -> list[tuple[int, np.ndarray]]:
     """Hashes of all runs of 1, 2, 4 and so on shingles, and at last of ``least``: width and hashes."""
     levels = [(1, shingles)]
@@ -165,116 +158,214 @@ def matching_passages(first: list[tuple], second: np.ndarray, least: int, simila
     return sorted(found)
 
 
+def common_run(least: int, similarity: float) -> int:
+    """Length of an equal run that any two passages of ``least`` shingles or more with ``similarity`` share.
+
+    Every place where they part costs both of them ``WIDTH - 1`` shingles, so longer passages may part
+    more often, but have longer runs between.
+    """
+    runs = []
+    for parts in range(1, least + 1):
+        cost = 2 * (WIDTH - 1) * (parts - 1)
+        shared = max(similarity * least, cost * similarity / (1 - similarity) if similarity < 1 else (parts > 1) * 1e9)
+        runs.append(math.ceil(shared / parts - 1e-6))
+    return max(1, min(runs))
+
+
+def anchors(shingles: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of chosen short runs: equal runs of ``run`` shingles have one in common at least.
+
+    Of all neighbouring short runs within ``run`` shingles the one with the smallest hash is chosen.
+    """
+    width = (run + 1) // 2
+    hashes = mix(_runs(shingles, width)[-1][1] * np.uint64(0x9E3779B97F4A7C15))
+    near = np.lib.stride_tricks.sliding_window_view(hashes, run + 1 - width)
+    at = np.unique(near.argmin(1) + np.arange(len(near)))
+    return at, hashes[at]
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least ``min_words`` words that nearly repeat a passage of another document.
 
-    Returns one row per passage: the id, start_word, end_word (excluded), first_id (the document with a
+    Returns one row per passage: the id, start_word, end_word (excluded), first_id (a document with a
     smaller id that has it too) and first_word.  The passage in the document with the smallest id is
     the original and has no row of its own.  Case of A to Z is ignored.  Shorter, empty and null
     texts have no passages.  Ids are unique whole numbers; rows
     without one are passed over.
 
-    Words repeated exactly are always found.  An edited passage is compared with up to three earlier
-    documents per signature and may be missed when those hold only part of it.  A passage in a third of
-    all documents gives few pairs per document, and pairs of one original are dealt over tasks.
+    Every anchor leads to the first document that has it.  Where that one does not have the passage,
+    all other earlier documents with the anchor are tried by the words around it, until one has the
+    passage or none is left.
     """
     least = min_words - WIDTH + 1
-    half = least // 2
+    run = common_run(least, similarity)
+    width = (run + 1) // 2
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.col(text_col).cast("string").cast("binary").alias("text"))
     texts = texts.filter("id is not null")
-    seeds = _seeds(FUNCTIONS)
-
-    def windows(batches):
-        def rows(ids, parts):
-            sizes = np.array([len(p) for p in parts])
-            joined = np.concatenate([np.zeros(1, np.uint64), *(x for p in parts for x in (p, np.zeros(1, np.uint64)))])
-            owner = np.r_[0, np.repeat(np.arange(len(parts)), sizes + 1)]
-            begin = np.r_[1, 1 + np.cumsum(sizes + 1)[:-1]]
-            edge = joined == 0
-            out = []
-            for f, seed in enumerate(seeds):
-                values = np.where(edge, np.uint64(0), mix(joined ^ seed) | np.uint64(1))
-                at, left, right = compact_windows(values, least)
-                doc = owner[at]
-                before = _half(joined, at, left, half, -1)
-                after = _half(joined, at, right, half, 1)
-                # Six bytes tell signatures apart; rare mistakes are seen in the comparison.
-                out.append(((values[at] >> np.uint64(16)).view(np.int64), np.full(len(at), f, np.int8), ids[doc],
-                            (left - begin[doc]).astype(np.int32), (right - begin[doc]).astype(np.int32), before, after))
-            columns = [np.concatenate(c) for c in zip(*out)]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
-                                              names=["key", "f", "id", "l", "r", "before", "after"])
 
-        for batch in batches:
-            ids, parts, held = [], [], 0
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+    def chosen(batches):
+        for batch in slices(batches):
+            keys, ids, places = [], [], []
+            for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
                 shingles = shingle_hashes(word_list(text.lower()), WIDTH) if text else ()
                 if len(shingles) >= least:
-                    ids.append(doc)
-                    parts.append(shingles)
-                    held += len(shingles)
-                if held > 100_000:
-                    yield rows(np.array(ids), parts)
-                    ids, parts, held = [], [], 0
-            if parts:
-                yield rows(np.array(ids), parts)
-
-    found = texts.mapInArrow(windows, "key long, f byte, id long, l int, r int, before short, after short")
+                    at, hashes = anchors(shingles, run)
+                    # Six bytes tell anchors apart; rare mistakes are seen in the comparison.
+                    keys.append((hashes >> np.uint64(16)).view(np.int64))
+                    ids.append(np.full(len(at), doc))
+                    places.append(at.astype(np.int32))
+            if keys:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (keys, ids, places)],
+                                                 names=["key", "id", "at"])
+
     meet = W.partitionBy("key")
-    shared = found.withColumn("low", F.min("id").over(meet)).withColumn("high", F.max("id").over(meet)).filter("low < high")
-    # For edited passages, besides the first document with the signature, the first with the same words
-    # on one side of it is tried: the first of all may hold but a phrase of the passage.
-    for side in ("before", "after"):
-        same = W.partitionBy("key", side)
-        shared = shared.withColumn(f"low_{side}", F.min("id").over(same)).withColumn(f"high_{side}", F.max("id").over(same))
-    # A run of ``least`` reaches half its length to one side of its signature at least, so documents
-    # that share all of it share that side too.
-    whole = (F.col("f") == 0) & F.expr("low_before < high_before or low_after < high_after")
-    shared = stored(shared.withColumn("whole", whole).filter("low < id or whole").select(
-        "f", "id", "l", "r", "whole", "low", *(F.expr(f"nullif(low_{side}, low)").alias(f"low_{side}") for side in ("before", "after"))))
-
-    def equal_runs(batches):
-        """Runs of ``least`` shingles inside the windows that other documents may have whole."""
-        def rows(held):
-            runs, ids, at = zip(*held)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(runs).view(np.int64)), pa.array(np.repeat(ids, [len(a) for a in at])),
-                 pa.array(np.concatenate(at).astype(np.int32))], names=["run", "id", "at"])
+    shared = stored(texts.mapInArrow(chosen, "key long, id long, at int")
+                    .withColumn("low", F.min("id").over(meet)).withColumn("high", F.max("id").over(meet))
+                    .filter("low < high").drop("high"))
+    reach = 2 * least
+    pairs = _spans(shared.filter("low < id").withColumnRenamed("low", "hub"), width, reach)
+    found = stored(_compared(texts, pairs, least, similarity))
+
+    # Anchors outside the passages found so far, where the first document is not the only earlier one.
+    done = found.groupBy("id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("done"))
+    others = (shared.filter("low < id").withColumn("second", F.min("id").over(meet)).join(done, "id", "left")
+              .withColumn("open", F.expr(f"""second < id and not coalesce(exists(done, d ->
+                  d.start_word <= at and at + {width + WIDTH - 1} <= d.end_word), false)"""))
+              .withColumn("until", F.max(F.when(F.col("open"), F.col("id"))).over(meet)).filter("id <= until"))
+    pairs = _spans(_other_hubs(texts, others.select("key", "id", "at", "open"), width, least, similarity), width, reach)
+    more = _compared(texts, pairs, least, similarity).join(found, found.columns, "left_anti")
+    return found.unionByName(more).withColumnRenamed("id", id_col)
+
+
+def _spans(shared: DataFrame, width: int, reach: int) -> DataFrame:
+    """Part of each document that may repeat its ``hub``, in shingles."""
+    return shared.groupBy("hub", "id").agg(F.greatest(F.min("at") - reach, F.lit(0)).alias("start"),
+                                           (F.max("at") + (width + reach)).alias("end"))
+
 
+_TILE = 500  # documents of one anchor that a task compares at a time, with as many others
+
+
+def _other_hubs(texts: DataFrame, others: DataFrame, width: int, least: int, similarity: float) -> DataFrame:
+    """For each open anchor an earlier document with the anchor and the passage around it, if there is one.
+
+    The words around an anchor stand for their document.  Equal surroundings are tried once, and large
+    groups are compared tile by tile, so no task holds a whole group.
+    """
+    reach = 2 * least
+
+    def surroundings(batches):
+        for batch in slices(batches, 100):
+            rows = []
+            for doc, text, spots in zip(*(c.to_pylist() for c in batch.columns)):
+                words, seen = _short(word_list(text.lower())), {}
+                for key, at, is_open in sorted((s["key"], s["at"], s["open"]) for s in spots):
+                    start = max(at - reach, 0)
+                    around = words[start * _BYTES:(at + width + reach + WIDTH - 1) * _BYTES]
+                    row = seen.setdefault((key, is_open, around), [key, doc, at, at, is_open, at - start, around])
+                    row[3] = at
+                rows += seen.values()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
+
+    names = ["key", "id", "at", "last", "open", "place", "words"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.int32(), pa.binary()]
+    spots = others.groupBy("id").agg(F.collect_list(F.struct("key", "at", "open")).alias("spots"))
+    around = stored(texts.join(spots, "id").select("id", "text", "spots")
+                    .mapInArrow(surroundings, "key long, id long, at int, last int, open boolean, place int, words binary")
+                    .withColumn("hub", F.min("id").over(W.partitionBy("key", F.xxhash64("words")))))
+    alike = around.filter("open and hub < id").select("hub", "id", "at", "last")
+
+    rest = around.filter("hub = id").drop("hub")
+    sizes = rest.groupBy("key").agg(F.ceil(F.count_if("open") / _TILE).cast("int").alias("rows"),
+                                    F.ceil(F.count("*") / _TILE).cast("int").alias("columns")).filter("rows > 0")
+    rest = rest.join(sizes, "key").withColumn("part", F.xxhash64("id", "at"))
+    asking = rest.filter("open").withColumn("row", F.expr("cast(pmod(part, rows) as int)")).withColumn(
+        "column", F.explode(F.expr("sequence(0, columns - 1)")))
+    asked = rest.withColumn("open", F.lit(False)).withColumn("column", F.expr("cast(pmod(part, columns) as int)")).withColumn(
+        "row", F.explode(F.expr("sequence(0, rows - 1)")))
+    tiles = asking.unionByName(asked).select("key", "row", "column", "open", "id", "at", "last", "place", "words")
+
+    def search(batches):
+        tile, asked, asking, out = None, [], [], []
         for batch in batches:
-            held, size = [], 0
-            for doc, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-                runs = _runs(shingle_hashes(word_list(text.lower()), WIDTH), least)[-1][1]
-                left, right = np.array([(w["l"], w["r"]) for w in spans]).T
-                inside = (np.bincount(left, minlength=len(runs) + 1)
-                          - np.bincount(right - least + 2, minlength=len(runs) + 1)).cumsum()
-                at = np.flatnonzero(inside)
-                held.append((runs[at], doc, at))
-                size += len(at)
-                if size > 500_000:
-                    yield rows(held)
-                    held, size = [], 0
-            if held:
-                yield rows(held)
-
-    # Every run that an earlier document has word by word leads to the first document with all of it,
-    # however many others hold a part.  Equal runs have equal windows under any one function.
-    spans = shared.filter("whole").groupBy("id").agg(F.collect_set(F.struct("l", "r")).alias("spans"))
-    equal = (texts.join(spans, "id").select("id", "text", "spans").mapInArrow(equal_runs, "run long, id long, at int")
-             .withColumn("hub", F.min("id").over(W.partitionBy("run"))).filter("hub < id")
-             .groupBy("hub", "id").agg(F.min("at").alias("start"), (F.max("at") + (least - 1)).alias("end")))
-    shared = shared.select("f", "id", "l", "r", F.explode(F.array_distinct(F.array(
-        "low", "low_before", "low_after"))).alias("hub")).filter("hub < id")
-    ahead = W.partitionBy("hub", "id").orderBy("l", "r", "f").rowsBetween(W.unboundedPreceding, -1)
-    overlap = functools.reduce(lambda a, b: a | b, (
-        (F.col("f") != f) & (F.least("r", F.max(F.when(F.col("f") == f, F.col("r"))).over(ahead)) - F.col("l") + 1 >= least)
-        for f in range(FUNCTIONS)))
-    similar = (shared.withColumn("agree", F.coalesce(overlap, F.lit(False))).filter("agree")
-               .select("hub", "id", F.col("l").alias("start"), F.col("r").alias("end")))
-    pairs = stored(similar.unionByName(equal).groupBy("hub", "id").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+            for key, row, column, is_open, *member in zip(*(c.to_pylist() for c in batch.columns)):
+                if tile != (key, row, column):
+                    out += _tile_hubs(asked, asking, width, least, similarity)
+                    tile, asked, asking = (key, row, column), [], []
+                (asking if is_open else asked).append(member)
+            yield _hub_batch(out)
+            out = []
+        yield _hub_batch(_tile_hubs(asked, asking, width, least, similarity))
+
+    # Tiles are small but take long, so their partitions must not be merged by size.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = (tiles.repartition(tasks, "key", "row", "column").sortWithinPartitions("key", "row", "column")
+            .mapInArrow(search, "hub long, id long, at int, last int").groupBy("id", "at", "last").agg(F.min("hub").alias("hub")))
+    both = alike.unionByName(near)
+    return both.select("hub", "id", F.explode(F.array("at", "last")).alias("at"))
+
+
+def _hub_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * 4
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["hub", "id", "at", "last"])
+
 
+def _may_hold_passage(shared: np.ndarray, place: int, width: int, least: int, similarity: float) -> np.ndarray:
+    """Which rows of ``shared`` have enough shared shingles in a run of ``least`` or more around ``place``.
+
+    Where one text leaves the other, both have ``WIDTH - 1`` shingles of their own at least.
+    """
+    parted = ~shared
+    parted[:, 1:] &= shared[:, :-1]
+    total = np.cumsum(shared - np.float32(similarity) * (1 + (WIDTH - 1) * parted), 1, dtype=np.float32)
+    best = np.maximum.accumulate(np.where(shared, total, -np.inf)[:, ::-1], 1)[:, ::-1]  # of runs that end here or later
+    starts = np.arange(place + 1)
+    ends = np.maximum(starts + least, place + width) - 1
+    starts, ends = starts[ends < shared.shape[1]], ends[ends < shared.shape[1]]
+    before = total[:, starts] - np.float32(1 - similarity)  # a run starts with a shared shingle
+    return (shared[:, starts] & (best[:, ends] - before >= -1e-3)).any(1)
+
+
+def _tile_hubs(asked: list, asking: list, width: int, least: int, similarity: float) -> list[tuple]:
+    """Hub, id and places for each row of ``asking`` whose passage an earlier row of ``asked`` has.
+
+    Rows hold id, first and last place, place in the words around it, and those words.  Rows with most
+    shingles in common are tried first, down to the fewest that a passage can share.
+    """
+    if not asked or not asking:
+        return []
+    sets = [np.unique(_long(a[4])) for a in asked]
+    values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    ids, indexes, out = np.array([a[0] for a in asked]), {}, []
+    for doc, at, last, place, words in asking:
+        mine = _long(words)
+        x, back = np.unique(mine, return_inverse=True)
+        low, high = np.searchsorted(values, x), np.searchsorted(values, x, "right")
+        size = high - low
+        hits = owners[np.repeat(low - np.r_[0, size.cumsum()[:-1]], size) + np.arange(size.sum())]
+        shared = np.zeros((len(asked), len(x)), bool)
+        shared[hits, np.repeat(np.arange(len(x)), size)] = True
+        common = np.bincount(hits, minlength=len(asked))
+        likely = np.flatnonzero((common >= similarity * least) & (ids < doc))
+        if len(likely):
+            likely = likely[_may_hold_passage(shared[likely][:, back], place, width, least, similarity)]
+        for i in likely[np.lexsort((ids[likely], -common[likely]))].tolist():
+            if i not in indexes:
+                indexes[i] = run_index(_long(asked[i][4]), least)
+            if any(a <= place and place + width - 1 <= b for a, b, _ in matching_passages(indexes[i], mine, least, similarity)):
+                out.append((int(ids[i]), doc, at, last))
+                break
+    return out
+
+
+def _compared(texts: DataFrame, pairs: DataFrame, least: int, similarity: float) -> DataFrame:
+    """Passages that the documents of ``pairs`` repeat of their hubs."""
+    pairs = stored(pairs)
     shares = pairs.groupBy("hub").agg(F.ceil(F.count("*") / _HUB_SHARE).cast("int").alias("shares"))
     members = pairs.join(shares, "hub").select("hub", F.pmod(F.xxhash64("id"), F.col("shares")).cast("int").alias("share"), "id", "start", "end")
     hubs = shares.select("hub", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("hub").alias("id"),
@@ -284,20 +375,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     def sequences(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(
-                [_short(shingle_hashes(word_list(t.lower()), WIDTH)) if t else b"" for t in batch.column(1).to_pylist()],
-                pa.binary())], names=["id", "shingles"])
+                [_short(word_list(t.lower())) if t else b"" for t in batch.column(1).to_pylist()], pa.binary())], names=["id", "words"])
 
     # A document is sent to each of its originals with the part that may repeat it.
-    arrays = texts.mapInArrow(sequences, "id long, shingles binary")
+    arrays = texts.mapInArrow(sequences, "id long, words binary")
     parts = members.join(arrays, "id").select("hub", "share", "id", "start", F.expr(
-        f"substring(shingles, start * {_BYTES} + 1, (end - start + 1) * {_BYTES})").alias("shingles"))
+        f"substring(words, start * {_BYTES} + 1, (end - start + {WIDTH}) * {_BYTES})").alias("words"))
 
     def compare(batches):
         held, first = None, None
         for batch in batches:
             out = []
-            for hub, share, doc, start, shingles in zip(*(c.to_pylist() for c in batch.columns)):
-                shingles = _long(shingles)
+            for hub, share, doc, start, words in zip(*(c.to_pylist() for c in batch.columns)):
+                shingles = _long(words)
                 if doc == hub:
                     held, first = (hub, share), run_index(shingles, least)
                 elif held == (hub, share):
@@ -307,32 +397,23 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
                                              names=["id", "start_word", "end_word", "first_id", "first_word"])
 
     return (parts.repartition("hub", "share").sortWithinPartitions("hub", "share", "id")
-            .mapInArrow(compare, "id long, start_word long, end_word long, first_id long, first_word long")
-            .withColumnRenamed("id", id_col))
+            .mapInArrow(compare, "id long, start_word long, end_word long, first_id long, first_word long"))
 
 
-_BYTES = 6
+_BYTES = 3
 
 
-def _short(shingles: np.ndarray) -> bytes:
-    """Six bytes of each hash: chance meetings stay rare in texts of many million words."""
-    return np.ascontiguousarray(shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_BYTES]).tobytes()
+def _short(words: list[bytes]) -> bytes:
+    """Three bytes of each word's hash: five words in a row still tell passages apart in long texts."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "<u8", len(words))
+    return np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, :_BYTES]).tobytes()
 
 
 def _long(data: bytes) -> np.ndarray:
+    """Hashes of all shingles of the words of :func:`_short`."""
     wide = np.zeros((len(data) // _BYTES, 8), np.uint8)
     wide[:, :_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, _BYTES)
-    return wide.view("<u8").ravel()
-
-
-def _half(shingles: np.ndarray, at: np.ndarray, edge: np.ndarray, half: int, side: int) -> np.ndarray:
-    """Hash of the ``half`` shingles from each place to one side; the place alone where fewer fit."""
-    steps = np.arange(half) * side
-    fits = (edge - at) * side >= half - 1
-    where = np.where(fits[:, None], at[:, None] + steps, at[:, None])
-    weights = mix(np.arange(1, half + 1, dtype=np.uint64))
-    mixed = mix((shingles[where] * weights).sum(1, dtype=np.uint64))
-    return (np.where(fits, mixed, mix(shingles[at] ^ at.astype(np.uint64))) >> np.uint64(48)).astype(np.uint16).view(np.int16)
+    return combined(wide.view("<u8").ravel(), WIDTH)
 
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")

@@ -229,6 +229,20 @@ def test_documents_with_part_of_a_passage_do_not_hide_its_original(spark):
     assert got == want
 
 
+def test_edited_passage_is_found_behind_documents_with_parts_of_it(spark):
+    texts, want = [], set()
+    for g in range(40):
+        shared = prose(11000 + g, 80)
+        close = list(shared)
+        close[40] = "other"
+        parts = [shared[:44], shared[18:62], shared[36:], shared[10:50], shared, close]
+        texts += [prose(12000 + 10 * g + i, 30) + part + prose(13000 + 10 * g + i, 30) for i, part in enumerate(parts)]
+        want.add((6 * g + 5, 6 * g + 4, 30, 110))
+    docs = spark.createDataFrame([(i, " ".join(t), "s", "n") for i, t in enumerate(texts)], DOCS)
+    got = {(r.doc_id, r.first_id, r.start_word, r.end_word) for r in passages.repeated_passages(docs).collect()}
+    assert got == want
+
+
 def passages_between(first: list[str], second: list[str]) -> list[tuple]:
     first, second = (common.shingle_hashes([w.encode() for w in t], 5) for t in (first, second))
     return passages.matching_passages(passages.run_index(first, 46), second, 46, 0.8)
