@@ -23,6 +23,7 @@ WIDTH = 5
 MIN_WORDS = 50
 SIMILARITY = 0.8
 _HUB_SHARE = 2000
+_FEW_PAIRS = 500_000
 
 
 def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,7 +105,8 @@ def _loose(at: np.ndarray, similarity: float) -> np.ndarray:
     return np.flatnonzero(end[1:] < start[:-1] - 1e-6) + 1
 
 
-def matching_passages(first: list[tuple], second: np.ndarray, least: int, similarity: float) -> list[tuple]:
+def matching_passages(first: list[tuple], second: np.ndarray, least: int, similarity: float,
+                      runs_of_second: list[tuple] | None = None) -> list[tuple]:
     """Runs of ``second`` that nearly repeat a run of ``first``: start, end, and start in ``first``.
 
     ``first`` comes from :func:`run_index`.  Every shingle is aligned by the longest equal run around
@@ -115,7 +117,7 @@ def matching_passages(first: list[tuple], second: np.ndarray, least: int, simila
     """
     n = len(second)
     there, equal = np.full(n, -1), []
-    for (runs, order, ordered), (width, mine) in zip(first, _runs(second, least)):
+    for (runs, order, ordered), (width, mine) in zip(first, runs_of_second or _runs(second, least)):
         low = np.searchsorted(ordered, mine)
         at = np.flatnonzero(ordered[np.minimum(low, len(ordered) - 1)] == mine)
         if width == 1 and len(at) < similarity * least:
@@ -172,16 +174,33 @@ def common_run(least: int, similarity: float) -> int:
     return max(1, min(runs))
 
 
-def anchors(shingles: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+def anchors(shingles: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places and hashes of chosen short runs: equal runs of ``run`` shingles have one in common at least.
 
     Of all neighbouring short runs within ``run`` shingles the one with the smallest hash is chosen.
+    Where a text repeats a word or a phrase over and over, only the first and last of equal runs are chosen, and
+    the runs next to the stretch.  The third array marks those inside: many texts have such a stretch and nothing else in common.
     """
     width = (run + 1) // 2
     hashes = mix(_runs(shingles, width)[-1][1] * np.uint64(0x9E3779B97F4A7C15))
     near = np.lib.stride_tricks.sliding_window_view(hashes, run + 1 - width)
     at = np.unique(near.argmin(1) + np.arange(len(near)))
-    return at, hashes[at]
+    again = np.zeros(len(hashes) + 2, bool)  # runs that overlap an equal one, with a place before and after
+    for step in range(1, min(width, len(hashes))):
+        same = np.flatnonzero(hashes[step:] == hashes[:-step]) + 1
+        again[same] = again[same + step] = True
+    if again.any():
+        edges = np.flatnonzero(again[1:] != again[:-1])
+        start, end = edges[::2], edges[1::2] - 1
+        inside = at[again[at + 1]]
+        stretch = np.searchsorted(start, inside, "right") - 1
+        order = np.lexsort((inside, hashes[inside], stretch))
+        inside, stretch = inside[order], stretch[order]
+        other = (stretch[1:] != stretch[:-1]) | (hashes[inside[1:]] != hashes[inside[:-1]])
+        beside = np.r_[start[stretch] - 1, end[stretch] + 1]
+        at = np.unique(np.r_[at[~again[at + 1]], inside[np.r_[True, other] | np.r_[other, True]],
+                             beside[(beside >= 0) & (beside < len(hashes))]]) if len(inside) else at
+    return at, hashes[at], again[at + 1]
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY,
@@ -207,21 +226,22 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
 
     def chosen(batches):
         for batch in slices(batches):
-            keys, ids, places = [], [], []
+            keys, ids, places, repeats = [], [], [], []
             for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
                 shingles = shingle_hashes(word_list(text.lower()), WIDTH) if text else ()
                 if len(shingles) >= least:
-                    at, hashes = anchors(shingles, run)
+                    at, hashes, again = anchors(shingles, run)
                     # Six bytes tell anchors apart; rare mistakes are seen in the comparison.
                     keys.append((hashes >> np.uint64(16)).view(np.int64))
                     ids.append(np.full(len(at), doc))
                     places.append(at.astype(np.int32))
+                    repeats.append(again)
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (keys, ids, places)],
-                                                 names=["key", "id", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (keys, ids, places, repeats)],
+                                                 names=["key", "id", "at", "repeats"])
 
     meet = W.partitionBy("key")
-    shared = stored(texts.mapInArrow(chosen, "key long, id long, at int")
+    shared = stored(texts.mapInArrow(chosen, "key long, id long, at int, repeats boolean")
                     .withColumn("low", F.min("id").over(meet)).withColumn("high", F.max("id").over(meet))
                     .filter("low < high").drop("high"))
     reach = 2 * least
@@ -230,11 +250,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
 
     # Anchors outside the passages found so far, where the first document is not the only earlier one.
     done = found.groupBy("id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("done"))
-    others = (shared.filter("low < id").withColumn("second", F.min("id").over(meet)).join(done, "id", "left")
+    others = (shared.filter("low < id and not repeats").withColumn("second", F.min("id").over(meet)).join(done, "id", "left")
               .withColumn("open", F.expr(f"""second < id and not coalesce(exists(done, d ->
                   d.start_word <= at and at + {width + WIDTH - 1} <= d.end_word), false)"""))
               .withColumn("until", F.max(F.when(F.col("open"), F.col("id"))).over(meet)).filter("id <= until"))
-    pairs = _spans(_other_hubs(texts, others.select("key", "id", "at", "open"), width, least, similarity), width, reach)
+    pairs = stored(_spans(_other_hubs(texts, others.select("key", "id", "at", "open"), width, least, similarity), width, reach))
+    if pairs.count() <= _FEW_PAIRS:  # then most texts need not be sent
+        texts = texts.join(F.broadcast(pairs.select(F.explode(F.array("hub", "id")).alias("id")).distinct()), "id", "left_semi")
     more = _compared(texts, pairs, least, similarity).join(found, found.columns, "left_anti")
     return found.unionByName(more).withColumnRenamed("id", id_col)
 
@@ -329,6 +351,24 @@ def _may_hold_passage(shared: np.ndarray, place: int, width: int, least: int, si
     return (shared[:, starts] & (best[:, ends] - before >= -1e-3)).any(1)
 
 
+def _may_be_similar(first: np.ndarray, last: np.ndarray, repeats: np.ndarray, place: int, width: int, least: int,
+                    similarity: float) -> np.ndarray:
+    """Like :func:`_may_hold_passage`, with the lengths of both passages.
+
+    ``first`` and ``last`` hold each shingle's places in the other texts, or -1; ``repeats`` tells how many
+    shingles of both texts stand there again.
+    """
+    shared, turn = first >= 0, np.arange(first.shape[1])
+    total = (1 + similarity) * np.cumsum(shared, 1) - similarity * turn
+    best = np.maximum.accumulate(np.where(shared, total - similarity * first, -np.inf)[:, ::-1], 1)[:, ::-1]
+    starts = np.arange(place + 1)
+    ends = np.maximum(starts + least, place + width) - 1
+    starts, ends = starts[ends < len(turn)], ends[ends < len(turn)]
+    # Both passages count their first shingle, which they share.
+    before = total[:, starts] - similarity * last[:, starts] - (1 - similarity)
+    return (shared[:, starts] & (best[:, ends] - before >= -similarity * repeats[:, None] - 1e-6)).any(1)
+
+
 def _tile_hubs(asked: list, asking: list, width: int, least: int, similarity: float) -> list[tuple]:
     """Hub, id and places for each row of ``asking`` whose passage an earlier row of ``asked`` has.
 
@@ -337,28 +377,40 @@ def _tile_hubs(asked: list, asking: list, width: int, least: int, similarity: fl
     """
     if not asked or not asking:
         return []
-    sets = [np.unique(_long(a[4])) for a in asked]
-    values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    order = np.argsort(values, kind="stable")
-    values, owners = values[order], owners[order]
+    texts = [_long(a[4]) for a in asked]
+    sizes = np.array([len(t) for t in texts])
+    values, owners = np.concatenate(texts), np.repeat(np.arange(len(texts)), sizes)
+    places = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = np.lexsort((owners, values))
+    values, owners, places = values[order], owners[order], places[order]
+    new = np.r_[True, (values[1:] != values[:-1]) | (owners[1:] != owners[:-1])]
+    begin = np.flatnonzero(new)
+    values, owners, firsts, lasts = values[begin], owners[begin], places[begin], places[np.r_[begin[1:], len(new)] - 1]
+    again = sizes - np.bincount(owners, minlength=len(texts))
     ids, indexes, out = np.array([a[0] for a in asked]), {}, []
-    for doc, at, last, place, words in asking:
+    for doc, at, until, place, words in asking:
         mine = _long(words)
         x, back = np.unique(mine, return_inverse=True)
         low, high = np.searchsorted(values, x), np.searchsorted(values, x, "right")
         size = high - low
-        hits = owners[np.repeat(low - np.r_[0, size.cumsum()[:-1]], size) + np.arange(size.sum())]
-        shared = np.zeros((len(asked), len(x)), bool)
-        shared[hits, np.repeat(np.arange(len(x)), size)] = True
+        met = np.repeat(low - np.r_[0, size.cumsum()[:-1]], size) + np.arange(size.sum())
+        hits = owners[met]
         common = np.bincount(hits, minlength=len(asked))
         likely = np.flatnonzero((common >= similarity * least) & (ids < doc))
         if len(likely):
-            likely = likely[_may_hold_passage(shared[likely][:, back], place, width, least, similarity)]
+            first, last = np.full((2, len(asked), len(x)), -1, np.int32)
+            spot = hits, np.repeat(np.arange(len(x)), size)
+            first[spot], last[spot] = firsts[met], lasts[met]
+            first, last = first[likely][:, back], last[likely][:, back]
+            may = _may_hold_passage(first >= 0, place, width, least, similarity)
+            may &= _may_be_similar(first, last, again[likely] + len(mine) - len(x), place, width, least, similarity)
+            likely = likely[may]
+        runs = _runs(mine, least) if len(likely) else None
         for i in likely[np.lexsort((ids[likely], -common[likely]))].tolist():
             if i not in indexes:
-                indexes[i] = run_index(_long(asked[i][4]), least)
-            if any(a <= place and place + width - 1 <= b for a, b, _ in matching_passages(indexes[i], mine, least, similarity)):
-                out.append((int(ids[i]), doc, at, last))
+                indexes[i] = run_index(texts[i], least)
+            if any(a <= place and place + width - 1 <= b for a, b, _ in matching_passages(indexes[i], mine, least, similarity, runs)):
+                out.append((int(ids[i]), doc, at, until))
                 break
     return out
 

@@ -243,6 +243,20 @@ def test_edited_passage_is_found_behind_documents_with_parts_of_it(spark):
     assert got == want
 
 
+def test_word_repeated_over_and_over_gives_few_anchors():
+    def anchors(words):
+        return passages.anchors(common.shingle_hashes([w.encode() for w in words], passages.WIDTH), 19)
+
+    at = anchors(prose(81, 60) + ["the"] * 300 + prose(82, 60))[0]
+    assert len(at[(at >= 60) & (at <= 346)]) == 2 and {59, 347} <= set(at.tolist())
+    for seed in range(200):  # texts that share 23 words still share an anchor
+        rng = random.Random(seed)
+        text = sum((rng.choices("uvwxyz", k=rng.randint(1, 8)) * rng.randint(1, 12) for _ in range(18)), prose(seed, 23))
+        start = rng.randrange(len(text) - 22)
+        alone = anchors(prose(83, 20) + text[start:start + 23] + prose(84, 20))
+        assert set(anchors(text)[1].tolist()) & set(alone[1].tolist())
+
+
 def passages_between(first: list[str], second: list[str]) -> list[tuple]:
     first, second = (common.shingle_hashes([w.encode() for w in t], 5) for t in (first, second))
     return passages.matching_passages(passages.run_index(first, 46), second, 46, 0.8)
