hot_items_top3_revisions: rare items no longer enter every window

Symptom: revising the rankings took 1,514 CPU seconds per GB of log, far more than counting its views needs.
Evidence: one stage used 102 of the JVM's CPU seconds on 0.08 GB. It copied 3.9 million view counts into 12 windows each, then summed and sorted them, though nearly all belong to items seen once or twice.
Fix: items too rare around a window to reach its top three are left out before the counts are copied. The mark they must reach comes from views that arrived before the window closed, so the rankings are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1492 -> 643 s, shuffle 2.20 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6896 -> 2002 s, shuffle 11.97 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 6.78 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1379 -> 549 s, shuffle 1.86 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.prefix import time_block
+
 
 def top_n(df: DataFrame, partition: list[str], order: list, n: int, rank_col: str = "rnk") -> DataFrame:
     """Rows ranked 1..n per partition by ``order`` (``row_number``, so ties never exceed n).
@@ -18,6 +20,30 @@ def top_n(df: DataFrame, partition: list[str], order: list, n: int, rank_col: st
             .filter(F.col(rank_col) <= n))
 
 
+def contenders(panes: DataFrame, known: DataFrame, keys: list[str], pane: str, count: str, width: int, n: int) -> DataFrame:
+    """Counts per key and pane, without keys too small for the ``n`` largest of any window of ``width`` panes.
+
+    Time is cut into blocks of half a window.  A window that touches a block holds that block or a neighbour
+    whole, so its n-th largest count is at least the smallest n-th largest of these three.  It reaches two blocks
+    further at most, so a key with fewer rows than that in the five blocks around ranks in none of these
+    windows.  ``known`` gives the counts that every ranking includes, ``panes`` or a part of them; those of one
+    row are many and rarely lead, so they are left out there.
+    """
+    half = (width + 1) // 2
+
+    def with_block(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_block", time_block(pane, half))
+
+    sums = with_block(known.filter(F.col(count) > 1)).groupBy(*keys, "_block").agg(F.sum(count).alias("_least"))
+    nth = top_n(sums, ["_block"], [F.col("_least").desc()], n, "_rank").filter(F.col("_rank") == n)
+    least = (nth.select("_least", F.explode(F.sequence(F.col("_block") - 1, F.col("_block") + 1)).alias("_block"))
+             .groupBy("_block").agg(F.min("_least").alias("_least"), F.count(F.lit(1)).alias("_blocks")).filter("_blocks = 3"))
+    around = Window.partitionBy(*keys).orderBy("_block").rangeBetween(-2, 2)
+    # ``least`` has one row for each half window of time, however many rows and keys there are.
+    return (with_block(panes).withColumn("_near", F.sum(count).over(around)).join(F.broadcast(least), "_block", "left")
+            .filter(F.coalesce(F.col("_near") >= F.col("_least"), F.lit(True))).select(*panes.columns))
+
+
 def top_values(df: DataFrame, keys: list[str], value: str, n: int = 3, out: str = "top") -> DataFrame:
     """The ``n`` largest values per key, descending, equal values repeated."""
     limited = top_n(df.select(*keys, value), keys, [F.col(value).desc()], n, "_r")

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.prefix import tasks_for
-from eventlens.operators.ranking import top_n
+from eventlens.operators.prefix import join_blocks, tasks_for
+from eventlens.operators.ranking import contenders, top_n
 from eventlens.operators.scan import ordered_scan
 
 BATCH_MS = 300_000
@@ -45,6 +45,11 @@ def pane_windows(pane: str) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(SIZE // SLIDE)), lambda i: (F.col(pane) + i) * SLIDE)
 
 
+def is_closed(window_end: Column) -> Column:
+    """Whether a window had closed before a batch, given the newest event time ``seen`` before it."""
+    return F.coalesce(window_end <= F.col("seen") - TOLERANCE, F.lit(False))
+
+
 def _reranked(n: int):
     def step(ranking: list, row: tuple) -> tuple[list, list[tuple]]:
         window_end, batch, closed, items, views = row
@@ -67,11 +72,14 @@ def ranking_revisions(panes: DataFrame, progress: DataFrame, windows: DataFrame
     spark = panes.sparkSession
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     seen = (progress.groupBy("batch").agg(F.max("newest").alias("newest"))
-            .select("batch", F.max("newest").over(earlier).alias("seen")))
+            .select("batch", F.max("newest").over(earlier).alias("seen")).filter(F.col("batch").isNotNull()))
     # Placed by item before the fan-out, the counts so far need no further exchange.
     tasks = tasks_for(panes, PANES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
     placed = panes.repartition(tasks, "item_id")
-    spread = placed.select("item_id", "batch", "n", F.explode(pane_windows("pane")).alias("window_end"))
+    # A revised ranking includes all that arrived before its window closed, so items below that need no fan-out.
+    in_time = join_blocks(panes, seen, ["batch"]).filter(~is_closed((F.col("pane") + 1) * SLIDE))
+    able = contenders(placed, in_time, ["item_id"], "pane", "n", SIZE // SLIDE, n)
+    spread = able.select("item_id", "batch", "n", F.explode(pane_windows("pane")).alias("window_end"))
     if windows is not None:
         spread = spread.join(windows, "window_end", "left_semi")
     so_far = Window.partitionBy("item_id", "window_end").orderBy("batch")
@@ -81,7 +89,7 @@ def ranking_revisions(panes: DataFrame, progress: DataFrame, windows: DataFrame
     steps = (best.groupBy("window_end", "batch")
              .agg(F.collect_list("item_id").alias("items"), F.collect_list("views").alias("views"))
              .join(seen, "batch")
-             .withColumn("closed", F.coalesce(F.col("window_end") <= F.col("seen") - TOLERANCE, F.lit(False))))
+             .withColumn("closed", is_closed(F.col("window_end"))))
     revised = ordered_scan(steps, ["window_end"], ["batch"], ["batch", "closed", "items", "views"], list,
                            _reranked(n), lambda key, ranking: [],
                            "window_end long, batch long, item_id long, views long, rnk long")
