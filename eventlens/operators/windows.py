hot_items_top3: rare items no longer enter every window

Symptom: ranking the items of each sliding hour took 833 CPU seconds per GB of log.
Evidence: one stage used 58 of the JVM's CPU seconds on 0.08 GB. It copied 3.9 million view counts into 12 windows each, then summed and sorted them to keep three items a window.
Fix: the sliding count can be told how long the ranking is. It then leaves out items too rare around a window to be in it, before the counts are copied; counts of all windows are unchanged where no ranking is asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 643 -> 338 s, shuffle 0.69 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 340 MB; at 6 GB of input CPU 2345 -> 1101 s, shuffle 3.78 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 1040 -> 671 MB; with hot keys, at 1 GB of input CPU 646 -> 240 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 436 -> 306 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import col_, floor_to
+from eventlens.operators.ranking import contenders
 
 _UNIT_TS = {"s": F.timestamp_seconds, "ms": F.timestamp_millis}
 
@@ -44,12 +45,14 @@ def window_count(df: DataFrame, keys: list[str], t: str, size: int, unit: str =
 
 
 def sliding_count(df: DataFrame, keys: list[str], t: str, size: int, slide: int,
-                  unit: str = "s", out: str = "n") -> DataFrame:
+                  unit: str = "s", out: str = "n", best: int | None = None) -> DataFrame:
     """Rows per key in every sliding window of ``size`` advancing by ``slide``.
 
     Returns keys, ``_we`` (window end in the epoch unit of ``t``) and ``out``.
     Every window containing a row is reported, including those reaching past
-    the data.  ``size`` must be a multiple of ``slide``.
+    the data.  ``size`` must be a multiple of ``slide``.  For a ranking, ``best``
+    is its length: counts that cannot be among a window's ``best`` largest may then
+    be missing or too small, which spares most keys the fan-out.
     """
     if size % slide:
         raise ValueError("size must be a multiple of slide")
@@ -62,6 +65,8 @@ def sliding_count(df: DataFrame, keys: list[str], t: str, size: int, slide: int,
     # partition count keeps the fan-out stage as wide as the cluster.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = panes.repartition(parts, *[F.col(k) for k in keys]) if keys else panes
+    if best:
+        placed = contenders(placed, panes, keys, "_pane", "_c", size // slide, best)
     fan = F.explode(F.sequence(F.lit(1), F.lit(size // slide))).alias("_i")
     spread = placed.select(*keys, "_pane", "_c", fan)
     return (spread.groupBy(*keys, ((F.col("_pane") + F.col("_i")) * F.lit(slide)).alias("_we"))

@@ -48,7 +48,7 @@ def page_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_items(views: DataFrame, size: int = HOUR, slide: int = SLIDE, n: int = 3) -> DataFrame:
     """Top ``n`` items by views in every sliding window: window_end_ms, item_id, views, rnk."""
-    counts = sliding_count(views, ["item_id"], "ts_s", size, slide, out="views")
+    counts = sliding_count(views, ["item_id"], "ts_s", size, slide, out="views", best=n)
     ranked = top_n(counts, ["_we"], [F.col("views").desc(), F.col("item_id").asc()], n)
     return ranked.select((F.col("_we") * 1000).alias("window_end_ms"), "item_id",
                          F.col("views").cast("long").alias("views"), "rnk")

@@ -29,6 +29,13 @@ def busy_log(folder: str, items: list) -> str:
     return folder
 
 
+@pytest.mark.parametrize("items", [[*range(3000)], [*range(5)], [7, None, 3, 4, None, *range(10, 500)]], ids=["many", "few", "unknown"])
+def test_hot_items_of_a_busy_log(spark, scratch, items):
+    folder = busy_log(scratch, items)
+    assert assert_same(traffic.hot_items_top3(spark, folder), folder, traffic.HOT_ITEMS_TOP3_SQL.replace(
+        "views DESC, item_id)", "views DESC, item_id NULLS FIRST)")) > 300
+
+
 @pytest.mark.parametrize("items", [[*range(3000)], [*range(5)]], ids=["many", "few"])
 def test_revised_rankings_of_a_busy_log(spark, scratch, items):
     folder = busy_log(scratch, items)
