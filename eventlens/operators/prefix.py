@@ -40,7 +40,7 @@ def group_keys(df: DataFrame, keys: list[str], prefix: str = "_gk") -> tuple[Dat
 
     Each key becomes a pair (is-null flag, value with nulls replaced), so a null
     key is its own group and equality joins on the pair need no null-safe
-    operator.  Window partitioning and joins then share one hash distribution.
+    operator.  A key that cannot be null needs no flag.  Window partitioning and joins then share one hash distribution.
     """
     names: list[str] = []
     types = dict((f.name, f.dataType) for f in df.schema.fields)
@@ -50,9 +50,11 @@ def group_keys(df: DataFrame, keys: list[str], prefix: str = "_gk") -> tuple[Dat
             default_col = F.lit(None).cast(types[k])
         else:
             default_col = F.lit(default).cast(types[k])
-        df = df.withColumn(f"{prefix}{i}n", F.col(k).isNull()).withColumn(
-            f"{prefix}{i}v", F.coalesce(F.col(k), default_col))
-        names += [f"{prefix}{i}n", f"{prefix}{i}v"]
+        if df.schema[k].nullable:
+            df = df.withColumn(f"{prefix}{i}n", F.col(k).isNull())
+            names.append(f"{prefix}{i}n")
+        df = df.withColumn(f"{prefix}{i}v", F.coalesce(F.col(k), default_col))
+        names.append(f"{prefix}{i}v")
     return df, names
 
 
@@ -66,12 +68,13 @@ def _combine(how: str, carry: Column, within: Column) -> Column:
     raise ValueError(f"unknown aggregate {how!r}")
 
 
+LOWEST = -2**63
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
 def blocked_prefix(df: DataFrame, keys: list[str], order: list[str], block: Column,
                    value: Column, how: str, out: str, inclusive: bool = True,
-                   ties: bool = False, descending: bool = False) -> DataFrame:
+                   ties: bool = False, descending: bool = False, tasks: int | None = None) -> DataFrame:
     """Add ``out`` = ``how``-aggregate of ``value`` over the key's rows up to this one.
 
     ``order`` lists the columns that order rows within a key; ``block`` must be
@@ -79,11 +82,13 @@ def blocked_prefix(df: DataFrame, keys: list[str], order: list[str], block: Colu
     ``inclusive`` the row itself counts, otherwise only rows before it.  With
     ``ties`` all rows sharing the first order column count together (a RANGE
     frame, which needs a single order column).  ``descending`` scans from the
-    end, giving suffix aggregates.
+    end, giving suffix aggregates.  With ``tasks`` the rows are dealt to so many tasks
+    and sorted there only once; ``keys`` must then be texts, numbers or booleans.
     """
     agg = _AGGS[how]
     df, gk = group_keys(df, keys)
-    df = df.withColumn("_blk", block).withColumn("_val", value)
+    # Rows without a block come first, as those of a lowest block do.  Without nulls, rows stay in place for the join.
+    df = df.withColumn("_blk", F.coalesce(block, F.lit(LOWEST)) if tasks else block).withColumn("_val", value)
     order_cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     w = Window.partitionBy(*gk, "_blk").orderBy(*order_cols)
     if ties:
@@ -94,14 +99,15 @@ def blocked_prefix(df: DataFrame, keys: list[str], order: list[str], block: Colu
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
     # The summary aggregates before its shuffle, so only one row per task and block moves.
-    staged = df.select("*", agg("_val").over(frame).alias("_within"))
+    dealt = df.repartition(tasks, *gk, "_blk") if tasks else df
+    staged = dealt.select("*", agg("_val").over(frame).alias("_within"))
     summary = df.groupBy(*gk, "_blk").agg(agg("_val").alias("_bagg"))
     blk_order = F.col("_blk").desc() if descending else F.col("_blk").asc()
     carry = summary.select(
         *gk, "_blk",
         agg("_bagg").over(Window.partitionBy(*gk).orderBy(blk_order)
                           .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    joined = join_blocks(staged, carry, [*gk, "_blk"])
+    joined = staged.join(carry, [*gk, "_blk"]) if tasks else join_blocks(staged, carry, [*gk, "_blk"])
     result = joined.withColumn(out, _combine(how, F.col("_carry"), F.col("_within")))
     return result.drop(*gk, "_blk", "_val", "_carry", "_within")
 

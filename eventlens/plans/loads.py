@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import utc_date
-from eventlens.operators.prefix import blocked_prefix, time_block
+from eventlens.operators.prefix import blocked_prefix, tasks_for, time_block
 from eventlens.plans.access import ACCESS_ROWS_SQL, access_log_ingest
 from eventlens.plans.sensors import READINGS_SQL, sensor_feed_ingest
 from eventlens.session import checkpoint_dir
@@ -84,6 +84,7 @@ RAW_LOG_LOAD_REPORT_SQL = " UNION ALL ".join([
 
 
 LAG_BLOCK = 10_000_000  # arrivals of ten seconds, in microseconds
+LAG_ROWS_PER_TASK = 250_000
 
 
 def arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,12 +111,16 @@ def delay_report(rows: DataFrame) -> DataFrame:
     """How far rows arrive behind the newest event time before them, and the delays that keep most of them.
 
     The newest time so far comes from a scan in blocks of arrival.  Rows then shrink to counts per
-    millisecond of lag, so the delays are exact and only distinct lags are put in order.
+    millisecond of lag, so the delays are exact and only distinct lags are put in order.  Rows are counted
+    first, so a task sorts no more of them when the logs grow.
     """
-    newest = blocked_prefix(rows, ["log_name"], ["arrived", "place"], time_block("arrived", LAG_BLOCK), F.col("event"),
-                            "max", "newest", inclusive=False)
-    behind = F.col("newest.ms") - F.col("event.ms") - F.when(F.col("newest.us") < F.col("event.us"), 1).otherwise(0)
-    lags = newest.groupBy("log_name", F.greatest(F.coalesce(behind, F.lit(0)), F.lit(0)).alias("lag")).agg(F.count(F.lit(1)).alias("rows"))
+    tasks = tasks_for(rows, LAG_ROWS_PER_TASK, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # As one number, the newest time of a block is found without sorting.  Far-off times in microseconds exceed a long.
+    event = F.col("event.ms").cast("decimal(19,0)") * 1000 + F.col("event.us")
+    newest = blocked_prefix(rows.withColumn("event", event), ["log_name"], ["arrived", "place"], time_block("arrived", LAG_BLOCK),
+                            F.col("event"), "max", "newest", inclusive=False, tasks=tasks)
+    behind = F.when(F.col("newest") > F.col("event"), F.floor((F.col("newest") - F.col("event")) / 1000).cast("long")).otherwise(0)
+    lags = newest.groupBy("log_name", behind.alias("lag")).agg(F.count(F.lit(1)).alias("rows"))
     log = Window.partitionBy("log_name")
     kept = lags.withColumn("kept", F.sum("rows").over(log.orderBy("lag"))).withColumn("n", F.sum("rows").over(log))
 

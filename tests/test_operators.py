@@ -20,6 +20,7 @@ from eventlens.operators.ranking import top_values
 from eventlens.operators.timers import deadlines, first_deadline, rising_alerts, running_top_values
 from eventlens.operators.windows import sliding_count, window_collect, window_count
 from eventlens.operators.aggregates import bitmap_distinct, day_to_date
+from eventlens.plans import loads
 from eventlens.functions.time import floor_to
 from eventlens.sources.changelog import latest_by_key, upsert_records
 from eventlens.sources.sensors import sensor_quarantine, sensor_readings
@@ -324,3 +325,28 @@ def test_ranking_revisions_deal_panes_by_their_number(spark, monkeypatch):
     log = spark.range(2000).selectExpr("'pv' as behavior", "id as item_id", "id as ts_s", "id as batch")
     ranked = revisions.ranking_revisions(revisions.arrival_panes(log), revisions.arrival_progress(log))
     assert dealt(ranked) == [40]
+
+
+def test_delays_sort_rows_once_and_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(loads, "LAG_ROWS_PER_TASK", 50)
+    # Every tenth row is 7.0005 s behind the newest before it, one lies 30,000 centuries ahead of a last one; some have no arrival time.
+    times = [(i * 1000 - 8000 * (i % 10 == 9), 500 * (i % 10 != 9)) for i in range(1998)] + [(10**17, 0), (0, 1)]
+    data = [(i * 10**6 if i > 5 else None, i, t) for i, t in enumerate(times)]
+    log = spark.createDataFrame(data, "arrived long, place long, event struct<ms: long, us: long>").withColumn(
+        "log_name", F.when(F.col("place") >= 0, "log").otherwise("other"))
+    report = loads.delay_report(log)
+    assert dealt(report) == [40]
+    late = sum(i % 10 == 9 for i in range(1998))
+    assert [tuple(r) for r in report.collect()] == [("log", 2000, late + 1, late + 1, 7000, 7000, 10**17 - 1)]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and not re.search(r"Exchange .*\n\W*Exchange", plan)
+
+
+def test_a_scan_in_sized_tasks_equals_the_plain_one(spark):
+    data = [(k, t, i, (i * 7) % 11 if i % 5 else None) for i, (k, t) in enumerate(
+        (k, t) for k in ("a", None, "") for t in (None, 3, 3, 8, None, 25, 4))]
+    df = spark.createDataFrame(data, "k string, t long, seq long, v long")
+    for how, descending in (("max", False), ("sum", False), ("max", True)):
+        plain, sized = (blocked_prefix(df, ["k"], ["t", "seq"], time_block("t", 5), F.col("v"), how, "out", inclusive=False,
+                                       descending=descending, tasks=n) for n in (None, 3))
+        assert rows(plain, *plain.columns) == rows(sized, *plain.columns)
